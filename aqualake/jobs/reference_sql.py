@@ -172,3 +172,115 @@ FROM flagged
 JOIN neighborhoods n ON n.neighborhood_id = flagged.neighborhood_id
 JOIN subscribers s ON s.subscriber_id = flagged.subscriber_id
 """
+
+MONTHLY_CONSUMPTION_BY_NEIGHBORHOOD_SQL = FACT_CTE + """
+SELECT neighborhood_id, strftime(read_on, '%Y-%m') AS year_month,
+  CAST(sum(consumption) AS DECIMAL(20,2)) AS total_consumption
+FROM fact GROUP BY 1, 2
+"""
+
+MONTHLY_CONSUMPTION_BY_TARIFF_SQL = FACT_CTE + """
+SELECT s.tariff, strftime(read_on, '%Y-%m') AS year_month, CAST(sum(consumption) AS DECIMAL(20,2)) AS total_consumption,
+  count(*) AS reading_count
+FROM fact f JOIN subscribers s ON s.subscriber_id = f.subscriber_id GROUP BY 1, 2
+"""
+
+CONSUMPTION_BY_DISTRICT_SQL = FACT_CTE + """
+SELECT n.district, CAST(sum(consumption) AS DECIMAL(20,2)) AS total_consumption, count(*) AS reading_count,
+  count(DISTINCT subscriber_id) AS subscriber_count
+FROM fact f JOIN neighborhoods n ON n.neighborhood_id = f.neighborhood_id GROUP BY 1
+"""
+
+CONSUMPTION_BY_METER_TYPE_SQL = FACT_CTE + f"""
+SELECT m.meter_type, {_mean_h('sum(' + H + ')', 'count(*)')} AS avg_consumption, count(*) AS reading_count
+FROM fact f JOIN meters m ON m.meter_id = f.meter_id GROUP BY 1
+"""
+
+TOP_SUBSCRIBERS_SQL = FACT_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY t DESC, f.subscriber_id) AS INTEGER) AS rank, f.subscriber_id, s.full_name,
+  CAST(t AS DECIMAL(20,2)) AS total_consumption
+FROM (SELECT subscriber_id, sum(consumption) AS t FROM fact GROUP BY 1) f
+JOIN subscribers s ON s.subscriber_id = f.subscriber_id
+ORDER BY rank LIMIT 100
+"""
+
+ANNUAL_CONSUMPTION_PER_SUBSCRIBER_SQL = FACT_CTE + """
+SELECT subscriber_id, CAST(year(read_on) AS INTEGER) AS year, CAST(sum(consumption) AS DECIMAL(20,2)) AS total_consumption,
+  count(*) AS reading_count
+FROM fact GROUP BY 1, 2
+"""
+
+YEAR_OVER_YEAR_MONTHLY_CHANGE_SQL = FACT_CTE + """
+, m AS (
+  SELECT neighborhood_id, year(read_on) AS year, month(read_on) AS month, sum(consumption) AS t FROM fact GROUP BY 1, 2, 3
+)
+SELECT a.neighborhood_id, a.year, a.month, CAST(a.t AS DECIMAL(20,2)) AS total_consumption,
+  CAST(b.t AS DECIMAL(20,2)) AS previous_total,
+  CASE WHEN b.t IS NULL OR b.t = 0 THEN NULL ELSE CAST(a.t - b.t AS DOUBLE) / CAST(b.t AS DOUBLE) * 100 END AS change_pct
+FROM m a LEFT JOIN m b ON b.neighborhood_id = a.neighborhood_id AND b.month = a.month AND b.year = a.year - 1
+"""
+
+ROLLING_CONSUMPTION_AVERAGE_SQL = FACT_CTE + """
+SELECT reading_id, subscriber_id, read_on,
+  CAST(avg(consumption) OVER (PARTITION BY subscriber_id ORDER BY read_on, reading_id
+                              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS DOUBLE) AS rolling_avg
+FROM fact
+"""
+
+TARIFF_SEASON_MATRIX_SQL = FACT_CTE + f"""
+SELECT s.tariff,
+  CASE WHEN month(read_on) IN (12, 1, 2) THEN 'Kış' WHEN month(read_on) IN (3, 4, 5) THEN 'İlkbahar'
+       WHEN month(read_on) IN (6, 7, 8) THEN 'Yaz' ELSE 'Sonbahar' END AS season,
+  {_mean_h('sum(' + H + ')', 'count(*)')} AS avg_consumption, count(*) AS reading_count
+FROM fact f JOIN subscribers s ON s.subscriber_id = f.subscriber_id GROUP BY 1, 2
+"""
+
+MEDIAN_CONSUMPTION_BY_TARIFF_SQL = FACT_CTE + """
+SELECT s.tariff, CAST(median(CAST(consumption AS DOUBLE)) AS DECIMAL(12,3)) AS median_consumption, count(*) AS reading_count
+FROM fact f JOIN subscribers s ON s.subscriber_id = f.subscriber_id GROUP BY 1
+"""
+
+CONSUMPTION_PER_SUBSCRIBER_BY_NEIGHBORHOOD_SQL = FACT_CTE + f"""
+SELECT neighborhood_id, count(DISTINCT subscriber_id) AS subscriber_count,
+  CAST(sum(consumption) AS DECIMAL(20,2)) AS total_consumption,
+  {_mean_h('sum(' + H + ')', 'count(DISTINCT subscriber_id)')} AS per_subscriber
+FROM fact GROUP BY 1
+"""
+
+CONSUMPTION_BY_SUBSCRIPTION_YEAR_SQL = FACT_CTE + f"""
+SELECT CAST(year(s.subscribed_on) AS INTEGER) AS subscription_year,
+  {_mean_h('sum(' + H + ')', 'count(*)')} AS avg_consumption, count(*) AS reading_count,
+  count(DISTINCT f.subscriber_id) AS subscriber_count
+FROM fact f JOIN subscribers s ON s.subscriber_id = f.subscriber_id GROUP BY 1
+"""
+
+SEASONAL_FACTOR_ESTIMATE_SQL = FACT_CTE + """
+SELECT CAST(month(read_on) AS INTEGER) AS month,
+  avg(CAST(consumption AS DOUBLE)) / (SELECT avg(CAST(consumption AS DOUBLE)) FROM fact) AS factor,
+  count(*) AS reading_count
+FROM fact GROUP BY 1
+"""
+
+ANOMALIES_BY_DISTRICT_SQL = f"""
+SELECT n.district, count(*) AS anomaly_count, count(*) FILTER (WHERE anomaly_type = 'Yüksek Tüketim') AS high_count,
+  count(*) FILTER (WHERE anomaly_type = 'Düşük Tüketim') AS low_count
+FROM ({DETECT_ANOMALIES_SQL}) a JOIN neighborhoods n ON n.neighborhood_id = a.neighborhood_id GROUP BY 1
+"""
+
+ANOMALIES_BY_MONTH_SQL = FACT_CTE + CALENDAR_CTE + FLAGGED_CTE + """
+SELECT strftime(read_on, '%Y-%m') AS year_month, count(*) AS anomaly_count,
+  count(*) FILTER (WHERE z > 0) AS high_count, count(*) FILTER (WHERE z <= 0) AS low_count
+FROM flagged GROUP BY 1
+"""
+
+ANOMALY_RATE_BY_TARIFF_SQL = FACT_CTE + SCORED_CTE + """
+SELECT s.tariff, count(*) AS reading_count,
+  count(*) FILTER (WHERE n > 1 AND v > 0 AND d * d * (n - 1) >= 4 * n * v) AS anomaly_count,
+  CAST(count(*) FILTER (WHERE n > 1 AND v > 0 AND d * d * (n - 1) >= 4 * n * v) AS DOUBLE) / count(*) AS anomaly_rate
+FROM scored JOIN subscribers s ON s.subscriber_id = scored.subscriber_id GROUP BY 1
+"""
+
+APPROX_CONSUMPTION_QUANTILES_COUNTS_SQL = FACT_CTE + """
+SELECT s.tariff, count(*) AS reading_count
+FROM fact f JOIN subscribers s ON s.subscriber_id = f.subscriber_id GROUP BY 1
+"""
