@@ -284,3 +284,279 @@ APPROX_CONSUMPTION_QUANTILES_COUNTS_SQL = FACT_CTE + """
 SELECT s.tariff, count(*) AS reading_count
 FROM fact f JOIN subscribers s ON s.subscriber_id = f.subscriber_id GROUP BY 1
 """
+
+SCHEMA_VIOLATIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'neighborhoods' AS table_name, neighborhood_id AS row_key, 'neighborhood_name' AS column_name,
+    length(neighborhood_name) AS len, 100 AS lim FROM neighborhoods
+  UNION ALL SELECT DISTINCT 'neighborhoods', neighborhood_id, 'district', length(district), 100 FROM neighborhoods
+  UNION ALL SELECT DISTINCT 'subscribers', subscriber_id, 'full_name', length(full_name), 150 FROM subscribers
+  UNION ALL SELECT DISTINCT 'subscribers', subscriber_id, 'address', length(address), 255 FROM subscribers
+  UNION ALL SELECT DISTINCT 'subscribers', subscriber_id, 'tariff', length(tariff), 50 FROM subscribers
+  UNION ALL SELECT DISTINCT 'subscribers', subscriber_id, 'phone', length(phone), 50 FROM subscribers
+  UNION ALL SELECT DISTINCT 'meters', meter_id, 'meter_type', length(meter_type), 50 FROM meters
+  UNION ALL SELECT DISTINCT 'faults', fault_id, 'fault_type', length(fault_type), 100 FROM faults
+  UNION ALL SELECT DISTINCT 'faults', fault_id, 'status', length(status), 30 FROM faults
+)
+SELECT DISTINCT table_name, row_key, column_name, CAST(len AS INTEGER) AS length FROM v WHERE len > lim
+"""
+
+NULL_VIOLATIONS_SQL = """
+SELECT 'neighborhoods', 'neighborhood_id', count(*) FILTER (WHERE neighborhood_id IS NULL) FROM (SELECT DISTINCT * FROM neighborhoods)
+UNION ALL SELECT 'neighborhoods', 'neighborhood_name', count(*) FILTER (WHERE neighborhood_name IS NULL) FROM (SELECT DISTINCT * FROM neighborhoods)
+UNION ALL SELECT 'neighborhoods', 'district', count(*) FILTER (WHERE district IS NULL) FROM (SELECT DISTINCT * FROM neighborhoods)
+UNION ALL SELECT 'subscribers', 'subscriber_id', count(*) FILTER (WHERE subscriber_id IS NULL) FROM (SELECT DISTINCT * FROM subscribers)
+UNION ALL SELECT 'subscribers', 'full_name', count(*) FILTER (WHERE full_name IS NULL) FROM (SELECT DISTINCT * FROM subscribers)
+UNION ALL SELECT 'subscribers', 'neighborhood_id', count(*) FILTER (WHERE neighborhood_id IS NULL) FROM (SELECT DISTINCT * FROM subscribers)
+UNION ALL SELECT 'subscribers', 'tariff', count(*) FILTER (WHERE tariff IS NULL) FROM (SELECT DISTINCT * FROM subscribers)
+UNION ALL SELECT 'subscribers', 'subscribed_on', count(*) FILTER (WHERE subscribed_on IS NULL) FROM (SELECT DISTINCT * FROM subscribers)
+UNION ALL SELECT 'meters', 'meter_id', count(*) FILTER (WHERE meter_id IS NULL) FROM (SELECT DISTINCT * FROM meters)
+UNION ALL SELECT 'meters', 'subscriber_id', count(*) FILTER (WHERE subscriber_id IS NULL) FROM (SELECT DISTINCT * FROM meters)
+UNION ALL SELECT 'meters', 'installed_on', count(*) FILTER (WHERE installed_on IS NULL) FROM (SELECT DISTINCT * FROM meters)
+UNION ALL SELECT 'readings', 'reading_id', count(*) FILTER (WHERE reading_id IS NULL) FROM (SELECT DISTINCT * FROM readings)
+UNION ALL SELECT 'readings', 'meter_id', count(*) FILTER (WHERE meter_id IS NULL) FROM (SELECT DISTINCT * FROM readings)
+UNION ALL SELECT 'readings', 'read_on', count(*) FILTER (WHERE read_on IS NULL) FROM (SELECT DISTINCT * FROM readings)
+UNION ALL SELECT 'readings', 'register_value', count(*) FILTER (WHERE register_value IS NULL) FROM (SELECT DISTINCT * FROM readings)
+UNION ALL SELECT 'readings', 'consumption', count(*) FILTER (WHERE consumption IS NULL) FROM (SELECT DISTINCT * FROM readings)
+UNION ALL SELECT 'faults', 'fault_id', count(*) FILTER (WHERE fault_id IS NULL) FROM (SELECT DISTINCT * FROM faults)
+UNION ALL SELECT 'faults', 'neighborhood_id', count(*) FILTER (WHERE neighborhood_id IS NULL) FROM (SELECT DISTINCT * FROM faults)
+UNION ALL SELECT 'faults', 'started_at', count(*) FILTER (WHERE started_at IS NULL) FROM (SELECT DISTINCT * FROM faults)
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT 'neighborhoods' AS table_name, neighborhood_id AS key_value, count(*) AS row_count,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM neighborhoods x WHERE x.neighborhood_id = n.neighborhood_id)) AS distinct_rows
+FROM neighborhoods n GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'subscribers', subscriber_id, count(*),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM subscribers x WHERE x.subscriber_id = n.subscriber_id))
+FROM subscribers n GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'meters', meter_id, count(*),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM meters x WHERE x.meter_id = n.meter_id))
+FROM meters n GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'readings', reading_id, count(*),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM readings x WHERE x.reading_id = n.reading_id))
+FROM readings n GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'faults', fault_id, count(*),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM faults x WHERE x.fault_id = n.fault_id))
+FROM faults n GROUP BY 2 HAVING count(*) > 1
+"""
+
+ORPHAN_KEYS_SQL = """
+SELECT DISTINCT 'readings' AS child_table, reading_id AS row_key, 'meter_id' AS fk_column, meter_id AS fk_value
+FROM readings WHERE meter_id IS NOT NULL AND meter_id NOT IN (SELECT meter_id FROM meters WHERE meter_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'meters', meter_id, 'subscriber_id', subscriber_id
+FROM meters WHERE subscriber_id IS NOT NULL
+  AND subscriber_id NOT IN (SELECT subscriber_id FROM subscribers WHERE subscriber_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'subscribers', subscriber_id, 'neighborhood_id', neighborhood_id
+FROM subscribers WHERE neighborhood_id IS NOT NULL
+  AND neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods WHERE neighborhood_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'faults', fault_id, 'neighborhood_id', neighborhood_id
+FROM faults WHERE neighborhood_id IS NOT NULL
+  AND neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods WHERE neighborhood_id IS NOT NULL)
+"""
+
+APPLY_FAULT_DEFAULTS_SQL = "SELECT DISTINCT fault_id, 'Açık' AS status FROM faults"
+
+DEDUP_READINGS_SQL = "SELECT DISTINCT * FROM readings"
+
+PREV_REGISTER_CTE = """
+WITH r AS (
+  SELECT *, lag(register_value) OVER (PARTITION BY meter_id ORDER BY read_on, reading_id) AS prev
+  FROM (SELECT DISTINCT * FROM readings)
+)
+"""
+
+REGISTER_CONSISTENCY_SQL = PREV_REGISTER_CTE + """
+SELECT reading_id, meter_id, read_on, consumption, CAST(register_value - prev AS DECIMAL(11,2)) AS register_delta
+FROM r WHERE prev IS NOT NULL AND consumption IS NOT NULL AND consumption <> register_value - prev
+"""
+
+REGISTER_DELTA_SQL = PREV_REGISTER_CTE + """
+SELECT reading_id, meter_id, read_on, CAST(register_value - prev AS DECIMAL(11,2)) AS derived_consumption FROM r
+"""
+
+REGISTER_DROPS_SQL = PREV_REGISTER_CTE + """
+SELECT reading_id, meter_id, read_on, prev AS previous_register, register_value FROM r WHERE register_value < prev
+"""
+
+RUNNING_REGISTER_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings),
+o AS (
+  SELECT *,
+    first_value(register_value - coalesce(consumption, 0)) OVER w AS opening,
+    sum(coalesce(consumption, 0)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM r WINDOW w AS (PARTITION BY meter_id ORDER BY read_on, reading_id)
+)
+SELECT reading_id, meter_id, read_on, CAST(opening + run AS DECIMAL(20,2)) AS running_register FROM o
+"""
+
+READING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT meter_id, read_on FROM readings),
+g AS (SELECT meter_id, lag(read_on) OVER (PARTITION BY meter_id ORDER BY read_on) AS gap_start, read_on AS gap_end FROM d)
+SELECT meter_id, gap_start, gap_end, CAST(date_diff('day', gap_start, gap_end) AS INTEGER) AS gap_days
+FROM g WHERE date_diff('day', gap_start, gap_end) > 45
+"""
+
+LATE_ENTRIES_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, meter_id, read_on FROM readings),
+m AS (SELECT *, max(read_on) OVER (PARTITION BY meter_id ORDER BY reading_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_entered_on FROM r)
+SELECT reading_id, meter_id, read_on, latest_entered_on FROM m WHERE latest_entered_on > read_on
+"""
+
+READINGS_BEFORE_INSTALLATION_SQL = """
+SELECT DISTINCT r.reading_id, r.meter_id, r.read_on, m.installed_on
+FROM readings r JOIN meters m ON m.meter_id = r.meter_id WHERE r.read_on < m.installed_on
+"""
+
+FAULT_STATUS_CONFLICTS_SQL = """
+SELECT DISTINCT fault_id, 'closed_without_end' AS issue, status, started_at, ended_at FROM faults
+WHERE status = 'Kapalı' AND ended_at IS NULL
+UNION ALL
+SELECT DISTINCT fault_id, 'open_with_end', status, started_at, ended_at FROM faults
+WHERE status IN ('Devam Ediyor', 'Açık') AND ended_at IS NOT NULL
+UNION ALL
+SELECT DISTINCT fault_id, 'end_before_start', status, started_at, ended_at FROM faults WHERE ended_at < started_at
+"""
+
+DATA_QUALITY_SUMMARY_SQL = """
+SELECT 'neighborhoods' AS table_name, (SELECT count(*) FROM neighborhoods) AS row_count,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM neighborhoods)) AS distinct_rows,
+  (SELECT count(DISTINCT neighborhood_id) FROM neighborhoods) AS distinct_keys, 0 AS orphan_rows
+UNION ALL SELECT 'subscribers', (SELECT count(*) FROM subscribers), (SELECT count(*) FROM (SELECT DISTINCT * FROM subscribers)),
+  (SELECT count(DISTINCT subscriber_id) FROM subscribers),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM subscribers WHERE neighborhood_id IS NOT NULL
+     AND neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods WHERE neighborhood_id IS NOT NULL)))
+UNION ALL SELECT 'meters', (SELECT count(*) FROM meters), (SELECT count(*) FROM (SELECT DISTINCT * FROM meters)),
+  (SELECT count(DISTINCT meter_id) FROM meters),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM meters WHERE subscriber_id IS NOT NULL
+     AND subscriber_id NOT IN (SELECT subscriber_id FROM subscribers WHERE subscriber_id IS NOT NULL)))
+UNION ALL SELECT 'readings', (SELECT count(*) FROM readings), (SELECT count(*) FROM (SELECT DISTINCT * FROM readings)),
+  (SELECT count(DISTINCT reading_id) FROM readings),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM readings WHERE meter_id IS NOT NULL
+     AND meter_id NOT IN (SELECT meter_id FROM meters WHERE meter_id IS NOT NULL)))
+UNION ALL SELECT 'faults', (SELECT count(*) FROM faults), (SELECT count(*) FROM (SELECT DISTINCT * FROM faults)),
+  (SELECT count(DISTINCT fault_id) FROM faults),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM faults WHERE neighborhood_id IS NOT NULL
+     AND neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods WHERE neighborhood_id IS NOT NULL)))
+"""
+
+TARIFF_SPELLING_VARIANTS_SQL = """
+SELECT tariff,
+  CASE lower(replace(replace(trim(tariff, ' ' || chr(9) || chr(10) || chr(13)), 'İ', 'i'), 'I', 'ı'))
+    WHEN 'konut' THEN 'Konut' WHEN 'ticari' THEN 'Ticari' WHEN 'resmi' THEN 'Resmi' END AS canonical,
+  count(DISTINCT subscriber_id) AS subscriber_count
+FROM subscribers GROUP BY 1
+"""
+
+METER_COUNTS_CTE = """
+WITH mc AS (
+  SELECT s.subscriber_id, count(DISTINCT m.meter_id) AS meter_count
+  FROM (SELECT DISTINCT subscriber_id FROM subscribers) s LEFT JOIN meters m ON m.subscriber_id = s.subscriber_id
+  GROUP BY 1
+)
+"""
+
+SUBSCRIBERS_WITHOUT_READINGS_SQL = METER_COUNTS_CTE + """
+SELECT subscriber_id, meter_count FROM mc
+WHERE subscriber_id NOT IN (
+  SELECT m.subscriber_id FROM meters m WHERE m.meter_id IN (SELECT meter_id FROM readings) AND m.subscriber_id IS NOT NULL)
+"""
+
+METERS_PER_SUBSCRIBER_SQL = METER_COUNTS_CTE + """
+SELECT meter_count, count(*) AS subscriber_count FROM mc GROUP BY 1
+"""
+
+STALE_METERS_SQL = """
+SELECT m.meter_id, m.subscriber_id, l.last_read_on
+FROM (SELECT DISTINCT meter_id, subscriber_id FROM meters) m
+LEFT JOIN (SELECT meter_id, max(read_on) AS last_read_on FROM readings GROUP BY 1) l ON l.meter_id = m.meter_id
+WHERE l.last_read_on IS NULL OR l.last_read_on < DATE '2024-10-02'
+"""
+
+SAME_DAY_READINGS_SQL = """
+SELECT meter_id, read_on, count(DISTINCT reading_id) AS reading_count,
+  CAST(sum(consumption) AS DECIMAL(20,2)) AS total_consumption
+FROM (SELECT DISTINCT * FROM readings) GROUP BY 1, 2 HAVING count(DISTINCT reading_id) >= 2
+"""
+
+ASSIGN_READING_KEYS_SQL = """
+SELECT reading_id, row_number() OVER (ORDER BY reading_id) AS seq FROM (SELECT DISTINCT reading_id FROM readings)
+"""
+
+READING_SCHEDULE_SQL = """
+SELECT m.meter_id, CAST(13 - k AS INTEGER) AS period, CAST(DATE '2025-01-01' - INTERVAL (30 * k) DAY AS DATE) AS scheduled_on
+FROM (SELECT DISTINCT meter_id FROM meters) m, range(1, 13) t(k)
+"""
+
+SEASONAL_EXPECTED_CONSUMPTION_SQL = """
+WITH s AS (
+  SELECT m.meter_id, CAST(13 - k AS INTEGER) AS period, CAST(DATE '2025-01-01' - INTERVAL (30 * k) DAY AS DATE) AS scheduled_on
+  FROM (SELECT DISTINCT meter_id FROM meters) m, range(1, 13) t(k)
+), b AS (
+  SELECT meter_id, sum(CAST(consumption * 100 AS HUGEINT)) AS sh, count(consumption) AS n
+  FROM (SELECT DISTINCT * FROM readings) GROUP BY 1
+), f AS (
+  SELECT s.*, b.sh * [80, 80, 90, 100, 110, 140, 160, 150, 120, 100, 90, 85][month(scheduled_on)] AS num, b.n * 100 AS den
+  FROM s LEFT JOIN b USING (meter_id)
+)
+SELECT meter_id, period, scheduled_on,
+  CAST(CASE WHEN den IS NULL OR den = 0 THEN NULL ELSE sign(num) * ((abs(num) * 2 + den) // (2 * den)) END AS DECIMAL(38,0))
+    / 100.0 AS expected_consumption
+FROM f
+"""
+
+FAULT_CLOSE_TIME_SQL = """
+SELECT DISTINCT fault_id, status, started_at,
+  CASE WHEN status = 'Kapalı' THEN started_at + to_hours(CAST(1 + fault_id % 48 AS BIGINT)) END AS planned_end
+FROM faults
+"""
+
+FAULT_DURATION_BY_TYPE_SQL = "WITH x AS (SELECT 1)" + FAULT_CTE + f"""
+SELECT fault_type, count(*) AS fault_count, count(dur_h) AS ended_count,
+  {_mean_h('sum(dur_h)', 'count(dur_h)')} AS avg_duration_hours,
+  CAST(max(dur_h) / 100.0 AS DECIMAL(10,2)) AS max_duration_hours
+FROM ff GROUP BY 1
+"""
+
+DISTRICT_MONTHLY_FAULTS_SQL = """
+SELECT n.district, strftime(f.started_at, '%Y-%m') AS year_month, count(*) AS fault_count
+FROM (SELECT DISTINCT fault_id, neighborhood_id, started_at FROM faults) f
+JOIN neighborhoods n ON n.neighborhood_id = f.neighborhood_id GROUP BY 1, 2
+"""
+
+OPEN_FAULT_BACKLOG_SQL = """
+SELECT n.district, count(*) AS open_count, min(f.started_at) AS oldest_started_at
+FROM (SELECT DISTINCT fault_id, neighborhood_id, started_at FROM faults WHERE ended_at IS NULL) f
+JOIN neighborhoods n ON n.neighborhood_id = f.neighborhood_id GROUP BY 1
+"""
+
+CONCURRENT_FAULTS_PEAK_SQL = """
+WITH f AS (
+  SELECT DISTINCT x.fault_id, n.district, x.started_at AS s, coalesce(x.ended_at, TIMESTAMP '2025-01-01 00:00:00') AS e
+  FROM faults x JOIN neighborhoods n ON n.neighborhood_id = x.neighborhood_id
+), live AS (SELECT * FROM f WHERE e > s),
+inst AS (SELECT DISTINCT district, s AS t FROM live),
+cnt AS (
+  SELECT i.district, i.t, (SELECT count(*) FROM live l WHERE l.district = i.district AND l.s <= i.t AND l.e > i.t) AS k
+  FROM inst i
+)
+SELECT district, max(k) AS peak_open, arg_min(t, (-k, t)) AS peak_at FROM cnt GROUP BY 1
+"""
+
+CONSUMPTION_DURING_FAULTS_SQL = FACT_CTE + """
+, f AS (SELECT DISTINCT fault_id, neighborhood_id, started_at, ended_at FROM faults)
+SELECT fa.reading_id, fa.neighborhood_id, fa.read_on, fa.consumption, count(*) AS fault_count
+FROM fact fa JOIN f ON f.neighborhood_id = fa.neighborhood_id
+  AND fa.read_on >= CAST(f.started_at AS DATE)
+  AND fa.read_on <= CASE WHEN f.ended_at IS NOT NULL AND f.ended_at >= f.started_at THEN CAST(f.ended_at AS DATE)
+                         ELSE CAST(f.started_at AS DATE) END
+GROUP BY 1, 2, 3, 4
+"""
