@@ -46,12 +46,6 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     return q.orphan_keys(_tables(Extract(spark, root), *ALL))
 
 
-def apply_fault_defaults(spark: SparkSession, root: str) -> DataFrame:
-    """Faults arriving without a status column get the declared default status."""
-    extract = Extract(spark, root).faults.drop("status")
-    return q.apply_defaults(extract, "faults").select("fault_id", "status").distinct()
-
-
 def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     return Extract(spark, root).readings.distinct()
 

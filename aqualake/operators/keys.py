@@ -9,7 +9,7 @@ lazy plan, and only the range table is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 2_000_000
@@ -20,10 +20,13 @@ def assign_consecutive_ids(
     order_col: str,
     id_col: str,
     *,
-    start: int = 1,
+    start: int | Column = 1,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ascending ``order_col`` (a unique numeric column)."""
+    """Number rows ``start, start+1, ...`` in ascending ``order_col`` (a unique numeric column).
+
+    ``start`` may be a Column, e.g. a scalar subquery for the current maximum plus one.
+    """
     stats = df.agg(F.struct(F.min(order_col).cast("long").alias("lo"),
                             F.max(order_col).cast("long").alias("hi"),
                             F.count(F.lit(1)).alias("n"))).scalar()
@@ -41,11 +44,12 @@ def assign_consecutive_ids(
     within = Window.partitionBy("_range").orderBy(order_col)
     return (
         tagged.join(F.broadcast(offsets), "_range")
-        .withColumn(id_col, (F.col("_first") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
+        .withColumn(id_col, (F.col("_first") + F.row_number().over(within) + (F.lit(start) - 1)).cast("bigint"))
         .drop("_range", "_first")
     )
 
 
-def continue_ids(df: DataFrame, order_col: str, id_col: str, existing_max: int | None) -> DataFrame:
-    """Number new rows after an existing maximum id (0 when there are none)."""
-    return assign_consecutive_ids(df, order_col, id_col, start=(existing_max or 0) + 1)
+def continue_ids(df: DataFrame, order_col: str, id_col: str, existing: DataFrame) -> DataFrame:
+    """Number new rows after the largest ``id_col`` of ``existing`` (from 1 when it is empty)."""
+    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    return assign_consecutive_ids(df, order_col, id_col, start=top + 1)

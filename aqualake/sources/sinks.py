@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import json
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,3 +33,65 @@ def append_if_nonempty(df: DataFrame, path: str) -> int:
     if df.isEmpty():
         return 0
     return append_table(df, path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing it."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
+    write_text(spark, path, json.dumps(payload, sort_keys=True))
+
+
+def read_marker(spark: SparkSession, path: str) -> dict | None:
+    text = read_text(spark, path)
+    return json.loads(text) if text else None
+
+
+def write_table(df: DataFrame, path: str) -> int:
+    """Replace the Parquet table at ``path`` with ``df`` and return the rows written.
+
+    An empty result is still written with its full schema.
+    """
+    rows = write_counted(df, path, mode="overwrite")
+    if rows == 0 and not _has_parquet(df.sparkSession, path):
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(path)
+    return rows
+
+
+def _has_parquet(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(str(st.getPath().getName()).endswith(".parquet") for st in fs.listStatus(p))
