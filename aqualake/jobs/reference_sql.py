@@ -560,3 +560,18 @@ FROM fact fa JOIN f ON f.neighborhood_id = fa.neighborhood_id
                          ELSE CAST(f.started_at AS DATE) END
 GROUP BY 1, 2, 3, 4
 """
+
+STREAM_READINGS_TO_FACT_SQL = FACT_CTE + """
+SELECT reading_id, read_on, subscriber_id, neighborhood_id, consumption FROM fact
+"""
+
+STREAM_METER_LAST_STATE_SQL = """
+SELECT meter_id, arg_max(reading_id, (read_on, reading_id)) AS reading_id, max(read_on) AS read_on,
+  arg_max(register_value, (read_on, reading_id)) AS register_value
+FROM readings GROUP BY 1
+"""
+
+STREAM_DAILY_FAULT_COUNTS_SQL = """
+SELECT n.district, CAST(f.started_at AS DATE) AS start_day, count(DISTINCT f.fault_id) AS fault_count
+FROM faults f JOIN neighborhoods n ON n.neighborhood_id = f.neighborhood_id GROUP BY 1, 2
+"""
