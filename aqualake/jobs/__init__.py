@@ -93,4 +93,4 @@ class Extract:
 
     @cached_property
     def distinct_readings(self) -> DataFrame:
-        return self.readings.distinct()
+        return wh.distinct_readings(self.readings)

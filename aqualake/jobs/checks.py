@@ -47,7 +47,7 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
-    return Extract(spark, root).readings.distinct()
+    return Extract(spark, root).distinct_readings
 
 
 def register_consistency(spark: SparkSession, root: str) -> DataFrame:

@@ -22,16 +22,31 @@ def assign_consecutive_ids(
     *,
     start: int | Column = 1,
     rows_per_range: int = ROWS_PER_RANGE,
+    materialize: bool = True,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order_col`` (a unique numeric column).
 
     ``start`` may be a Column, e.g. a scalar subquery for the current maximum plus one.
+    Numbering needs two passes (range counts, then rows), so by default the
+    input is first checkpointed to the shared checkpoint folder and both
+    passes read that instead of recomputing the input. With
+    ``materialize=False`` the plan stays lazy and the input is computed per pass.
     """
-    stats = df.agg(F.struct(F.min(order_col).cast("long").alias("lo"),
-                            F.max(order_col).cast("long").alias("hi"),
-                            F.count(F.lit(1)).alias("n"))).scalar()
-    lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
-    ranges = F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_range))).cast("long")
+    if materialize:
+        df = df.checkpoint()
+        row = df.agg(F.min(order_col).cast("long").alias("lo"), F.max(order_col).cast("long").alias("hi"),
+                     F.count(F.lit(1)).alias("n")).first()
+        if not row["n"]:
+            return df.withColumn(id_col, F.lit(None).cast("bigint"))
+        lo, hi, n = F.lit(row["lo"]), F.lit(row["hi"]), F.lit(row["n"])
+    else:
+        stats = df.agg(F.struct(F.min(order_col).cast("long").alias("lo"),
+                                F.max(order_col).cast("long").alias("hi"),
+                                F.count(F.lit(1)).alias("n"))).scalar()
+        lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # At least one range per shuffle partition, and no range above rows_per_range rows on average.
+    ranges = F.greatest(F.lit(parts), F.ceil(n / F.lit(rows_per_range))).cast("long")
     width = F.floor((hi - lo) / ranges).cast("long") + 1
     tagged = df.withColumn("_range", F.floor((F.col(order_col) - lo) / width).cast("long"))
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from aqualake.operators.sequence import ordered_lags, running_aggregate
 from aqualake.operators.skew import lookup_join
+from aqualake.plans.warehouse import distinct_readings
 
 ORDER = ("read_on", "reading_id")
 
 
 def _distinct(readings: DataFrame) -> DataFrame:
-    return readings.select("reading_id", "meter_id", "read_on", "register_value", "consumption").distinct()
+    return distinct_readings(readings.select("reading_id", "meter_id", "read_on", "register_value", "consumption"))
 
 
 def with_previous_register(readings: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def reading_gaps(readings: DataFrame, max_days: int = 45) -> DataFrame:
 
 def late_entries(readings: DataFrame) -> DataFrame:
     """Readings entered after a later-dated reading of the same meter had been entered."""
-    rd = readings.select("reading_id", "meter_id", "read_on").distinct()
+    rd = distinct_readings(readings.select("reading_id", "meter_id", "read_on"))
     d = running_aggregate(rd, ["meter_id"], ["reading_id"], "read_on", "latest_entered_on", agg="max",
                           inclusive=False)
     return d.where(F.col("latest_entered_on") > F.col("read_on")).select(

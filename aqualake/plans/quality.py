@@ -127,7 +127,7 @@ def status_conflicts(faults: DataFrame, closed: str = "Kapalı", open_states: tu
 
 def readings_before_installation(readings: DataFrame, meters: DataFrame, *, meters_small: bool | None = None) -> DataFrame:
     """Distinct readings of known meters dated before the meter's installation."""
-    rd = readings.select("reading_id", "meter_id", "read_on").distinct()
+    rd = readings.select("reading_id", "meter_id", "read_on").dropDuplicates(["reading_id"])
     j = lookup_join(rd, meters.select("meter_id", "installed_on"), ["meter_id"], row_id=["reading_id"],
                     right_small=meters_small)
     return j.where(F.col("read_on") < F.col("installed_on")).select("reading_id", "meter_id", "read_on", "installed_on")
@@ -191,7 +191,7 @@ def stale_meters(meters: DataFrame, readings: DataFrame, as_of: str = "2024-12-3
 
 def same_day_readings(readings: DataFrame) -> DataFrame:
     """Meters read more than once on one day, with the readings and their exact total."""
-    rd = readings.distinct()
+    rd = readings.select("reading_id", "meter_id", "read_on", "consumption").dropDuplicates(["reading_id"])
     return (rd.groupBy("meter_id", "read_on")
             .agg(F.countDistinct("reading_id").alias("reading_count"),
                  F.sum("consumption").cast("decimal(20,2)").alias("total_consumption"))

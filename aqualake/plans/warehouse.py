@@ -22,6 +22,16 @@ from aqualake.operators.skew import (
 FACT_COLUMNS = ("reading_id", "meter_id", "read_on", "subscriber_id", "neighborhood_id", "consumption")
 
 
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Readings with exact repeats kept once.
+
+    The extract guarantees that rows sharing a reading_id are exact copies, so
+    repeats are removed by reading_id alone: the shuffle hashes one long
+    instead of every column.
+    """
+    return readings.dropDuplicates(["reading_id"])
+
+
 def dim_neighborhood(neighborhoods: DataFrame) -> DataFrame:
     """Neighborhoods with their own keys, names and districts, unchanged; repeats once."""
     return neighborhoods.select("neighborhood_id", "neighborhood_name", "district").distinct()
@@ -109,7 +119,7 @@ def fact_rows(
     if meters_small is None:
         meters_small = fits_broadcast(meters, max_broadcast_rows)
     if meters_small:
-        joined = rd.distinct().join(F.broadcast(owners), "meter_id")
+        joined = distinct_readings(rd).join(F.broadcast(owners), "meter_id")
     else:
         hot = hot_keys(rd, ["meter_id"], min_share=min_share, partitions=partitions)
         salted = salt_rows(rd, hot, ["meter_id"], ["reading_id"]).repartition("meter_id", "_salt").distinct()
