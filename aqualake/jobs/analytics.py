@@ -108,7 +108,7 @@ def anomaly_rate_by_tariff(spark: SparkSession, root: str) -> DataFrame:
     per = scored.groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("_n"),
                                               F.count(F.when(F.col("_flag"), 1)).alias("_a"))
     j = lookup_join(per, ex.dim_subscriber.select("subscriber_id", "tariff"), ["subscriber_id"],
-                    row_id=["subscriber_id"], right_small=ex.small_subscribers)
+                    row_id=["subscriber_id"], right_small=ex.small_subscribers, skewed=False)
     agg = j.groupBy("tariff").agg(F.sum("_n").cast("long").alias("reading_count"),
                                   F.sum("_a").cast("long").alias("anomaly_count"))
     return agg.withColumn("anomaly_rate", F.col("anomaly_count").cast("double") / F.col("reading_count"))

@@ -113,6 +113,7 @@ def lookup_join(
     row_id: Sequence[str] | None = None,
     hot: DataFrame | None = None,
     right_small: bool | None = None,
+    skewed: bool = True,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     min_share: float = HOT_SHARE,
     partitions: int | None = None,
@@ -121,11 +122,15 @@ def lookup_join(
 
     ``right_small`` is the caller's size verdict, usually from a cheap check of
     the source table ``right`` derives from; without it ``right`` is checked.
+    ``skewed=False`` says ``left`` has at most a few rows per key (e.g. it is
+    already aggregated by the key), so a plain shuffle join needs no salting.
     """
     if right_small is None:
         right_small = fits_broadcast(right, max_broadcast_rows)
     if right_small:
         return left.join(F.broadcast(right), list(keys), how)
+    if not skewed:
+        return left.join(right, list(keys), how)
     return salted_join(left, right, keys, how, row_id=row_id, hot=hot,
                        min_share=min_share, partitions=partitions)
 

@@ -28,14 +28,16 @@ from aqualake.sources.sinks import append_table, path_exists, read_marker, write
 WAREHOUSE_ORDER = ("dim_neighborhood", "dim_subscriber", "dim_date", "fact_consumption", "fact_fault", "quarantine")
 
 
-def quarantine(ex: Extract) -> DataFrame:
+def quarantine(ex: Extract, resolved: DataFrame | None = None) -> DataFrame:
     """Rows the warehouse definitions exclude for a broken rule, with the reason.
 
     Readings with a NULL consumption or an unknown meter, subscriber or
     neighborhood; subscribers and faults with an unknown neighborhood.
+    ``resolved`` is the output of :func:`wh.resolve_readings`, when at hand.
     """
-    readings = v.reading_rejections(ex.readings, ex.meters, ex.subscribers, ex.neighborhoods,
-                                    meters_small=ex.small_meters, neighborhoods_small=ex.small_neighborhoods)
+    if resolved is None:
+        resolved = resolved_readings(ex)
+    readings = resolved.where(F.col("_reason").isNotNull())
     subs = v.unknown_neighborhood(ex.subscribers, ex.neighborhoods, ex.small_neighborhoods)
     faults = v.unknown_neighborhood(ex.faults, ex.neighborhoods, ex.small_neighborhoods)
     unknown = F.lit("unknown_neighborhood")
@@ -44,15 +46,37 @@ def quarantine(ex: Extract) -> DataFrame:
             .unionByName(v.quarantine_record(faults, "faults", unknown)))
 
 
+def resolved_readings(ex: Extract) -> DataFrame:
+    return wh.resolve_readings(ex.readings, ex.meters, ex.subscribers, ex.neighborhoods,
+                               neighborhoods_small=ex.small_neighborhoods, subscribers_small=ex.small_subscribers,
+                               meters_small=ex.small_meters)
+
+
 def warehouse_tables(ex: Extract) -> dict[str, Callable[[], DataFrame]]:
-    """Lazy plans of every warehouse table, by name, in load order."""
+    """Plans of every warehouse table, by name, in load order.
+
+    Readings are deduplicated and resolved once; that result is checkpointed
+    to the shared folder on first use, and both the consumption fact and the
+    quarantine read it, so the readings are shuffled once per build.
+    """
+    shared: dict[str, DataFrame] = {}
+
+    def resolved() -> DataFrame:
+        if "r" not in shared:
+            shared["r"] = resolved_readings(ex).checkpoint()
+        return shared["r"]
+
+    def facts() -> DataFrame:
+        rows = resolved().where(F.col("_reason").isNull()).select(*wh.FACT_COLUMNS)
+        return wh.fact_consumption(rows, ex.calendar, materialize=False)
+
     return {
         "dim_neighborhood": lambda: ex.dim_neighborhood,
         "dim_subscriber": lambda: ex.dim_subscriber,
         "dim_date": lambda: ex.calendar,
-        "fact_consumption": lambda: wh.fact_consumption(ex.facts, ex.calendar),
+        "fact_consumption": facts,
         "fact_fault": lambda: wh.fact_fault(ex.fault_facts, ex.calendar),
-        "quarantine": lambda: quarantine(ex),
+        "quarantine": lambda: quarantine(ex, resolved()),
     }
 
 

@@ -33,7 +33,7 @@ def monthly_by_tariff(facts: DataFrame, subscribers: DataFrame, *, subscribers_s
     per = facts.groupBy("subscriber_id", year_month(F.col("read_on")).alias("year_month")).agg(
         F.sum(hundredths(F.col("consumption"))).alias("_sum_h"), F.count(F.lit(1)).alias("_n"))
     return (lookup_join(per, subscribers.select("subscriber_id", "tariff"), ["subscriber_id"],
-                        row_id=["subscriber_id", "year_month"], right_small=subscribers_small)
+                        row_id=["subscriber_id", "year_month"], right_small=subscribers_small, skewed=False)
             .groupBy("tariff", "year_month")
             .agg(F.sum("_sum_h").alias("_sum_h"), F.sum("_n").cast("long").alias("reading_count"))
             .select("tariff", "year_month", _total_from_h().alias("total_consumption"), "reading_count"))
@@ -55,7 +55,7 @@ def by_meter_type(facts: DataFrame, meters: DataFrame, *, meters_small: bool | N
     per = facts.groupBy("meter_id").agg(F.sum(hundredths(F.col("consumption"))).alias("_sum_h"),
                                         F.count(F.lit(1)).alias("_n"))
     return (lookup_join(per, meters.select("meter_id", "meter_type"), ["meter_id"], row_id=["meter_id"],
-                        right_small=meters_small)
+                        right_small=meters_small, skewed=False)
             .groupBy("meter_type").agg(F.sum("_sum_h").alias("_sum_h"), F.sum("_n").alias("_n"))
             .select("meter_type", mean_half_up(F.col("_sum_h"), F.col("_n")).alias("avg_consumption"),
                     F.col("_n").cast("long").alias("reading_count")))
@@ -110,7 +110,7 @@ def tariff_season(facts: DataFrame, subscribers: DataFrame, *, subscribers_small
     per = facts.groupBy("subscriber_id", season(F.month("read_on")).alias("season")).agg(
         F.sum(hundredths(F.col("consumption"))).alias("_sum_h"), F.count(F.lit(1)).alias("_n"))
     return (lookup_join(per, subscribers.select("subscriber_id", "tariff"), ["subscriber_id"],
-                        row_id=["subscriber_id", "season"], right_small=subscribers_small)
+                        row_id=["subscriber_id", "season"], right_small=subscribers_small, skewed=False)
             .groupBy("tariff", "season").agg(F.sum("_sum_h").alias("_sum_h"), F.sum("_n").alias("_n"))
             .select("tariff", "season", mean_half_up(F.col("_sum_h"), F.col("_n")).alias("avg_consumption"),
                     F.col("_n").cast("long").alias("reading_count")))
@@ -158,7 +158,7 @@ def by_subscription_year(facts: DataFrame, dim_subscriber: DataFrame, *,
     per = facts.groupBy("subscriber_id").agg(F.sum(hundredths(F.col("consumption"))).alias("_sum_h"),
                                              F.count(F.lit(1)).alias("_n"))
     return (lookup_join(per, dim_subscriber.select("subscriber_id", "subscription_year"), ["subscriber_id"],
-                        row_id=["subscriber_id"], right_small=subscribers_small)
+                        row_id=["subscriber_id"], right_small=subscribers_small, skewed=False)
             .groupBy("subscription_year")
             .agg(F.sum("_sum_h").alias("_sum_h"), F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_s"))
             .select("subscription_year", mean_half_up(F.col("_sum_h"), F.col("_n")).alias("avg_consumption"),

@@ -73,7 +73,7 @@ def by_subscriber_attribute(facts: DataFrame, subscribers: DataFrame, attribute:
     per_sub = per_subscriber(facts)
     attrs = subscribers.select("subscriber_id", attribute)
     return (
-        lookup_join(per_sub, attrs, ["subscriber_id"], row_id=["subscriber_id"], right_small=subscribers_small)
+        lookup_join(per_sub, attrs, ["subscriber_id"], row_id=["subscriber_id"], right_small=subscribers_small, skewed=False)
         .groupBy(attribute)
         .agg(F.sum("_sum_h").alias("_sum_h"), F.sum("_n").alias("_n"),
              F.count(F.lit(1)).alias("_subs"))

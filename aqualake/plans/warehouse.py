@@ -127,16 +127,61 @@ def fact_rows(
     return joined.select(*FACT_COLUMNS)
 
 
+def meter_status(meters: DataFrame, subscribers: DataFrame, neighborhoods: DataFrame, *,
+                 neighborhoods_small: bool | None = None, subscribers_small: bool | None = None) -> DataFrame:
+    """Every meter with its subscriber and neighborhood, and whether each of them exists.
+
+    One row per meter: ``_sub_ok`` (its subscriber exists) and ``_nb_ok``
+    (that subscriber's neighborhood exists).
+    """
+    nb = broadcast_if_small(neighborhoods.select("neighborhood_id").distinct().withColumn("_nb_ok", F.lit(True)),
+                            small=neighborhoods_small)
+    subs = (subscribers.select("subscriber_id", "neighborhood_id").join(nb, "neighborhood_id", "left")
+            .withColumn("_sub_ok", F.lit(True)))
+    if subscribers_small is None:
+        subscribers_small = fits_broadcast(subscribers)
+    owned = lookup_join(meters.select("meter_id", "subscriber_id"), subs, ["subscriber_id"], "left",
+                        row_id=["meter_id"], right_small=subscribers_small)
+    return owned.select("meter_id", "subscriber_id", "neighborhood_id",
+                        F.coalesce(F.col("_sub_ok"), F.lit(False)).alias("_sub_ok"),
+                        F.coalesce(F.col("_nb_ok"), F.lit(False)).alias("_nb_ok"))
+
+
+def resolve_readings(readings: DataFrame, meters: DataFrame, subscribers: DataFrame, neighborhoods: DataFrame, *,
+                     neighborhoods_small: bool | None = None, subscribers_small: bool | None = None,
+                     meters_small: bool | None = None) -> DataFrame:
+    """Distinct readings with subscriber_id, neighborhood_id and ``_reason``, why the row cannot load.
+
+    ``_reason`` is NULL for a fact row, else the first broken rule:
+    null_consumption, unknown_meter, unknown_subscriber or unknown_neighborhood.
+    Facts and rejects of a warehouse build both come from this one plan.
+    """
+    status = meter_status(meters, subscribers, neighborhoods, neighborhoods_small=neighborhoods_small,
+                          subscribers_small=subscribers_small)
+    if meters_small is None:
+        meters_small = fits_broadcast(meters)
+    rows = lookup_join(distinct_readings(readings), status, ["meter_id"], "left", row_id=["reading_id"],
+                       right_small=meters_small)
+    reason = (F.when(F.col("consumption").isNull(), F.lit("null_consumption"))
+              .when(F.col("_sub_ok").isNull(), F.lit("unknown_meter"))
+              .when(~F.col("_sub_ok"), F.lit("unknown_subscriber"))
+              .when(~F.col("_nb_ok"), F.lit("unknown_neighborhood")))
+    return rows.withColumn("_reason", reason).drop("_sub_ok", "_nb_ok")
+
+
 def with_date_id(df: DataFrame, calendar: DataFrame, day_col: str) -> DataFrame:
     """Add ``date_id`` of ``day_col`` from the (broadcast) calendar."""
     cal = F.broadcast(calendar.select(F.col("date").alias("_day"), "date_id"))
     return df.join(cal, F.col(day_col) == F.col("_day"), "left").drop("_day")
 
 
-def fact_consumption(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Numbered consumption facts: fact_id from 1 in reading order, keyed to the calendar."""
+def fact_consumption(facts: DataFrame, calendar: DataFrame, *, materialize: bool = True) -> DataFrame:
+    """Numbered consumption facts: fact_id from 1 in reading order, keyed to the calendar.
+
+    ``materialize=False`` when ``facts`` already reads from a checkpoint or table.
+    """
     dated = with_date_id(facts, calendar, "read_on")
-    numbered = assign_consecutive_ids(dated, "reading_id", "fact_id")
+    numbered = assign_consecutive_ids(dated, "reading_id", "fact_id", materialize=materialize)
     return numbered.select("fact_id", "reading_id", "date_id", "subscriber_id", "neighborhood_id", "consumption")
 
 

@@ -51,9 +51,10 @@ class StaticOwners:
         sizes = capped_counts({"n": self.neighborhoods, "s": self.subscribers, "m": self.meters})
         self.small_neighborhoods = sizes["n"] <= MAX_BROADCAST_ROWS
         self.small_meters = sizes["m"] <= MAX_BROADCAST_ROWS
+        self.small_subscribers = sizes["s"] <= MAX_BROADCAST_ROWS
         self.owners = wh.meter_owners(self.meters, self.subscribers, self.neighborhoods,
                                       neighborhoods_small=self.small_neighborhoods,
-                                      subscribers_small=sizes["s"] <= MAX_BROADCAST_ROWS)
+                                      subscribers_small=self.small_subscribers)
 
     def facts(self, readings: DataFrame) -> DataFrame:
         """Loadable rows of a batch: consumption present and the owner chain resolved."""
@@ -64,7 +65,8 @@ class StaticOwners:
     def rejects(self, readings: DataFrame) -> DataFrame:
         """Rows of a batch that cannot load, with the reason."""
         return v.reading_rejections(readings, self.meters, self.subscribers, self.neighborhoods,
-                                    meters_small=self.small_meters, neighborhoods_small=self.small_neighborhoods)
+                                    meters_small=self.small_meters, neighborhoods_small=self.small_neighborhoods,
+                                    subscribers_small=self.small_subscribers)
 
 
 def _epoch_path(base: str, epoch: int) -> str:
