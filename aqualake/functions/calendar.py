@@ -49,3 +49,15 @@ def calendar_columns(day: Column) -> dict[str, Column]:
         "quarter": F.quarter(day),
         "season": season(m),
     }
+
+
+def to_temporal(value: Column, kind: str = "date", fmt: str | None = None) -> Column:
+    """Coerce text or timestamps to a ``date`` or a ``timestamp_ntz``; NULL stays NULL.
+
+    Text that does not parse raises under ANSI mode, as a bad date should.
+    """
+    if kind == "date":
+        return F.to_date(value, fmt) if fmt else F.to_date(value)
+    if kind == "timestamp":
+        return F.to_timestamp_ntz(value, F.lit(fmt)) if fmt else F.to_timestamp_ntz(value)
+    raise ValueError("kind must be 'date' or 'timestamp'")

@@ -90,11 +90,15 @@ def validate(ex: Extract) -> None:
     problems = v.check_declared_columns(ex.spark, ex.root)
     if problems:
         raise v.BuildError("; ".join(problems))
-    conflicts = {t: v.conflicting_keys(getattr(ex, t), t).limit(5) for t in OPERATIONAL_RULES}
-    found = [(t, [r[0] for r in df.collect()]) for t, df in conflicts.items()]
-    bad = [f"{t}: conflicting rows for keys {keys}" for t, keys in found if keys]
-    if bad:
-        raise v.BuildError("; ".join(bad))
+    parts = [v.conflicting_keys(getattr(ex, t), t).limit(5) for t in OPERATIONAL_RULES]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found: dict[str, list[int]] = {}
+    for r in union.collect():  # at most five keys per table
+        found.setdefault(r["table_name"], []).append(r["key_value"])
+    if found:
+        raise v.BuildError("; ".join(f"{t}: conflicting rows for keys {keys}" for t, keys in found.items()))
 
 
 def _marker(target: str, table: str) -> str:

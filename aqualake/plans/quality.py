@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aqualake.functions.text import canonical_label, code_points
 from aqualake.operators.skew import broadcast_if_small, lookup_join
@@ -198,3 +199,30 @@ def same_day_readings(readings: DataFrame) -> DataFrame:
             .where(F.col("reading_count") >= 2)
             .select("meter_id", "read_on", F.col("reading_count").cast("long"), "total_consumption"))
 
+
+
+def conform_schema(df: DataFrame, schema: StructType, max_length: dict[str, int] | None = None,
+                   key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Coerce ``df`` to ``schema`` by column name and list the values that do not fit.
+
+    Returns (conformed rows, offenders). Decimals are rounded to the declared
+    scale; a value that overflows the declared precision or does not parse
+    becomes NULL in the conformed rows and is listed as an offender, as is
+    text longer than its limit in ``max_length``. Offenders are
+    (row_key, column_name, value) with the value as text.
+    """
+    lengths = max_length or {}
+    conformed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    problems = []
+    for f in schema.fields:
+        raw, cast = F.col(f.name), F.col(f.name).try_cast(f.dataType)
+        bad = raw.isNotNull() & cast.isNull()
+        if f.name in lengths:
+            bad = bad | (code_points(raw.cast("string")) > lengths[f.name])
+        problems.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"),
+                                            raw.cast("string").alias("value"))))
+    row_key = F.col(key).cast("long") if key else F.lit(None).cast("long")
+    offenders = (df.select(row_key.alias("row_key"), F.explode(F.filter(F.array(*problems),
+                                                                       lambda x: x.isNotNull())).alias("_p"))
+                 .select("row_key", "_p.column_name", "_p.value"))
+    return df.select(*conformed), offenders

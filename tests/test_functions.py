@@ -46,3 +46,30 @@ def test_turkish_case_rules(spark):
     df = spark.createDataFrame([("TİCARİ",), (" Konut ",), ("TICARI",), ("Ko nut",), ("resmi\t",)], "t string")
     assert [r[0] for r in df.select(txt.canonical_label(F.col("t"))).collect()] == [
         "Ticari", "Konut", None, None, "Resmi"]
+
+
+def test_conform_schema_lists_overflow_and_long_text(spark):
+    from aqualake.plans.quality import conform_schema
+    from aqualake.schemas import OPERATIONAL_RULES
+    rule = OPERATIONAL_RULES["subscribers"]
+    # Made-up rows for the test: one over-long tariff, one unparseable date.
+    df = spark.createDataFrame(
+        [(1, "Ada", None, 1, "K" * 51, "2020-01-01", None), (2, "Bora", None, 1, "Konut", "not a date", None)],
+        "subscriber_id long, full_name string, address string, neighborhood_id long, tariff string, "
+        "subscribed_on string, phone string")
+    rows, offenders = conform_schema(df, rule.schema, rule.max_length, key="subscriber_id")
+    assert rows.schema == rule.schema
+    got = sorted((r["row_key"], r["column_name"]) for r in offenders.collect())
+    assert got == [(1, "tariff"), (2, "subscribed_on")]
+    amounts = spark.createDataFrame([("123456789",), ("12.345",)], "c string")
+    from pyspark.sql import types as T
+    conformed, bad = conform_schema(amounts, T.StructType([T.StructField("c", T.DecimalType(10, 2))]))
+    assert [r["c"] for r in conformed.collect()] == [None, D("12.35")]
+    assert bad.count() == 1
+
+
+def test_to_temporal(spark):
+    df = spark.createDataFrame([("2025-01-31", "2025-01-31 08:30:00"), (None, None)], "d string, t string")
+    rows = df.select(cal.to_temporal(F.col("d")), cal.to_temporal(F.col("t"), "timestamp")).collect()
+    assert rows[0][0] == dt.date(2025, 1, 31) and rows[0][1] == dt.datetime(2025, 1, 31, 8, 30)
+    assert rows[1][0] is None and rows[1][1] is None
