@@ -156,3 +156,13 @@ def concurrent_faults_peak(spark: SparkSession, root: str) -> DataFrame:
 def consumption_during_faults(spark: SparkSession, root: str) -> DataFrame:
     ex = Extract(spark, root)
     return fl.consumption_during_faults(ex.facts, ex.faults)
+
+
+def district_fault_rate(spark: SparkSession, root: str) -> DataFrame:
+    ex = Extract(spark, root)
+    return fl.district_fault_rate(ex.faults, ex.subscribers, ex.neighborhoods,
+                                  neighborhoods_small=ex.small_neighborhoods)
+
+
+def meter_replacements(spark: SparkSession, root: str) -> DataFrame:
+    return mt.meter_replacements(Extract(spark, root).readings)

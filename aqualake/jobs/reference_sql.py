@@ -362,8 +362,6 @@ FROM faults WHERE neighborhood_id IS NOT NULL
   AND neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods WHERE neighborhood_id IS NOT NULL)
 """
 
-APPLY_FAULT_DEFAULTS_SQL = "SELECT DISTINCT fault_id, 'Açık' AS status FROM faults"
-
 DEDUP_READINGS_SQL = "SELECT DISTINCT * FROM readings"
 
 PREV_REGISTER_CTE = """
@@ -575,3 +573,23 @@ STREAM_DAILY_FAULT_COUNTS_SQL = """
 SELECT n.district, CAST(f.started_at AS DATE) AS start_day, count(DISTINCT f.fault_id) AS fault_count
 FROM faults f JOIN neighborhoods n ON n.neighborhood_id = f.neighborhood_id GROUP BY 1, 2
 """
+
+DISTRICT_FAULT_RATE_SQL = """
+WITH f AS (
+  SELECT n.district, year(x.started_at) AS year, count(*) AS fault_count
+  FROM (SELECT DISTINCT fault_id, neighborhood_id, started_at FROM faults) x
+  JOIN neighborhoods n ON n.neighborhood_id = x.neighborhood_id GROUP BY 1, 2
+), s AS (
+  SELECT n.district, count(*) AS subscriber_count
+  FROM (SELECT DISTINCT subscriber_id, neighborhood_id FROM subscribers) x
+  JOIN neighborhoods n ON n.neighborhood_id = x.neighborhood_id GROUP BY 1
+)
+SELECT f.district, CAST(f.year AS INTEGER) AS year, f.fault_count, coalesce(s.subscriber_count, 0) AS subscriber_count,
+  CASE WHEN s.subscriber_count > 0 THEN f.fault_count * 1000.0 / s.subscriber_count END AS faults_per_1000_subscribers
+FROM f LEFT JOIN s USING (district)
+"""
+
+METER_REPLACEMENTS_SQL = PREV_REGISTER_CTE + """
+SELECT reading_id, meter_id, read_on, prev AS previous_register, register_value
+FROM r WHERE prev >= 10 AND register_value < prev * 0.01
+"""

@@ -95,3 +95,26 @@ def planned_close(faults: DataFrame, closed: str = "Kapalı", hours_mod: int = 4
     hours = (F.pmod(F.col("fault_id"), F.lit(hours_mod)) + 1).cast("int")
     end = F.when(F.col("status") == closed, F.timestamp_add("HOUR", hours, F.col("started_at")))
     return faults.select("fault_id", "status", "started_at").distinct().withColumn("planned_end", end)
+
+
+def district_fault_rate(faults: DataFrame, subscribers: DataFrame, neighborhoods: DataFrame, *,
+                        neighborhoods_small: bool | None = None) -> DataFrame:
+    """Faults per 1,000 subscribers for each district and calendar year of the fault start.
+
+    Both counts are aggregated by neighborhood first (a partial aggregate) and
+    only then joined to the neighborhood table, so neither side is skewed by a
+    busy neighborhood. Subscribers are counted as of the extract.
+    """
+    nb = broadcast_if_small(neighborhoods.select("neighborhood_id", "district").distinct(), small=neighborhoods_small)
+    per_nb = (faults.select("fault_id", "neighborhood_id", "started_at").distinct()
+              .groupBy("neighborhood_id", F.year("started_at").alias("year")).agg(F.count(F.lit(1)).alias("_f")))
+    subs_nb = (subscribers.select("subscriber_id", "neighborhood_id").distinct()
+               .groupBy("neighborhood_id").agg(F.count(F.lit(1)).alias("_s")))
+    faults_d = per_nb.join(nb, "neighborhood_id").groupBy("district", "year").agg(F.sum("_f").alias("fault_count"))
+    subs_d = subs_nb.join(nb, "neighborhood_id").groupBy("district").agg(F.sum("_s").alias("subscriber_count"))
+    out = faults_d.join(subs_d, "district", "left")
+    rate = F.when(F.col("subscriber_count") > 0,
+                  F.col("fault_count").cast("double") * 1000.0 / F.col("subscriber_count"))
+    return out.select("district", F.col("year").cast("int"), F.col("fault_count").cast("long"),
+                      F.coalesce(F.col("subscriber_count"), F.lit(0)).cast("long").alias("subscriber_count"),
+                      rate.alias("faults_per_1000_subscribers"))

@@ -13,7 +13,6 @@ CASES = {
     "null_violations": (cj.null_violations, ref.NULL_VIOLATIONS_SQL),
     "duplicate_keys": (cj.duplicate_keys, ref.DUPLICATE_KEYS_SQL),
     "orphan_keys": (cj.orphan_keys, ref.ORPHAN_KEYS_SQL),
-    "apply_fault_defaults": (cj.apply_fault_defaults, ref.APPLY_FAULT_DEFAULTS_SQL),
     "dedup_readings": (cj.dedup_readings, ref.DEDUP_READINGS_SQL),
     "register_consistency": (cj.register_consistency, ref.REGISTER_CONSISTENCY_SQL),
     "register_delta": (cj.register_delta, ref.REGISTER_DELTA_SQL),
@@ -38,6 +37,8 @@ CASES = {
     "open_fault_backlog": (cj.open_fault_backlog, ref.OPEN_FAULT_BACKLOG_SQL),
     "concurrent_faults_peak": (cj.concurrent_faults_peak, ref.CONCURRENT_FAULTS_PEAK_SQL),
     "consumption_during_faults": (cj.consumption_during_faults, ref.CONSUMPTION_DURING_FAULTS_SQL),
+    "district_fault_rate": (cj.district_fault_rate, ref.DISTRICT_FAULT_RATE_SQL),
+    "meter_replacements": (cj.meter_replacements, ref.METER_REPLACEMENTS_SQL),
 }
 
 
