@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqualake.operators.skew import MAX_BROADCAST_ROWS, capped_counts
 from aqualake.plans import warehouse as wh
@@ -94,3 +95,61 @@ class Extract:
     @cached_property
     def distinct_readings(self) -> DataFrame:
         return wh.distinct_readings(self.readings)
+
+
+class BuiltWarehouse:
+    """A written warehouse read back with the same frames as :class:`Extract`.
+
+    Reports and the detector run on it without deriving facts from raw
+    readings again. ``facts`` carries ``read_on`` from the calendar (a
+    broadcast join: one row per day), but no ``meter_id``, which the
+    consumption fact does not store.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark = spark
+        self.target = target
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.target}/{name}")
+
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        return capped_counts({"neighborhoods": self.dim_neighborhood, "subscribers": self.dim_subscriber})
+
+    @property
+    def small_neighborhoods(self) -> bool:
+        return self._sizes["neighborhoods"] <= MAX_BROADCAST_ROWS
+
+    @property
+    def small_subscribers(self) -> bool:
+        return self._sizes["subscribers"] <= MAX_BROADCAST_ROWS
+
+    @cached_property
+    def dim_neighborhood(self) -> DataFrame:
+        return self._table("dim_neighborhood")
+
+    @cached_property
+    def dim_subscriber(self) -> DataFrame:
+        return self._table("dim_subscriber")
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self._table("dim_date")
+
+    @cached_property
+    def dated_facts(self) -> DataFrame:
+        cal = self.calendar.select("date_id", F.col("date").alias("read_on"))
+        return self._table("fact_consumption").join(F.broadcast(cal), "date_id")
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.dated_facts
+
+    @cached_property
+    def fault_facts(self) -> DataFrame:
+        return self._table("fact_fault")
+
+    @cached_property
+    def anomalies(self) -> DataFrame:
+        return self._table("anomalies")

@@ -162,3 +162,22 @@ def test_detector_job_stores_what_it_returns(spark, sf001):
     from aqualake.jobs import pipelines as pj
     got = pj.detect_anomalies(spark, sf001).drop("detected_at")
     assert_same_rows(got.collect(), duck(sf001, ref.DETECT_ANOMALIES_SQL), rel=1e-6)
+
+
+def test_reports_from_a_built_warehouse_equal_reports_from_the_extract(spark, sf0001):
+    from aqualake.jobs import BuiltWarehouse
+    from aqualake.plans import reports as rp
+    from aqualake.plans import analytics as an
+    target = _fresh(spark, "reports")
+    wp.nightly_refresh(spark, sf0001, target).collect()
+    built, ex = BuiltWarehouse(spark, target), Extract(spark, sf0001)
+    for plan in (lambda w: rp.consumption_by_neighborhood(w.facts, w.dim_neighborhood),
+                 lambda w: rp.monthly_consumption(w.facts),
+                 lambda w: rp.faults_by_district(w.fault_facts, w.dim_neighborhood),
+                 lambda w: rp.consumption_by_tariff(w.facts, w.dim_subscriber),
+                 lambda w: rp.consumption_by_season(w.facts),
+                 lambda w: an.year_over_year(w.facts)):
+        assert_same_rows(plan(built).collect(), plan(ex).collect())
+    stored = built.anomalies.drop("detected_at", "anomaly_id").collect()
+    from aqualake.plans import anomaly as det
+    assert_same_rows(stored, det.flagged_readings(ex.dated_facts).drop("read_on").collect())
