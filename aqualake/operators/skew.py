@@ -20,26 +20,46 @@ HOT_SHARE = 0.001
 # Largest number of rows a table may have to be broadcast after a size check.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Tables whose estimated size exceeds this are not counted at all: they are too big to broadcast.
+MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for a file scan: the bytes of its files); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Tables estimated above ``MAX_BROADCAST_BYTES`` are rejected without a job;
+    others are counted up to ``max_rows + 1`` rows.
+    """
+    return capped_counts({"t": df}, max_rows)["t"] <= max_rows
 
 
 def capped_counts(tables: dict[str, DataFrame], cap: int = MAX_BROADCAST_ROWS) -> dict[str, int]:
-    """Row counts of several tables, each read no further than ``cap + 1`` rows, in one job."""
+    """Row counts of several tables, each counted no further than ``cap + 1`` rows, in one job.
+
+    A table whose size estimate is above ``MAX_BROADCAST_BYTES`` is reported as
+    ``cap + 1`` without reading it, so a check never scans a large table.
+    """
     if not tables:
         return {}
-    parts = [df.limit(cap + 1).select(F.lit(name).alias("_t")) for name, df in tables.items()]
+    big = {name for name, df in tables.items() if estimated_bytes(df) > MAX_BROADCAST_BYTES}
+    small = {name: df for name, df in tables.items() if name not in big}
+    if not small:
+        return {name: cap + 1 for name in tables}
+    parts = [df.limit(cap + 1).select(F.lit(name).alias("_t")) for name, df in small.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     got = {r["_t"]: int(r["n"]) for r in union.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: got.get(name, 0) for name in tables}
+    return {name: (cap + 1 if name in big else got.get(name, 0)) for name in tables}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, *,
