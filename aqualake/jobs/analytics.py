@@ -115,7 +115,8 @@ def anomaly_rate_by_tariff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iterative_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
-    return det.iterative_detection(Extract(spark, root).facts)
+    ex = Extract(spark, root)
+    return det.iterative_detection(ex.facts, groups_small=ex.small_subscribers)
 
 
 def approx_consumption_quantiles(spark: SparkSession, root: str) -> DataFrame:

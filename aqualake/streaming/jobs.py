@@ -190,7 +190,8 @@ def anomaly_detection(spark: SparkSession, root: str, source: str, target: str,
                                                  F.sum("_q").cast("decimal(38,0)").alias("_q")))
         history = (spark.read.parquet(facts_path).where(up_to).drop("epoch")
                    .join(touched, "subscriber_id", "left_semi"))
-        flagged = det.flagged_readings(history, moments=moments).withColumn("epoch", F.lit(epoch))
+        flagged = det.flagged_readings(history, moments=moments, groups_small=static.small_subscribers) \
+            .withColumn("epoch", F.lit(epoch))
         verdicts = touched.withColumn("epoch", F.lit(epoch)).join(flagged, ["subscriber_id", "epoch"], "left")
         verdicts.write.mode("overwrite").parquet(_epoch_path(verdict_path, epoch))
         facts.unpersist()
