@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet for the five tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    parser.add_argument("--out", help="write the result as Parquet to this folder instead of printing")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of printing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     df = registry[args.job](spark, args.root)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

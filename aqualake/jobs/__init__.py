@@ -111,7 +111,8 @@ class BuiltWarehouse:
         self.target = target
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.target}/{name}")
+        from aqualake.sources.tables import read_current
+        return read_current(self.spark, self.target, name)
 
     @cached_property
     def _sizes(self) -> dict[str, int]:

@@ -9,7 +9,7 @@ from aqualake.pipelines import ingest as ing
 from aqualake.pipelines import warehouse as wp
 from aqualake.plans import anomaly as det
 from aqualake.session import run_dir
-from aqualake.sources.sinks import write_table
+from aqualake.sources import tables as tb
 
 
 def ingest_operational_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -28,5 +28,5 @@ def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Score the extract's consumption facts, store the anomalies table and return it as stored."""
     ex = Extract(spark, root)
     target = run_dir(spark, "anomalies")
-    write_table(det.detect_anomalies(ex.dated_facts, groups_small=ex.small_subscribers), f"{target}/anomalies")
-    return spark.read.parquet(f"{target}/anomalies")
+    tb.write_version(spark, target, "anomalies", det.detect_anomalies(ex.dated_facts, groups_small=ex.small_subscribers))
+    return tb.read_current(spark, target, "anomalies")

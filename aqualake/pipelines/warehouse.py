@@ -1,12 +1,13 @@
 """Build, resume and refresh the warehouse; append facts; merge dimensions.
 
-Layout under a target folder: one Parquet folder per table
-(``dim_neighborhood``, ``dim_subscriber``, ``dim_date``, ``fact_consumption``,
-``fact_fault``, ``quarantine``, ``anomalies``) and ``_audit/<table>.json``,
-written only after the table's write job has committed. A table without its
-audit marker is treated as partial and rebuilt, so a stopped build is resumed
-by rerunning only what is missing, and a partial table is never taken as done.
-All ids are assigned from source keys, so a rebuild writes the same rows.
+Each warehouse table (``dim_neighborhood``, ``dim_subscriber``, ``dim_date``,
+``fact_consumption``, ``fact_fault``, ``quarantine``, ``anomalies``) is a
+versioned table under the target folder (see :mod:`aqualake.sources.tables`):
+a write adds a version and then moves the table's marker to it. A table whose
+marker does not name committed data is partial and is rebuilt, so a stopped
+build resumes by writing only what is missing, and a partial table is never
+taken as done. All ids are assigned from source keys, so a rebuild writes the
+same rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from aqualake.pipelines import validation as v
 from aqualake.plans import anomaly as det
 from aqualake.plans import warehouse as wh
 from aqualake.schemas import OPERATIONAL_RULES
-from aqualake.sources.sinks import append_table, path_exists, read_marker, write_marker, write_table
+from aqualake.sources import tables as tb
 
 WAREHOUSE_ORDER = ("dim_neighborhood", "dim_subscriber", "dim_date", "fact_consumption", "fact_fault", "quarantine")
 
@@ -101,19 +102,13 @@ def validate(ex: Extract) -> None:
         raise v.BuildError("; ".join(f"{t}: conflicting rows for keys {keys}" for t, keys in found.items()))
 
 
-def _marker(target: str, table: str) -> str:
-    return f"{target}/_audit/{table}.json"
-
-
 def write_warehouse_table(spark: SparkSession, target: str, table: str, df: DataFrame) -> int:
-    """Replace one warehouse table and record it as complete; returns the rows written."""
+    """Publish ``df`` as the new version of one warehouse table; returns the rows written."""
     return _write(spark, target, table, df)
 
 
 def _write(spark: SparkSession, target: str, table: str, df: DataFrame) -> int:
-    rows = write_table(df, f"{target}/{table}")
-    write_marker(spark, _marker(target, table), {"table": table, "rows": rows})
-    return rows
+    return tb.write_version(spark, target, table, df)
 
 
 def _audit(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -133,10 +128,8 @@ def build_warehouse(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 
 def table_state(spark: SparkSession, target: str, table: str) -> str:
-    """'complete' (committed with its audit marker), 'partial' or 'missing'."""
-    if read_marker(spark, _marker(target, table)) is not None and path_exists(spark, f"{target}/{table}/_SUCCESS"):
-        return "complete"
-    return "partial" if path_exists(spark, f"{target}/{table}") else "missing"
+    """'complete' (published and committed), 'partial' or 'missing'."""
+    return tb.state(spark, target, table)
 
 
 def resume_build(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -153,7 +146,7 @@ def resume_build(spark: SparkSession, root: str, target: str) -> DataFrame:
     counts = []
     for name in WAREHOUSE_ORDER:
         if states[name] == "complete":
-            counts.append((name, int(read_marker(spark, _marker(target, name))["rows"])))
+            counts.append((name, int(tb.published(spark, target, name)["rows"])))
         else:
             counts.append((name, _write(spark, target, name, plans[name]())))
     return _audit(spark, counts)
@@ -166,8 +159,8 @@ def run_detector(spark: SparkSession, warehouse: str, *, threshold: float = det.
     Returns (fact rows read, anomalies written). An empty result still writes
     the table with its full schema.
     """
-    facts = spark.read.parquet(f"{warehouse}/fact_consumption")
-    subs = spark.read.parquet(f"{warehouse}/dim_subscriber")
+    facts = tb.read_current(spark, warehouse, "fact_consumption")
+    subs = tb.read_current(spark, warehouse, "dim_subscriber")
     small = capped_counts({"s": subs})["s"] <= MAX_BROADCAST_ROWS
     anomalies = det.detect_anomalies(facts, threshold, detected_at=detected_at, groups_small=small)
     read = facts.count()
@@ -185,20 +178,19 @@ def nightly_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
     return _audit(spark, [(r["table_name"], r["row_count"]) for r in audit] + [("anomalies", flagged)])
 
 
-def append_facts(spark: SparkSession, fact_path: str, batch: DataFrame) -> int:
+def append_facts(spark: SparkSession, warehouse: str, batch: DataFrame) -> int:
     """Append consumption facts not yet loaded, numbered after the current maximum fact_id.
 
     ``batch`` holds fact rows without ids. Rows whose reading_id is already in
-    the table are skipped, so appending the same batch twice adds nothing.
+    the table are skipped, so appending the same batch twice adds nothing. The
+    new rows go to a new folder of the table; stored rows are not rewritten.
     """
-    existing = spark.read.parquet(fact_path)
+    existing = tb.read_current(spark, warehouse, "fact_consumption")
     new = batch.join(existing.select("reading_id"), "reading_id", "left_anti")
     numbered = continue_ids(new, "reading_id", "fact_id", existing).select(*existing.columns)
-    # Cut lineage to the table before appending to it.
-    staged = numbered.checkpoint()
-    if staged.isEmpty():
+    if numbered.isEmpty():
         return 0
-    return append_table(staged, fact_path)
+    return tb.append_version(spark, warehouse, "fact_consumption", numbered)
 
 
 def merge_dimension(existing: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -206,12 +198,12 @@ def merge_dimension(existing: DataFrame, changes: DataFrame, key: str) -> DataFr
     return changes.unionByName(existing.join(changes.select(key), key, "left_anti"))
 
 
-def upsert_dimension(spark: SparkSession, path: str, changes: DataFrame, key: str) -> int:
-    """Merge ``changes`` into the dimension table at ``path`` by ``key`` and write it in its place.
+def upsert_dimension(spark: SparkSession, warehouse: str, table: str, changes: DataFrame, key: str) -> int:
+    """Merge ``changes`` into a dimension by ``key`` and publish the result in place of the old version.
 
-    The merged rows are checkpointed first, so the overwrite does not read the
+    The merged rows are a new version of the table, so the write never reads
     files it replaces. Replaying the same changes gives the same table.
     """
-    existing = spark.read.parquet(path)
-    merged = merge_dimension(existing, changes.select(*existing.columns), key).checkpoint()
-    return write_table(merged, path)
+    existing = tb.read_current(spark, warehouse, table)
+    merged = merge_dimension(existing, changes.select(*existing.columns), key)
+    return tb.write_version(spark, warehouse, table, merged)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
@@ -79,15 +81,37 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     return json.loads(text) if text else None
 
 
-def write_table(df: DataFrame, path: str) -> int:
-    """Replace the Parquet table at ``path`` with ``df`` and return the rows written.
+def write_new(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet into the new folder ``path`` and return the rows written.
 
-    An empty result is still written with its full schema.
+    The folder must not exist yet, so nothing already stored is touched. An
+    empty result is still written with its full schema.
     """
-    rows = write_counted(df, path, mode="overwrite")
-    if rows == 0 and not _has_parquet(df.sparkSession, path):
-        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(path)
-    return rows
+    return int(write_new_observed(df, path)["rows"])
+
+
+def write_new_observed(df: DataFrame, path: str, *metrics) -> dict:
+    """Like :func:`write_new`, also collecting the given aggregate ``metrics`` of the written rows."""
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("errorifexists").parquet(path)
+    got = dict(obs.get)
+    if int(got["rows"]) == 0 and not _has_parquet(df.sparkSession, path):
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(path)
+    return got
+
+
+def new_version_path(table_path: str) -> str:
+    """A folder for a new version of the table stored under ``table_path``."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{table_path}/version-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(p)]
 
 
 def _has_parquet(spark: SparkSession, path: str) -> bool:

@@ -15,7 +15,7 @@ from aqualake.plans import anomaly as det
 from aqualake.plans import warehouse as wh
 from aqualake.schemas import FAULTS, READINGS
 from aqualake.sources.operational import read_table
-from aqualake.sources.sinks import path_exists
+from aqualake.sources.sinks import list_names, new_version_path, read_marker, write_marker, write_new
 
 FILES_PER_BATCH = 1
 
@@ -69,8 +69,52 @@ class StaticOwners:
                                     subscribers_small=self.small_subscribers)
 
 
-def _epoch_path(base: str, epoch: int) -> str:
-    return f"{base}/epoch={epoch}"
+class EpochSink:
+    """Per-micro-batch output that a replayed epoch replaces without deleting anything.
+
+    Each attempt of epoch N writes a new folder under ``<base>/epoch-N/``; the
+    marker ``<base>/_epochs/N.json`` then names it. A replay after a failure
+    writes a fresh folder and moves the marker, so readers only ever see
+    committed attempts, once per epoch.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base
+
+    def write(self, df: DataFrame, epoch: int) -> int:
+        path = new_version_path(f"{self.base}/epoch-{epoch}")
+        rows = write_new(df, path)
+        write_marker(self.spark, f"{self.base}/_epochs/{epoch}.json", {"epoch": epoch, "path": path, "rows": rows})
+        return rows
+
+    def committed(self, up_to: int | None = None) -> list[tuple[int, str]]:
+        """(epoch, folder) of every committed epoch, oldest first, optionally up to ``up_to``."""
+        out = []
+        for name in list_names(self.spark, f"{self.base}/_epochs"):
+            if not name.endswith(".json"):
+                continue
+            epoch = int(name[:-5])
+            if up_to is None or epoch <= up_to:
+                out.append((epoch, read_marker(self.spark, f"{self.base}/_epochs/{name}")["path"]))
+        return sorted(out)
+
+    def read(self, schema: str, up_to: int | None = None, with_epoch: bool = False) -> DataFrame:
+        parts = self.committed(up_to)
+        if not parts:
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("epoch", F.lit(None).cast("long")) if with_epoch else empty
+        frames = [self.spark.read.parquet(path).withColumn("epoch", F.lit(e).cast("long")) for e, path in parts]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out if with_epoch else out.drop("epoch")
+
+    def latest(self, schema: str) -> DataFrame:
+        parts = self.committed()
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(parts[-1][1])
 
 
 def readings_to_fact(spark: SparkSession, root: str, source: str, target: str, checkpoint: str,
@@ -81,29 +125,17 @@ def readings_to_fact(spark: SparkSession, root: str, source: str, target: str, c
     epoch writes its own partition, replacing it if the epoch is replayed.
     """
     static = StaticOwners(spark, root)
+    facts, quarantine = EpochSink(spark, f"{target}/fact"), EpochSink(spark, f"{target}/quarantine")
 
     def load(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        static.facts(batch).write.mode("overwrite").parquet(_epoch_path(f"{target}/fact", epoch))
-        rejects = static.rejects(batch)
-        v.quarantine_record(rejects, "readings", F.col("_reason")).write.mode("overwrite") \
-            .parquet(_epoch_path(f"{target}/quarantine", epoch))
+        facts.write(static.facts(batch), epoch)
+        quarantine.write(v.quarantine_record(static.rejects(batch), "readings", F.col("_reason")), epoch)
         batch.unpersist()
 
     _run(reading_stream(spark, source, files_per_batch), checkpoint, batch=load)
-    return read_epochs(spark, f"{target}/fact", "reading_id bigint, meter_id bigint, read_on date, "
-                       "subscriber_id bigint, neighborhood_id bigint, consumption decimal(10,2)")
-
-
-def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All epochs of a per-epoch sink (empty, with ``schema``, before the first batch)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("epoch")
-
-
-def _replace(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    return facts.read("reading_id bigint, meter_id bigint, read_on date, subscriber_id bigint, "
+                      "neighborhood_id bigint, consumption decimal(10,2)")
 
 
 def monthly_consumption(spark: SparkSession, root: str, source: str, target: str, checkpoint: str,
@@ -117,14 +149,9 @@ def monthly_consumption(spark: SparkSession, root: str, source: str, target: str
     facts = static.facts(reading_stream(spark, source, files_per_batch))
     totals = facts.groupBy(year_month(F.col("read_on")).alias("year_month")).agg(
         F.sum("consumption").cast("decimal(20,2)").alias("total_consumption"))
-    _run(totals, checkpoint, batch=lambda b, e: _replace(b, f"{target}/monthly"), mode="complete")
-    return read_or_empty(spark, f"{target}/monthly", "year_month string, total_consumption decimal(20,2)")
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    sink = EpochSink(spark, f"{target}/monthly")
+    _run(totals, checkpoint, batch=sink.write, mode="complete")
+    return sink.latest("year_month string, total_consumption decimal(20,2)")
 
 
 def meter_last_state(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -138,19 +165,19 @@ def meter_last_state(spark: SparkSession, source: str, target: str, checkpoint:
         F.max_by(F.struct("reading_id", "read_on", "register_value"), F.struct("read_on", "reading_id")).alias("_l"))
     changed_cols = ["meter_id", F.col("_l.reading_id").alias("reading_id"), F.col("_l.read_on").alias("read_on"),
                     F.col("_l.register_value").alias("register_value")]
-    path = f"{target}/meter_state"
+    sink = EpochSink(spark, f"{target}/meter_state")
+    schema = "meter_id bigint, reading_id bigint, read_on date, register_value decimal(10,2)"
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         changed = batch.select(*changed_cols)
-        if path_exists(spark, path):
-            kept = spark.read.parquet(path).join(changed.select("meter_id"), "meter_id", "left_anti")
-            merged = changed.unionByName(kept).checkpoint()
-        else:
-            merged = changed
-        _replace(merged, path)
+        earlier = [p for e, p in sink.committed() if e < epoch]
+        if earlier:
+            kept = spark.read.parquet(earlier[-1]).join(changed.select("meter_id"), "meter_id", "left_anti")
+            changed = changed.unionByName(kept)
+        sink.write(changed, epoch)
 
     _run(latest, checkpoint, batch=upsert, mode="update")
-    return read_or_empty(spark, path, "meter_id bigint, reading_id bigint, read_on date, register_value decimal(10,2)")
+    return sink.latest(schema)
 
 
 def daily_fault_counts(spark: SparkSession, root: str, source: str, target: str, checkpoint: str,
@@ -161,8 +188,9 @@ def daily_fault_counts(spark: SparkSession, root: str, source: str, target: str,
     counts = (fault_stream(spark, source, files_per_batch).join(nb, "neighborhood_id")
               .groupBy("district", F.to_date("started_at").alias("start_day"))
               .agg(F.count(F.lit(1)).alias("fault_count")))
-    _run(counts, checkpoint, batch=lambda b, e: _replace(b, f"{target}/daily_faults"), mode="complete")
-    return read_or_empty(spark, f"{target}/daily_faults", "district string, start_day date, fault_count bigint")
+    sink = EpochSink(spark, f"{target}/daily_faults")
+    _run(counts, checkpoint, batch=sink.write, mode="complete")
+    return sink.latest("district string, start_day date, fault_count bigint")
 
 
 def anomaly_detection(spark: SparkSession, root: str, source: str, target: str, checkpoint: str,
@@ -176,37 +204,36 @@ def anomaly_detection(spark: SparkSession, root: str, source: str, target: str,
     latest verdict of every subscriber.
     """
     static = StaticOwners(spark, root)
-    facts_path, moments_path, verdict_path = f"{target}/facts", f"{target}/moments", f"{target}/verdicts"
+    facts_sink, moments_sink = EpochSink(spark, f"{target}/facts"), EpochSink(spark, f"{target}/moments")
+    verdict_sink = EpochSink(spark, f"{target}/verdicts")
+    fact_schema = ("reading_id bigint, meter_id bigint, read_on date, subscriber_id bigint, neighborhood_id bigint, "
+                   "consumption decimal(10,2)")
+    moment_schema = "subscriber_id bigint, _n bigint, _s decimal(38,0), _q decimal(38,0)"
 
     def rescore(batch: DataFrame, epoch: int) -> None:
         facts = static.facts(batch).persist()
-        facts.write.mode("overwrite").parquet(_epoch_path(facts_path, epoch))
-        group_moments(facts, "subscriber_id", "consumption").write.mode("overwrite") \
-            .parquet(_epoch_path(moments_path, epoch))
+        facts_sink.write(facts, epoch)
+        moments_sink.write(group_moments(facts, "subscriber_id", "consumption"), epoch)
         touched = facts.select("subscriber_id").distinct()
-        up_to = F.col("epoch") <= epoch
-        moments = (spark.read.parquet(moments_path).where(up_to).join(touched, "subscriber_id", "left_semi")
+        moments = (moments_sink.read(moment_schema, up_to=epoch).join(touched, "subscriber_id", "left_semi")
                    .groupBy("subscriber_id").agg(F.sum("_n").alias("_n"), F.sum("_s").cast("decimal(38,0)").alias("_s"),
                                                  F.sum("_q").cast("decimal(38,0)").alias("_q")))
-        history = (spark.read.parquet(facts_path).where(up_to).drop("epoch")
-                   .join(touched, "subscriber_id", "left_semi"))
+        history = facts_sink.read(fact_schema, up_to=epoch).join(touched, "subscriber_id", "left_semi")
         flagged = det.flagged_readings(history, moments=moments, groups_small=static.small_subscribers) \
-            .withColumn("epoch", F.lit(epoch))
-        verdicts = touched.withColumn("epoch", F.lit(epoch)).join(flagged, ["subscriber_id", "epoch"], "left")
-        verdicts.write.mode("overwrite").parquet(_epoch_path(verdict_path, epoch))
+            .withColumn("epoch", F.lit(epoch).cast("long"))
+        verdicts = touched.withColumn("epoch", F.lit(epoch).cast("long")).join(flagged, ["subscriber_id", "epoch"], "left")
+        verdict_sink.write(verdicts.drop("epoch"), epoch)
         facts.unpersist()
 
     _run(reading_stream(spark, source, files_per_batch), checkpoint, batch=rescore)
-    return latest_verdicts(spark, verdict_path)
+    return latest_verdicts(verdict_sink)
 
 
-def latest_verdicts(spark: SparkSession, verdict_path: str) -> DataFrame:
+def latest_verdicts(sink: EpochSink) -> DataFrame:
     """Flagged readings of each subscriber's most recent verdict."""
-    schema = ("reading_id bigint, subscriber_id bigint, consumption decimal(10,2), subscriber_mean decimal(10,2), "
-              "subscriber_std decimal(10,2), z_score decimal(10,2), anomaly_type string")
-    if not path_exists(spark, verdict_path):
-        return spark.createDataFrame([], schema)
-    v_all = spark.read.parquet(verdict_path)
+    schema = ("subscriber_id bigint, reading_id bigint, neighborhood_id bigint, read_on date, consumption decimal(10,2), "
+              "subscriber_mean decimal(10,2), subscriber_std decimal(10,2), z_score decimal(10,2), anomaly_type string")
+    v_all = sink.read(schema, with_epoch=True)
     last = v_all.groupBy("subscriber_id").agg(F.max("epoch").alias("epoch"))
     return (v_all.join(last, ["subscriber_id", "epoch"]).where(F.col("reading_id").isNotNull())
             .select("reading_id", "subscriber_id", "consumption", "subscriber_mean", "subscriber_std",

@@ -17,6 +17,7 @@ from aqualake.pipelines import validation as v
 from aqualake.pipelines import warehouse as wp
 from aqualake.plans import warehouse as wh
 from aqualake.jobs import Extract
+from aqualake.sources import tables as tb
 from tests.conftest import assert_same_rows, duck
 
 
@@ -25,7 +26,7 @@ def _fresh(spark, name):
 
 
 def _table(spark, target, name):
-    return spark.read.parquet(f"{target}/{name}").collect()
+    return tb.read_current(spark, target, name).collect()
 
 
 def test_build_writes_each_table_as_its_query_defines_it(spark, sf0001):
@@ -60,7 +61,7 @@ def test_resume_equals_an_uninterrupted_build(spark, sf0001, complete):
         wp.write_warehouse_table(spark, target, name, plans[name]())
     if complete < len(wp.WAREHOUSE_ORDER):
         partial = wp.WAREHOUSE_ORDER[complete]
-        plans[partial]().limit(3).write.mode("overwrite").parquet(f"{target}/{partial}")
+        plans[partial]().limit(3).write.parquet(f"{target}/{partial}/stopped-write")
     got = sorted(wp.resume_build(spark, sf0001, target).collect())
     assert got == expected
     for t in wp.WAREHOUSE_ORDER:
@@ -71,7 +72,7 @@ def test_resume_equals_an_uninterrupted_build(spark, sf0001, complete):
 def test_quarantine_holds_every_excluded_reading(spark, odd):
     target = _fresh(spark, "quarantine")
     audit = {r["table_name"]: r["row_count"] for r in wp.build_warehouse(spark, odd, target).collect()}
-    q = spark.read.parquet(f"{target}/quarantine")
+    q = tb.read_current(spark, target, "quarantine")
     distinct_readings = duck(odd, "SELECT count(*) FROM (SELECT DISTINCT * FROM readings)")[0][0]
     quarantined = q.where(F.col("table_name") == "readings").count()
     assert quarantined + audit["fact_consumption"] == distinct_readings
@@ -105,10 +106,10 @@ def test_failed_validation_writes_nothing(spark, sf0001):
     conflict = nb.unionByName(nb.where("neighborhood_id = 1").withColumn("district", F.lit("Başka")))
     _copy_with(spark, src, bad_root, "neighborhoods", conflict)
     target = _fresh(spark, "target")
-    anomalies_before = os.listdir(target)
+    before = os.listdir(target)
     with pytest.raises(v.BuildError):
         wp.nightly_refresh(spark, bad_root, target)
-    assert os.listdir(target) == anomalies_before
+    assert os.listdir(target) == before
 
 
 def test_ingest_splits_every_distinct_row(spark, odd):
@@ -119,7 +120,7 @@ def test_ingest_splits_every_distinct_row(spark, odd):
         counts[r["table_name"]] += r["row_count"]
     for t, n in counts.items():
         assert n == duck(odd, f"SELECT count(*) FROM (SELECT DISTINCT * FROM {t})")[0][0]
-    q = spark.read.parquet(f"{target}/quarantine")
+    q = tb.read_current(spark, target, "quarantine")
     assert set(q.columns) >= {"table_name", "row_key", "reason", "row"}
 
 
@@ -128,14 +129,13 @@ def test_append_keeps_ids_and_skips_loaded_rows(spark, sf0001):
     ex = Extract(spark, sf0001)
     early = ex.facts.where(F.col("read_on") < F.lit("2024-07-01").cast("date"))
     late = ex.facts.where(F.col("read_on") >= F.lit("2024-07-01").cast("date"))
-    path = f"{target}/fact_consumption"
     wp.write_warehouse_table(spark, target, "fact_consumption", wh.fact_consumption(early, ex.calendar))
-    before = {r["reading_id"]: r["fact_id"] for r in spark.read.parquet(path).collect()}
+    before = {r["reading_id"]: r["fact_id"] for r in _table(spark, target, "fact_consumption")}
     batch = wh.with_date_id(late, ex.calendar, "read_on").select(
         "reading_id", "date_id", "subscriber_id", "neighborhood_id", "consumption")
-    added = wp.append_facts(spark, path, batch)
-    assert wp.append_facts(spark, path, batch) == 0
-    after = {r["reading_id"]: r["fact_id"] for r in spark.read.parquet(path).collect()}
+    added = wp.append_facts(spark, target, batch)
+    assert wp.append_facts(spark, target, batch) == 0
+    after = {r["reading_id"]: r["fact_id"] for r in _table(spark, target, "fact_consumption")}
     assert all(after[k] == v for k, v in before.items())
     new_ids = sorted(after[k] for k in after if k not in before)
     m = len(before)
@@ -146,13 +146,12 @@ def test_append_keeps_ids_and_skips_loaded_rows(spark, sf0001):
 def test_upsert_is_idempotent(spark, sf0001):
     target = _fresh(spark, "upsert")
     dim = Extract(spark, sf0001).dim_subscriber
-    path = f"{target}/dim_subscriber"
     wp.write_warehouse_table(spark, target, "dim_subscriber", dim.where("subscriber_id % 3 != 0"))
     changes = dim.where("subscriber_id % 2 = 0").withColumn("tariff", F.lit("Ticari"))
-    wp.upsert_dimension(spark, path, changes, "subscriber_id")
-    once = spark.read.parquet(path).collect()
-    wp.upsert_dimension(spark, path, changes, "subscriber_id")
-    assert_same_rows(spark.read.parquet(path).collect(), once)
+    wp.upsert_dimension(spark, target, "dim_subscriber", changes, "subscriber_id")
+    once = _table(spark, target, "dim_subscriber")
+    wp.upsert_dimension(spark, target, "dim_subscriber", changes, "subscriber_id")
+    assert_same_rows(_table(spark, target, "dim_subscriber"), once)
     ids = [r["subscriber_id"] for r in once]
     assert len(ids) == len(set(ids))
     assert all(r["tariff"] == "Ticari" for r in once if r["subscriber_id"] % 2 == 0)

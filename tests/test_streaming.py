@@ -36,8 +36,10 @@ def test_readings_to_fact_equals_batch_fact(spark, sf0001):
     got = sj.readings_to_fact(spark, sf0001, source, out, ckpt)
     from aqualake.jobs import Extract
     assert_same_rows(got.collect(), Extract(spark, sf0001).facts.collect())
-    q = spark.read.parquet(f"{out}/quarantine")
+    q = sj.EpochSink(spark, f"{out}/quarantine").read("table_name string, row_key bigint, reason string, row string")
     assert q.count() > 0
+    assert {r["reason"] for r in q.select("reason").distinct().collect()} <= {
+        "null_consumption", "unknown_meter", "unknown_subscriber", "unknown_neighborhood"}
 
 
 def test_monthly_totals_survive_a_restart(spark, sf0001):
