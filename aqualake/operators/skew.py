@@ -33,16 +33,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, *, screen: bool = True) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Tables estimated above ``MAX_BROADCAST_BYTES`` are rejected without a job;
-    others are counted up to ``max_rows + 1`` rows.
+    others are counted up to ``max_rows + 1`` rows. ``screen=False`` skips the
+    estimate, for small derived tables whose estimate is far too high (after
+    an explode, say) and which are cheap to compute.
     """
-    return capped_counts({"t": df}, max_rows)["t"] <= max_rows
+    return capped_counts({"t": df}, max_rows, screen=screen)["t"] <= max_rows
 
 
-def capped_counts(tables: dict[str, DataFrame], cap: int = MAX_BROADCAST_ROWS) -> dict[str, int]:
+def capped_counts(tables: dict[str, DataFrame], cap: int = MAX_BROADCAST_ROWS, *,
+                  screen: bool = True) -> dict[str, int]:
     """Row counts of several tables, each counted no further than ``cap + 1`` rows, in one job.
 
     A table whose size estimate is above ``MAX_BROADCAST_BYTES`` is reported as
@@ -50,7 +53,7 @@ def capped_counts(tables: dict[str, DataFrame], cap: int = MAX_BROADCAST_ROWS) -
     """
     if not tables:
         return {}
-    big = {name for name, df in tables.items() if estimated_bytes(df) > MAX_BROADCAST_BYTES}
+    big = {name for name, df in tables.items() if screen and estimated_bytes(df) > MAX_BROADCAST_BYTES}
     small = {name: df for name, df in tables.items() if name not in big}
     if not small:
         return {name: cap + 1 for name in tables}

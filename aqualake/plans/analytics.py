@@ -116,31 +116,51 @@ def tariff_season(facts: DataFrame, subscribers: DataFrame, *, subscribers_small
                     F.col("_n").cast("long").alias("reading_count")))
 
 
-def median_by_tariff(facts: DataFrame, subscribers: DataFrame, *, subscribers_small: bool | None = None) -> DataFrame:
+def median_by_tariff(facts: DataFrame, subscribers: DataFrame, *, subscribers_small: bool | None = None,
+                     ranges: int = 100) -> DataFrame:
     """Exact median consumption per tariff.
 
-    Values are counted per (tariff, value) first, so the ordered step runs over
-    distinct values, not over rows; the two middle ranks are found from
-    cumulative counts.
+    Values are counted per (tariff, value) first. Approximate quantiles cut
+    each tariff's values into about ``ranges`` ranges; the per-range counts
+    locate the range holding each middle rank, and only the values of that
+    range are ordered. No tariff's values are ordered in a single task.
     """
     per = facts.groupBy("subscriber_id", "consumption").agg(F.count(F.lit(1)).alias("_c"))
     vals = (lookup_join(per, subscribers.select("subscriber_id", "tariff"), ["subscriber_id"],
                         row_id=["subscriber_id", "consumption"], right_small=subscribers_small)
             .groupBy("tariff", "consumption").agg(F.sum("_c").alias("_c")))
-    w = Window.partitionBy("tariff").orderBy("consumption")
-    cum = (vals.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy("tariff")))
-           .withColumn("_lo", F.col("_hi") - F.col("_c") + 1))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    picked = cum.select(
-        "tariff", "_n",
-        F.when((F.col("_lo") <= k1) & (k1 <= F.col("_hi")), F.col("consumption")).alias("_m1"),
-        F.when((F.col("_lo") <= k2) & (k2 <= F.col("_hi")), F.col("consumption")).alias("_m2"),
-    )
-    return picked.groupBy("tariff").agg(
-        ((F.max("_m1") + F.max("_m2")) / 2).cast("decimal(12,3)").alias("median_consumption"),
-        F.first("_n").cast("long").alias("reading_count"))
+    return exact_median(vals, "tariff", "consumption", "_c", ranges=ranges).select(
+        "tariff", F.col("_median").cast("decimal(12,3)").alias("median_consumption"),
+        F.col("_n").cast("long").alias("reading_count"))
+
+
+def exact_median(counts: DataFrame, group: str, value: str, weight: str, *, ranges: int = 100) -> DataFrame:
+    """Exact median per ``group`` of values with multiplicities: (group, _median, _n).
+
+    ``counts`` has one row per (group, value) with its count ``weight``. The
+    median is the middle value, or the mean of the two middle values.
+    """
+    probs = [i / ranges for i in range(1, ranges)]
+    # One row per group with its quantile cut points (a small array) and its total count.
+    cuts = counts.groupBy(group).agg(
+        F.percentile_approx(value, probs, 10 * ranges).alias("_cuts"), F.sum(weight).alias("_n"))
+    tagged = counts.join(cuts, group).withColumn(
+        "_r", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value))))
+    per_range = tagged.groupBy(group, "_r").agg(F.sum(weight).alias("_rc"), F.first("_n").alias("_n"))
+    w = Window.partitionBy(group).orderBy("_r")
+    bounds = per_range.withColumn("_hi", F.sum("_rc").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_lo", F.col("_hi") - F.col("_rc") + 1)
+    k1, k2 = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    wanted = bounds.where(((F.col("_lo") <= k1) & (k1 <= F.col("_hi"))) | ((F.col("_lo") <= k2) & (k2 <= F.col("_hi"))))
+    inside = tagged.join(wanted.select(group, "_r", "_lo"), [group, "_r"])
+    wi = Window.partitionBy(group, "_r").orderBy(value)
+    ranked = inside.withColumn("_vhi", F.col("_lo") - 1 + F.sum(weight).over(wi.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_vlo", F.col("_vhi") - F.col(weight) + 1)
+    picked = ranked.select(
+        group, "_n",
+        F.when((F.col("_vlo") <= k1) & (k1 <= F.col("_vhi")), F.col(value)).alias("_m1"),
+        F.when((F.col("_vlo") <= k2) & (k2 <= F.col("_vhi")), F.col(value)).alias("_m2"))
+    return picked.groupBy(group).agg(((F.max("_m1") + F.max("_m2")) / 2).alias("_median"), F.first("_n").alias("_n"))
 
 
 def per_subscriber_by_neighborhood(facts: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def fault_day_coverage(faults: DataFrame) -> DataFrame:
 def consumption_during_faults(facts: DataFrame, faults: DataFrame) -> DataFrame:
     """Facts read on a day a fault covered their neighborhood, with the number of covering faults."""
     cover = fault_day_coverage(faults)
-    cover = F.broadcast(cover) if fits_broadcast(cover) else cover
+    # At most one row per neighborhood and day; computing it reads only the faults.
+    cover = F.broadcast(cover) if fits_broadcast(cover, screen=False) else cover
     return facts.join(cover, ["neighborhood_id", "read_on"]).select(
         "reading_id", "neighborhood_id", "read_on", "consumption", F.col("fault_count").cast("long"))
 

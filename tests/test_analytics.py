@@ -87,3 +87,24 @@ def test_forecast_covers_every_subscriber_with_facts(spark, sf001):
     rows = df.collect()
     assert len(rows) == n
     assert all(r["next_read_on"] > r["last_read_on"] for r in rows)
+
+
+def test_exact_median_against_brute_force(spark):
+    import random
+    from decimal import Decimal
+    from statistics import median
+    from aqualake.plans.analytics import exact_median
+    rng = random.Random(7)
+    rows, expected = [], {}
+    for g in range(6):
+        size = [1, 2, 3, 10, 301, 1000][g]
+        values = [Decimal(rng.choice([rng.randint(0, 50), rng.randint(0, 5000)])) / 100 for _ in range(size)]
+        expected[g] = Decimal(median(values))
+        counts = {}
+        for v in values:
+            counts[v] = counts.get(v, 0) + 1
+        rows += [(g, v, c) for v, c in counts.items()]
+    df = spark.createDataFrame(rows, "g int, v decimal(10,2), c long")
+    got = {r["g"]: r["_median"] for r in exact_median(df, "g", "v", "c", ranges=7).collect()}
+    assert {g: Decimal(str(v)).quantize(Decimal("0.001")) for g, v in got.items()} == {
+        g: v.quantize(Decimal("0.001")) for g, v in expected.items()}
