@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqualake.session import checkpointed
+
 ROWS_PER_RANGE = 2_000_000
 
 
@@ -33,7 +35,7 @@ def assign_consecutive_ids(
     ``materialize=False`` the plan stays lazy and the input is computed per pass.
     """
     if materialize:
-        df = df.checkpoint()
+        df = checkpointed(df)
         row = df.agg(F.min(order_col).cast("long").alias("lo"), F.max(order_col).cast("long").alias("hi"),
                      F.count(F.lit(1)).alias("n")).first()
         if not row["n"]:

@@ -8,6 +8,7 @@ several salt values, and only their partner rows are replicated.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +29,21 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+_SIZE = re.compile(r"sizeInBytes=([0-9.]+(?:E[+-]?[0-9]+)?) ?(B|KiB|MiB|GiB|TiB|PiB|EiB)")
+_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (for a file scan: the bytes of its files); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Catalyst's size estimate of ``df`` (for a file scan: the bytes of its files); no job runs.
+
+    Estimates of deep plans can grow without bound; anything past 2^62 is reported as 2^62.
+    """
+    text = str(df._jdf.queryExecution().optimizedPlan().stats().simpleString())
+    match = _SIZE.search(text)
+    if not match:
+        return 1 << 62
+    size = float(match.group(1)) * 1024 ** _UNITS.index(match.group(2))
+    return int(min(size, float(1 << 62)))
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, *, screen: bool = True) -> bool:

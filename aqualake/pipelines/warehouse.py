@@ -24,6 +24,7 @@ from aqualake.pipelines import validation as v
 from aqualake.plans import anomaly as det
 from aqualake.plans import warehouse as wh
 from aqualake.schemas import OPERATIONAL_RULES
+from aqualake.session import checkpointed
 from aqualake.sources import tables as tb
 
 WAREHOUSE_ORDER = ("dim_neighborhood", "dim_subscriber", "dim_date", "fact_consumption", "fact_fault", "quarantine")
@@ -64,7 +65,7 @@ def warehouse_tables(ex: Extract) -> dict[str, Callable[[], DataFrame]]:
 
     def resolved() -> DataFrame:
         if "r" not in shared:
-            shared["r"] = resolved_readings(ex).checkpoint()
+            shared["r"] = checkpointed(resolved_readings(ex))
         return shared["r"]
 
     def facts() -> DataFrame:
