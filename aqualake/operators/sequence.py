@@ -12,6 +12,8 @@ window partition; a small second step carries values across range borders:
   with the running value inside the range.
 
 Cold keys get a single range, so they behave exactly like a plain window.
+The split keys are found first (a partial aggregate; at most 1,000 keys);
+when no key needs more than one range, the job is a plain window.
 """
 
 from __future__ import annotations
@@ -33,6 +35,32 @@ def _lead_number(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
+def split_keys(
+    df: DataFrame,
+    key: Sequence[str],
+    lead: str,
+    *,
+    min_share: float = HOT_SHARE,
+    partitions: int | None = None,
+) -> DataFrame | None:
+    """The keys too big for one window partition, with their range count and ``lead`` bounds.
+
+    Returns a small literal table (key..., _salts, _lo, _hi), or None when no
+    key needs more than one range. It holds at most ``1 / min_share`` rows,
+    so collecting it is bounded.
+    """
+    key = list(key)
+    tagged = df.select(*key, _lead_number(df, lead).alias("_lead"))
+    hot = hot_keys(tagged, key, min_share=min_share, partitions=partitions,
+                   extra=[F.min("_lead").alias("_lo"), F.max("_lead").alias("_hi")])
+    cols = [*key, "_salts", "_lo", "_hi"]
+    rows = hot.where(F.col("_salts") > 1).select(*cols).collect()
+    if not rows:
+        return None
+    schema = hot.select(*cols).schema
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 def with_ranges(
     df: DataFrame,
     key: Sequence[str],
@@ -40,6 +68,7 @@ def with_ranges(
     *,
     min_share: float = HOT_SHARE,
     partitions: int | None = None,
+    split: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_rg``: 0 for cold keys; for hot keys an equal-width range of ``lead``.
 
@@ -47,11 +76,12 @@ def with_ranges(
     range is about one average shuffle partition.
     """
     key = list(key)
-    lead_num = _lead_number(df, lead)
-    tagged = df.withColumn("_lead", lead_num)
-    hot = hot_keys(tagged, key, min_share=min_share, partitions=partitions,
-                   extra=[F.min("_lead").alias("_lo"), F.max("_lead").alias("_hi")])
-    h = F.broadcast(hot.select(*key, "_salts", "_lo", "_hi"))
+    tagged = df.withColumn("_lead", _lead_number(df, lead))
+    if split is None:
+        split = split_keys(df, key, lead, min_share=min_share, partitions=partitions)
+    if split is None:
+        return tagged.withColumn("_rg", F.lit(0).cast("long")).drop("_lead")
+    h = F.broadcast(split)
     rng = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
         F.floor((F.col("_lead") - F.col("_lo")) * F.col("_salts") / (F.col("_hi") - F.col("_lo") + 1))
     ).cast("long")
@@ -74,12 +104,16 @@ def ordered_lags(
     one hot keys are cut on.
     """
     key, order = list(key), list(order)
-    d = with_ranges(df, key, order[0], min_share=min_share, partitions=partitions)
+    names = [(j, v, f"prev{j}_{v}") for j in range(1, k + 1) for v in values]
+    split = split_keys(df, key, order[0], min_share=min_share, partitions=partitions)
+    if split is None:
+        plain = Window.partitionBy(*key).orderBy(*order)
+        return df.select("*", *[F.lag(v, j).over(plain).alias(name) for j, v, name in names])
+    d = with_ranges(df, key, order[0], split=split)
     part = key + ["_rg"]
     w = Window.partitionBy(*part).orderBy(*order)
     d = (d.withColumn("_r", F.row_number().over(w))
          .withColumn("_c", F.count(F.lit(1)).over(Window.partitionBy(*part))))
-    names = [(j, v, f"prev{j}_{v}") for j in range(1, k + 1) for v in values]
     for j, v, name in names:
         d = d.withColumn(name, F.lag(v, j).over(w))
     body = d.where(F.col("_r") > k)
@@ -112,9 +146,13 @@ def running_aggregate(
         raise ValueError("agg must be 'sum' or 'max'")
     fn = F.sum if agg == "sum" else F.max
     key, order = list(key), list(order)
-    d = with_ranges(df, key, order[0], min_share=min_share, partitions=partitions)
-    part = key + ["_rg"]
     end = 0 if inclusive else -1
+    split = split_keys(df, key, order[0], min_share=min_share, partitions=partitions)
+    if split is None:
+        plain = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(out, fn(value).over(plain))
+    d = with_ranges(df, key, order[0], split=split)
+    part = key + ["_rg"]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("_local", fn(value).over(w))
     totals = d.groupBy(*part).agg(fn(value).alias("_tot"))
