@@ -593,3 +593,26 @@ METER_REPLACEMENTS_SQL = PREV_REGISTER_CTE + """
 SELECT reading_id, meter_id, read_on, prev AS previous_register, register_value
 FROM r WHERE prev >= 10 AND register_value < prev * 0.01
 """
+
+# Rows written per warehouse table; the quarantine holds every distinct reading that is not a
+# fact row, and the distinct subscribers and faults whose neighborhood is unknown.
+BUILD_WAREHOUSE_SQL = FACT_CTE + CALENDAR_CTE + FAULT_CTE + """
+SELECT 'dim_neighborhood' AS table_name,
+  (SELECT count(*) FROM (SELECT DISTINCT neighborhood_id, neighborhood_name, district FROM neighborhoods)) AS row_count
+UNION ALL SELECT 'dim_subscriber', (SELECT count(*) FROM (
+  SELECT DISTINCT subscriber_id, full_name, tariff, neighborhood_id, year(subscribed_on) FROM subscribers
+  WHERE neighborhood_id IN (SELECT neighborhood_id FROM neighborhoods)))
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM cal)
+UNION ALL SELECT 'fact_consumption', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'fact_fault', (SELECT count(*) FROM ff)
+UNION ALL SELECT 'quarantine',
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM readings)) - (SELECT count(*) FROM fact)
+  + (SELECT count(*) FROM (SELECT DISTINCT * FROM subscribers
+       WHERE neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods)))
+  + (SELECT count(*) FROM (SELECT DISTINCT * FROM faults
+       WHERE neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods)))
+"""
+
+NIGHTLY_REFRESH_SQL = BUILD_WAREHOUSE_SQL + "UNION ALL SELECT 'anomalies', (" + FACT_CTE + SCORED_CTE + """
+  SELECT count(*) FROM scored WHERE n > 1 AND v > 0 AND d * d * (n - 1) >= 4 * n * v)
+"""

@@ -180,3 +180,8 @@ def test_reports_from_a_built_warehouse_equal_reports_from_the_extract(spark, sf
     stored = built.anomalies.drop("detected_at", "anomaly_id").collect()
     from aqualake.plans import anomaly as det
     assert_same_rows(stored, det.flagged_readings(ex.dated_facts).drop("read_on").collect())
+
+
+def test_build_audit_matches_reference_sql(spark, odd):
+    target = _fresh(spark, "audit")
+    assert_same_rows(wp.build_warehouse(spark, odd, target).collect(), duck(odd, ref.BUILD_WAREHOUSE_SQL))
