@@ -616,3 +616,25 @@ UNION ALL SELECT 'quarantine',
 NIGHTLY_REFRESH_SQL = BUILD_WAREHOUSE_SQL + "UNION ALL SELECT 'anomalies', (" + FACT_CTE + SCORED_CTE + """
   SELECT count(*) FROM scored WHERE n > 1 AND v > 0 AND d * d * (n - 1) >= 4 * n * v)
 """
+
+
+def _ingest_sql() -> str:
+    """Accepted and quarantined distinct rows per table, by the declared rules."""
+    from aqualake.schemas import OPERATIONAL_RULES
+
+    parts = []
+    for name, rule in OPERATIONAL_RULES.items():
+        checks = [f"{c} IS NULL" for c in rule.not_null]
+        checks += [f"length({c}) > {lim}" for c, lim in rule.max_length.items()]
+        checks.append(f"({rule.key} IS NOT NULL AND count(*) OVER (PARTITION BY {rule.key}) > 1)")
+        checks += [f"({fk.column} IS NOT NULL AND {fk.column} NOT IN "
+                   f"(SELECT {fk.parent_column} FROM {fk.parent} WHERE {fk.parent_column} IS NOT NULL))"
+                   for fk in rule.foreign_keys]
+        bad = "coalesce(" + " OR ".join(checks) + ", false)"
+        parts.append(f"""
+SELECT '{name}' AS table_name, CASE WHEN bad THEN 'quarantined' ELSE 'accepted' END AS outcome, count(*) AS row_count
+FROM (SELECT {bad} AS bad FROM (SELECT DISTINCT * FROM {name})) GROUP BY 1, 2""")
+    return "\nUNION ALL".join(parts)
+
+
+INGEST_OPERATIONAL_TABLES_SQL = _ingest_sql()

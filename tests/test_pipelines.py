@@ -185,3 +185,8 @@ def test_reports_from_a_built_warehouse_equal_reports_from_the_extract(spark, sf
 def test_build_audit_matches_reference_sql(spark, odd):
     target = _fresh(spark, "audit")
     assert_same_rows(wp.build_warehouse(spark, odd, target).collect(), duck(odd, ref.BUILD_WAREHOUSE_SQL))
+
+
+def test_ingest_audit_matches_reference_sql(spark, odd):
+    target = _fresh(spark, "ingest-audit")
+    assert_same_rows(ing.ingest(spark, odd, target).collect(), duck(odd, ref.INGEST_OPERATIONAL_TABLES_SQL))
