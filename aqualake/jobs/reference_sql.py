@@ -638,3 +638,8 @@ FROM (SELECT {bad} AS bad FROM (SELECT DISTINCT * FROM {name})) GROUP BY 1, 2"""
 
 
 INGEST_OPERATIONAL_TABLES_SQL = _ingest_sql()
+
+STREAM_ANOMALY_DETECTION_SQL = f"""
+SELECT reading_id, subscriber_id, consumption, subscriber_mean, subscriber_std, z_score, anomaly_type
+FROM ({DETECT_ANOMALIES_SQL}) a
+"""
