@@ -108,3 +108,32 @@ def test_exact_median_against_brute_force(spark):
     got = {r["g"]: r["_median"] for r in exact_median(df, "g", "v", "c", ranges=7).collect()}
     assert {g: Decimal(str(v)).quantize(Decimal("0.001")) for g, v in got.items()} == {
         g: v.quantize(Decimal("0.001")) for g, v in expected.items()}
+
+
+def test_forecast_beats_the_overall_mean_on_held_out_readings(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from aqualake.jobs import Extract
+    from aqualake.plans.analytics import consumption_forecast
+    facts = Extract(spark, sf001).facts
+    last = Window.partitionBy("subscriber_id").orderBy(F.desc("read_on"), F.desc("reading_id"))
+    ranked = facts.withColumn("_r", F.row_number().over(last))
+    train, held = ranked.where("_r > 1").drop("_r"), ranked.where("_r = 1").drop("_r")
+    forecast = consumption_forecast(train)
+    mean = train.agg(F.avg(F.col("consumption").cast("double"))).first()[0]
+    scored = held.join(forecast, "subscriber_id").select(
+        F.abs(F.col("consumption") - F.col("forecast_consumption")).cast("double").alias("e_model"),
+        F.abs(F.col("consumption").cast("double") - F.lit(mean)).alias("e_mean"))
+    e_model, e_mean = scored.agg(F.avg("e_model"), F.avg("e_mean")).first()
+    assert e_model < e_mean
+
+
+def test_weighted_assign_shares(spark):
+    from tests.conftest import data_dir
+    from aqualake.jobs import checks
+    rows = checks.weighted_assign(spark, data_dir("sf0.1")).groupBy("group_label").count().collect()
+    total = sum(r["count"] for r in rows)
+    assert total >= 10000
+    shares = {r["group_label"]: r["count"] / total for r in rows}
+    for label, weight in (("A", 0.75), ("B", 0.20), ("C", 0.05)):
+        assert abs(shares[label] - weight) <= 0.01, shares
