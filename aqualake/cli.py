@@ -43,7 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(registry)))
+        width = max(len(n) for n in registry)
+        for name in sorted(registry):
+            doc = (registry[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}")
         return 0
     if args.job not in registry or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root")

@@ -13,14 +13,17 @@ from aqualake.sources import tables as tb
 
 
 def ingest_operational_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the raw tables into accepted and quarantined rows; counts per outcome."""
     return ing.ingest(spark, root, run_dir(spark, "ingest"))
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the extract and write the star schema and quarantine; rows per table."""
     return wp.build_warehouse(spark, root, run_dir(spark, "warehouse"))
 
 
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the warehouse and rerun the detector; rows written per table."""
     return wp.nightly_refresh(spark, root, run_dir(spark, "warehouse"))
 
 
