@@ -40,10 +40,10 @@ FAULT_CTE = """
 """
 
 
-def _mean_h(s: str, n: str) -> str:
+def _mean_h(s: str, n: str, dtype: str = "DECIMAL(14,2)") -> str:
     """Exact mean of hundredths rounded half away from zero, as a decimal in units."""
-    return (f"CAST(CASE WHEN {n} = 0 THEN NULL ELSE sign({s}) * ((abs({s}) * 2 + {n}) // (2 * {n})) END "
-            f"AS DECIMAL(38,0)) / 100.0")
+    return (f"CAST(CAST(CASE WHEN {n} = 0 THEN NULL ELSE sign({s}) * ((abs({s}) * 2 + {n}) // (2 * {n})) END "
+            f"AS DECIMAL(38,0)) / 100 AS {dtype})")
 
 
 H = "CAST(consumption * 100 AS HUGEINT)"
@@ -82,15 +82,15 @@ FROM fact GROUP BY 1
 DIM_NEIGHBORHOOD_SQL = "SELECT DISTINCT neighborhood_id, neighborhood_name, district FROM neighborhoods"
 
 DIM_SUBSCRIBER_SQL = """
-SELECT DISTINCT subscriber_id, full_name, tariff, neighborhood_id, year(subscribed_on) AS subscription_year
+SELECT DISTINCT subscriber_id, full_name, tariff, neighborhood_id, CAST(year(subscribed_on) AS INTEGER) AS subscription_year
 FROM subscribers WHERE neighborhood_id IN (SELECT neighborhood_id FROM neighborhoods)
 """
 
 DIM_DATE_SQL = "WITH x AS (SELECT 1)" + CALENDAR_CTE + """
-SELECT date_id, date, year(date) AS year, month(date) AS month,
+SELECT date_id, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
   ['Ocak','Şubat','Mart','Nisan','Mayıs','Haziran','Temmuz','Ağustos','Eylül','Ekim','Kasım','Aralık'][month(date)]
     AS month_name,
-  quarter(date) AS quarter,
+  CAST(quarter(date) AS INTEGER) AS quarter,
   CASE WHEN month(date) IN (12, 1, 2) THEN 'Kış' WHEN month(date) IN (3, 4, 5) THEN 'İlkbahar'
        WHEN month(date) IN (6, 7, 8) THEN 'Yaz' ELSE 'Sonbahar' END AS season
 FROM cal
@@ -214,7 +214,8 @@ YEAR_OVER_YEAR_MONTHLY_CHANGE_SQL = FACT_CTE + """
 , m AS (
   SELECT neighborhood_id, year(read_on) AS year, month(read_on) AS month, sum(consumption) AS t FROM fact GROUP BY 1, 2, 3
 )
-SELECT a.neighborhood_id, a.year, a.month, CAST(a.t AS DECIMAL(20,2)) AS total_consumption,
+SELECT a.neighborhood_id, CAST(a.year AS INTEGER) AS year, CAST(a.month AS INTEGER) AS month,
+  CAST(a.t AS DECIMAL(20,2)) AS total_consumption,
   CAST(b.t AS DECIMAL(20,2)) AS previous_total,
   CASE WHEN b.t IS NULL OR b.t = 0 THEN NULL ELSE CAST(a.t - b.t AS DOUBLE) / CAST(b.t AS DOUBLE) * 100 END AS change_pct
 FROM m a LEFT JOIN m b ON b.neighborhood_id = a.neighborhood_id AND b.month = a.month AND b.year = a.year - 1
@@ -243,7 +244,7 @@ FROM fact f JOIN subscribers s ON s.subscriber_id = f.subscriber_id GROUP BY 1
 CONSUMPTION_PER_SUBSCRIBER_BY_NEIGHBORHOOD_SQL = FACT_CTE + f"""
 SELECT neighborhood_id, count(DISTINCT subscriber_id) AS subscriber_count,
   CAST(sum(consumption) AS DECIMAL(20,2)) AS total_consumption,
-  {_mean_h('sum(' + H + ')', 'count(DISTINCT subscriber_id)')} AS per_subscriber
+  {_mean_h('sum(' + H + ')', 'count(DISTINCT subscriber_id)', 'DECIMAL(20,2)')} AS per_subscriber
 FROM fact GROUP BY 1
 """
 
@@ -506,8 +507,8 @@ WITH s AS (
   FROM s LEFT JOIN b USING (meter_id)
 )
 SELECT meter_id, period, scheduled_on,
-  CAST(CASE WHEN den IS NULL OR den = 0 THEN NULL ELSE sign(num) * ((abs(num) * 2 + den) // (2 * den)) END AS DECIMAL(38,0))
-    / 100.0 AS expected_consumption
+  CAST(CAST(CASE WHEN den IS NULL OR den = 0 THEN NULL ELSE sign(num) * ((abs(num) * 2 + den) // (2 * den)) END
+    AS DECIMAL(38,0)) / 100 AS DECIMAL(14,2)) AS expected_consumption
 FROM f
 """
 
