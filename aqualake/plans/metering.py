@@ -8,10 +8,10 @@ history is cut into day ranges instead of landing in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqualake.operators.sequence import ordered_lags, running_aggregate
+from aqualake.operators.sequence import ordered_lags, running_aggregate, split_keys
 from aqualake.operators.skew import lookup_join
 from aqualake.plans.warehouse import distinct_readings
 
@@ -60,6 +60,14 @@ def running_register(readings: DataFrame, *, meters_small: bool | None = None) -
     ``min_by`` aggregate, so no meter is gathered into one task.
     """
     rd = _distinct(readings).withColumn("_c", F.coalesce(F.col("consumption"), F.lit(0).cast("decimal(10,2)")))
+    if split_keys(rd, ["meter_id"], ORDER[0]) is None:
+        # No meter needs splitting: opening and running total come from one window per meter.
+        w = Window.partitionBy("meter_id").orderBy(*ORDER)
+        opening = F.first(F.col("register_value") - F.col("_c")).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        run = F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        return rd.select("reading_id", "meter_id", "read_on",
+                         (opening + run).cast("decimal(20,2)").alias("running_register"))
     first = rd.groupBy("meter_id").agg(
         F.min_by(F.col("register_value") - F.col("_c"), F.struct(*[F.col(c) for c in ORDER])).alias("_opening"))
     run = running_aggregate(rd, ["meter_id"], ORDER, "_c", "_run", agg="sum")

@@ -92,3 +92,20 @@ def test_detection_with_salted_moments_equals_broadcast_moments(spark, sf0001):
     a = det.flagged_readings(facts, groups_small=True)
     b = det.flagged_readings(facts, groups_small=False)
     assert_same_rows(a.collect(), b.collect())
+
+
+def test_sequence_jobs_split_the_bulk_meter_and_still_match(spark, sf0001):
+    from aqualake.jobs import checks
+    from aqualake.jobs import analytics
+    from aqualake.jobs import reference_sql as ref
+    from tests.conftest import duck
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        for job, sql in ((checks.running_register, ref.RUNNING_REGISTER_SQL),
+                         (checks.register_delta, ref.REGISTER_DELTA_SQL),
+                         (checks.late_entries, ref.LATE_ENTRIES_SQL),
+                         (analytics.rolling_consumption_average, ref.ROLLING_CONSUMPTION_AVERAGE_SQL)):
+            assert_same_rows(job(spark, sf0001).collect(), duck(sf0001, sql), rel=1e-9)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
