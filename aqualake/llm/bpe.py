@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import base64
-from array import array
-from collections.abc import Callable, Iterable
-from heapq import heapify, heappop, heappush
+from collections.abc import Callable, Sequence
+from functools import cached_property
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from aqualake.llm.texts import text_function
 # The split pattern that belongs to the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded words a task remembers; past it the memory starts afresh. It changes the speed only.
-WORDS_REMEMBERED = 400_000
+# Encoded words a worker remembers; past it the memory starts afresh. It changes the speed only.
+WORDS_REMEMBERED = 800_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -26,6 +26,8 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     lines = (row.value.split() for row in spark.read.text(path).toLocalIterator())
     return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
 
+NO_MERGES: dict[int, int] = {}
+
 
 class MergeReplay:
     """Encodes sets of words with one inverted index from mergeable pairs to their positions.
@@ -37,73 +39,75 @@ class MergeReplay:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.single = [ranks[bytes([b])] for b in range(256)]
-        self.pairs = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-
-    def encode(self, words: Iterable[bytes]) -> list[bytes]:
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        # For each left token, the right tokens it merges with and what they become.
+        self.merges: list[dict[int, int]] = [NO_MERGES] * (max(ranks.values()) + 1)
+        self.bytes_merge = np.full((256, 256), -1)
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    if self.merges[left] is NO_MERGES:
+                        self.merges[left] = {}
+                    self.merges[left][right] = rank
+            if len(token) == 2:
+                self.bytes_merge[token[0], token[1]] = rank
+
+    def index(self, letters: np.ndarray, inside: np.ndarray) -> dict[int, list[int]]:
+        """Positions of the byte pairs that merge, by the token they merge into."""
+        merged = np.where(inside[:-1] & inside[1:], self.bytes_merge[letters[:-1], letters[1:]], -1)
+        order = np.argsort(merged, kind="stable")[np.count_nonzero(merged < 0):]
+        found, starts = np.unique(merged[order], return_index=True)
+        order, ends = order.tolist(), [*starts[1:].tolist(), len(order)]
+        return {rank: order[a:b] for rank, a, b in zip(found.tolist(), starts.tolist(), ends)}
+
+    def encode(self, words: Sequence[bytes]) -> list[bytes]:
         """Token ids of each word, as little-endian unsigned 32-bit integers."""
-        single, pairs = self.single, self.pairs
-        token: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(token))
-            token += [single[b] for b in word]
-            token.append(-1)
-        after = list(range(1, len(token) + 1))
-        before = list(range(-1, len(token) - 1))
-
-        places: dict[int, list[int]] = {}
-        for at, (left, right) in enumerate(zip(token, token[1:])):
-            merged = pairs.get(left << 32 | right) if left >= 0 and right >= 0 else None
-            if merged is not None:
-                places.setdefault(merged, []).append(at)
-        due = list(places)
-        heapify(due)
-
-        def note(merged: int | None, at: int) -> None:
-            if merged is None:
-                return
-            if merged in places:
-                places[merged].append(at)
-            else:
-                places[merged] = [at]
-                heappush(due, merged)
+        # Every word is followed by one place that holds no token.
+        letters = np.frombuffer(b"\0".join([*words, b""]), np.uint8)
+        ends = np.cumsum([len(word) + 1 for word in words], dtype=np.int64)
+        inside = np.ones(len(letters), bool)
+        inside[ends - 1] = False
+        token = np.where(inside, self.single[letters], -1).tolist()
+        places = self.index(letters, inside)
+        after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
+        merges, due = self.merges, sorted(places)
 
         while due:
             rank = heappop(due)
-            spots = sorted(set(places.pop(rank)))
+            spots = places.pop(rank)
+            spots.sort()
             for done, at in enumerate(spots, 1):
                 right = after[at]
-                if token[at] < 0 or token[right] < 0 or pairs.get(token[at] << 32 | token[right]) != rank:
+                if token[at] < 0 or token[right] < 0 or merges[token[at]].get(token[right]) != rank:
                     continue
                 token[at] = rank
-                token[right] = -2
+                token[right] = -1
                 last = after[at] = after[right]
                 before[last] = at
+                if token[last] >= 0 and (merged := merges[rank].get(token[last])) is not None:
+                    if merged in places:
+                        places[merged].append(at)
+                    else:
+                        places[merged] = [at]
+                        heappush(due, merged)
                 first = before[at]
-                with_first = pairs.get(token[first] << 32 | rank) if first >= 0 and token[first] >= 0 else None
-                with_last = pairs.get(rank << 32 | token[last]) if token[last] >= 0 else None
-                note(with_first, first)
-                note(with_last, at)
-                if done < len(spots) and due and due[0] < rank:
+                if first >= 0 and token[first] >= 0 and (merged := merges[token[first]].get(rank)) is not None:
+                    if merged in places:
+                        places[merged].append(first)
+                    else:
+                        places[merged] = [first]
+                        heappush(due, merged)
+                if due and due[0] < rank and done < len(spots):
                     # A merge of lower rank became possible; it goes before the rest of this one.
-                    for spot in spots[done:]:
-                        note(rank, spot)
+                    places[rank] = spots[done:] + places.get(rank, [])
+                    heappush(due, rank)
                     break
 
-        encoded = []
-        for at in starts:
-            ids = array("I")
-            while token[at] >= 0:
-                ids.append(token[at])
-                at = after[at]
-            encoded.append(ids.tobytes())
-        return encoded
+        ids = np.array(token, np.int64)
+        left = np.concatenate(([0], np.cumsum(ids >= 0)))[np.concatenate(([0], ends))] * 4
+        data = ids[ids >= 0].astype("<u4").tobytes()
+        return [data[a:b] for a, b in zip(left.tolist(), left[1:].tolist())]
 
 
 class Encoder:
@@ -119,7 +123,7 @@ class Encoder:
         if len(self.known) > WORDS_REMEMBERED:
             self.known = {}
         new = sorted({word for words in pieces for word in words} - self.known.keys())
-        self.known.update(zip(new, self.replay.encode(word.encode() for word in new)))
+        self.known.update(zip(new, self.replay.encode([word.encode() for word in new])))
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
 
 
@@ -133,16 +137,31 @@ class Decoder:
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+class Vocabulary:
+    """What the tasks are sent. A Python worker builds its coders once and keeps them, with the words they know."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self.ranks, self.pattern = ranks, pattern
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.ranks, self.pattern)
+
+    @cached_property
+    def decoder(self) -> Decoder:
+        return Decoder(self.ranks)
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[..., Column]:
     """Column function: text to ``token_ids``, little-endian unsigned 32-bit integers in one binary value.
 
     Whole texts are encoded, whatever their length; empty and null texts give
     no ids. Special tokens are not recognised. Equal texts give equal ids.
     """
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(Vocabulary(ranks, pattern))
 
     def setup():
-        encode = Encoder(shared.value, pattern).encode
+        encode = shared.value.encoder.encode
         return lambda texts: pa.array(encode(texts), pa.binary())
 
     return text_function("binary", setup)
@@ -150,10 +169,10 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_P
 
 def round_trip(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[..., Column]:
     """Column function: text to its ``token_ids`` and the bytes ``decoded`` from them, in one pass."""
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(Vocabulary(ranks, pattern))
 
     def setup():
-        encode, decode = Encoder(shared.value, pattern).encode, Decoder(shared.value).decode
+        encode, decode = shared.value.encoder.encode, shared.value.decoder.decode
 
         def values(texts: list[str]) -> pa.Array:
             ids = encode(texts)

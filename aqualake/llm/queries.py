@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqualake.llm import bpe, decontaminate, exact, simhash, toxicity
+from aqualake.llm import bpe, decontaminate, exact, html, secrets, simhash, token_counts, toxicity, urls, warc
 from aqualake.llm.texts import table
 
 
@@ -42,3 +42,51 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", score("text").alias("score"))
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def web_archive_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from normalised WARC archives, with size and digest of its payload."""
+    index = warc.archive_pages(table(spark, root, "pages"))
+    return warc.read_records(index, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type",
+                                                           "refers_to")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts by rule, a digest of the rules' findings, and all spans."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s.kind != "learned")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return html.extract_text(table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+SITE_RULES = (
+    urls.SiteRule("allow", "org/"),
+    urls.SiteRule("block", "example.org/es/"),
+    urls.SiteRule("block", "example.org/en/1"),
+    urls.SiteRule("allow", "com/fr/"),
+    urls.SiteRule("block", "com/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on the URL of every web page, by site rules and then by the general patterns."""
+    return urls.judge_urls(table(spark, root, "pages"), SITE_RULES)
+
+
+def token_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Size and number of tokens of every document, and whether it is longer than 2,048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.count_tokens(table(spark, root, "documents"), token_counts.read_definition(spark, path))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import cached_property
 from itertools import islice
 from zlib import crc32
 
@@ -75,6 +76,11 @@ class Model:
         self.offset = np.full(1, -2, np.float32)
         self.thresholds: dict[str, float] = {}
 
+    @cached_property
+    def reader(self) -> Reader:
+        """The reader that a Python worker builds once and keeps for its later tasks."""
+        return Reader(self)
+
     def vectors(self, slots: np.ndarray) -> np.ndarray:
         return self.embedding[slots].sum(1)
 
@@ -256,7 +262,7 @@ def scorer(spark: SparkSession, model: Model) -> Callable[..., Column]:
     shared = spark.sparkContext.broadcast(model)
 
     def setup():
-        score = Reader(shared.value).score
+        score = shared.value.reader.score
         return lambda texts: pa.array(map(score, texts), pa.float64())
 
     return text_function("double", setup)
