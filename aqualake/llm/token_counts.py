@@ -15,7 +15,7 @@ from aqualake.llm.texts import stored, text_function
 from aqualake.session import run_dir
 
 # Distinct words a worker remembers; past it the memory starts afresh. It changes the speed only.
-WORDS_REMEMBERED = 900_000
+WORDS_REMEMBERED = 700_000
 
 # Characters that Python takes for white space and the tokenizers do not.
 _separators = re.compile("[\x1c-\x1f]").search

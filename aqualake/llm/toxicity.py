@@ -32,7 +32,7 @@ PREFIXES = (4, 5, 6)
 
 # Words of a text that meet the filters at once; the maxima are carried on, so whole texts count.
 WORDS_AT_ONCE = 1 << 14
-WORDS_REMEMBERED = 250_000
+WORDS_REMEMBERED = 150_000
 
 # Frequent short words of each language; a text's language is guessed from them, never read from a column.
 STOP_WORDS = {
