@@ -1,4 +1,4 @@
-"""Writing jobs run against the operational extract, each in a fresh folder of the shared folder."""
+"""Writing jobs run against the operational extract; an extract's warehouse keeps one place in the shared folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from aqualake.jobs import Extract
 from aqualake.pipelines import ingest as ing
 from aqualake.pipelines import warehouse as wp
 from aqualake.plans import anomaly as det
-from aqualake.session import run_dir
+from aqualake.session import lasting_dir, run_dir
 from aqualake.sources import tables as tb
 
 
@@ -19,17 +19,21 @@ def ingest_operational_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Validate the extract and write the star schema and quarantine; rows per table."""
-    return wp.build_warehouse(spark, root, run_dir(spark, "warehouse"))
+    return wp.build_warehouse(spark, root, lasting_dir(spark, "warehouse", root))
 
 
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the warehouse and rerun the detector; rows written per table."""
-    return wp.nightly_refresh(spark, root, run_dir(spark, "warehouse"))
+    return wp.nightly_refresh(spark, root, lasting_dir(spark, "warehouse", root))
 
 
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Score the extract's consumption facts, store the anomalies table and return it as stored."""
+    """Score the extract's consumption facts, replace the stored anomalies table and return it as stored.
+
+    The rows read and flagged are kept with the table's version.
+    """
     ex = Extract(spark, root)
-    target = run_dir(spark, "anomalies")
-    tb.write_version(spark, target, "anomalies", det.detect_anomalies(ex.dated_facts, groups_small=ex.small_subscribers))
+    target = lasting_dir(spark, "warehouse", root)
+    anomalies = det.detect_anomalies(ex.dated_facts, groups_small=ex.small_subscribers)
+    tb.write_version(spark, target, "anomalies", anomalies, rows_read=ex.facts.count())
     return tb.read_current(spark, target, "anomalies")

@@ -592,7 +592,7 @@ FROM f LEFT JOIN s USING (district)
 
 METER_REPLACEMENTS_SQL = PREV_REGISTER_CTE + """
 SELECT reading_id, meter_id, read_on, prev AS previous_register, register_value
-FROM r WHERE prev >= 10 AND register_value < prev * 0.01
+FROM r WHERE register_value < prev AND register_value <= consumption
 """
 
 # Rows written per warehouse table; the quarantine holds every distinct reading that is not a

@@ -1,18 +1,18 @@
 """Build, resume and refresh the warehouse; append facts; merge dimensions.
 
-Each warehouse table (``dim_neighborhood``, ``dim_subscriber``, ``dim_date``,
-``fact_consumption``, ``fact_fault``, ``quarantine``, ``anomalies``) is a
-versioned table under the target folder (see :mod:`aqualake.sources.tables`):
-a write adds a version and then moves the table's marker to it. A table whose
-marker does not name committed data is partial and is rebuilt, so a stopped
-build resumes by writing only what is missing, and a partial table is never
-taken as done. All ids are assigned from source keys, so a rebuild writes the
-same rows.
+The warehouse tables (``dim_neighborhood``, ``dim_subscriber``, ``dim_date``,
+``fact_consumption``, ``fact_fault``, ``quarantine``, ``anomalies``) are
+versioned tables under the target folder (see :mod:`aqualake.sources.tables`).
+A build writes new versions and makes them current together at its end, so
+readers never see tables of different builds. All ids are assigned from source
+keys, so a rebuild writes the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from aqualake.plans import warehouse as wh
 from aqualake.schemas import OPERATIONAL_RULES
 from aqualake.session import checkpointed
 from aqualake.sources import tables as tb
+from aqualake.sources.operational import table_path
+from aqualake.sources.sinks import file_stamps, list_names, path_exists, write_marker
 
 WAREHOUSE_ORDER = ("dim_neighborhood", "dim_subscriber", "dim_date", "fact_consumption", "fact_fault", "quarantine")
 
@@ -105,10 +107,6 @@ def validate(ex: Extract) -> None:
 
 def write_warehouse_table(spark: SparkSession, target: str, table: str, df: DataFrame) -> int:
     """Publish ``df`` as the new version of one warehouse table; returns the rows written."""
-    return _write(spark, target, table, df)
-
-
-def _write(spark: SparkSession, target: str, table: str, df: DataFrame) -> int:
     return tb.write_version(spark, target, table, df)
 
 
@@ -116,41 +114,76 @@ def _audit(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def build_warehouse(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Validate the extract under ``root``, then write every warehouse table under ``target``.
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """Digest of the files of all input tables; a build is only resumed on the input it began with."""
+    files = [f"{name}/{stamp}" for name in OPERATIONAL_RULES for stamp in file_stamps(spark, table_path(root, name))]
+    return sha256("\n".join(files).encode()).hexdigest()
+
+
+class Build:
+    """One run of the warehouse build: its notes say which input it reads and which tables it has written.
 
-    Each table replaces any earlier build. Returns the audit: rows written per table.
+    Tables become current together, when all are written. Until then readers
+    see the earlier warehouse, and a stopped build can be taken up again.
     """
-    ex = Extract(spark, root)
-    validate(ex)
-    plans = warehouse_tables(ex)
-    counts = [(name, _write(spark, target, name, plans[name]())) for name in WAREHOUSE_ORDER]
-    return _audit(spark, counts)
 
+    def __init__(self, spark: SparkSession, root: str, target: str, name: str | None = None):
+        self.spark, self.target = spark, target
+        self.extract = Extract(spark, root)
+        self.plans = warehouse_tables(self.extract)
+        self.notes = f"{target}/_builds/{name or self._next_name()}"
+        self.done = {}
+        for table in WAREHOUSE_ORDER if name else ():
+            version = tb.read_if_whole(spark, f"{self.notes}/{table}.json")
+            if tb.is_whole(spark, version):
+                self.done[table] = version
+        if not name:
+            write_marker(spark, f"{self.notes}/input.json", {"input": input_fingerprint(spark, root)})
+
+    def _next_name(self) -> str:
+        numbers = [int(name.split("-")[0]) for name in list_names(self.spark, f"{self.target}/_builds")]
+        return f"{1 + max(numbers, default=0):012d}-{uuid4().hex[:8]}"
+
+    @classmethod
+    def latest(cls, spark: SparkSession, root: str, target: str) -> Build | None:
+        """The last build under ``target``, if it began with the present input."""
+        names = sorted(list_names(spark, f"{target}/_builds"))
+        noted = tb.read_if_whole(spark, f"{target}/_builds/{names[-1]}/input.json") if names else None
+        return cls(spark, root, target, names[-1]) if noted == {"input": input_fingerprint(spark, root)} else None
+
+    def write(self, table: str) -> None:
+        self.done[table] = tb.store_version(self.target, table, self.plans[table]())
+        write_marker(self.spark, f"{self.notes}/{table}.json", self.done[table])
+
+    def finish(self) -> DataFrame:
+        """Writes the missing tables, makes all current at once, and returns the audit. A finished build is left alone."""
+        if not path_exists(self.spark, f"{self.notes}/finished.json"):
+            for table in WAREHOUSE_ORDER:
+                if table not in self.done:
+                    self.write(table)
+            tb.publish(self.spark, self.target, self.done)
+            write_marker(self.spark, f"{self.notes}/finished.json", {"finished": True})
+        return _audit(self.spark, [(table, int(self.done[table]["rows"])) for table in WAREHOUSE_ORDER])
 
-def table_state(spark: SparkSession, target: str, table: str) -> str:
-    """'complete' (published and committed), 'partial' or 'missing'."""
-    return tb.state(spark, target, table)
+
+def build_warehouse(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Validate the extract under ``root``, then write every warehouse table under ``target``.
+
+    The tables replace an earlier build together. Returns the audit: rows written per table.
+    """
+    validate(Extract(spark, root))
+    return Build(spark, root, target).finish()
 
 
 def resume_build(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Finish a stopped build: keep complete tables, rewrite partial and missing ones.
+    """Finish a stopped build: keep the tables it completed, write partial and missing ones.
 
-    Ids depend only on source keys, so rewritten tables equal an
-    uninterrupted build. Resuming a finished build writes nothing.
+    Ids depend only on source keys, so the result equals an uninterrupted
+    build. Resuming a finished build writes nothing. If the input has changed
+    since the build began, a new one is made.
     """
-    ex = Extract(spark, root)
-    states = {t: table_state(spark, target, t) for t in WAREHOUSE_ORDER}
-    if any(s != "complete" for s in states.values()):
-        validate(ex)
-    plans = warehouse_tables(ex)
-    counts = []
-    for name in WAREHOUSE_ORDER:
-        if states[name] == "complete":
-            counts.append((name, int(tb.published(spark, target, name)["rows"])))
-        else:
-            counts.append((name, _write(spark, target, name, plans[name]())))
-    return _audit(spark, counts)
+    build = Build.latest(spark, root, target)
+    return build.finish() if build else build_warehouse(spark, root, target)
 
 
 def run_detector(spark: SparkSession, warehouse: str, *, threshold: float = det.THRESHOLD,
@@ -165,7 +198,7 @@ def run_detector(spark: SparkSession, warehouse: str, *, threshold: float = det.
     small = capped_counts({"s": subs})["s"] <= MAX_BROADCAST_ROWS
     anomalies = det.detect_anomalies(facts, threshold, detected_at=detected_at, groups_small=small)
     read = facts.count()
-    return read, _write(spark, warehouse, "anomalies", anomalies)
+    return read, tb.write_version(spark, warehouse, "anomalies", anomalies, rows_read=read)
 
 
 def nightly_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aqualake.functions.calendar import season, year_month
 from aqualake.functions.numeric import divide_half_up, hundredths, mean_half_up
 from aqualake.operators.sequence import ordered_lags
-from aqualake.operators.skew import broadcast_if_small, lookup_join
+from aqualake.operators.skew import broadcast_if_small, fits_broadcast, lookup_join
 
 D38 = "decimal(38,0)"
 
@@ -67,7 +67,7 @@ def top_subscribers(facts: DataFrame, subscribers: DataFrame, k: int = 100) -> D
     order = [F.desc("total_consumption"), F.asc("subscriber_id")]
     top = totals.orderBy(*order).limit(k)
     # The top table has at most k rows, so it is the broadcast side of the name lookup.
-    named = subscribers.select("subscriber_id", "full_name").join(F.broadcast(top), "subscriber_id", "right")
+    named = subscribers.select("subscriber_id", "full_name").join(F.broadcast(top), "subscriber_id")
     return named.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                         "subscriber_id", "full_name", "total_consumption")
 
@@ -129,21 +129,27 @@ def median_by_tariff(facts: DataFrame, subscribers: DataFrame, *, subscribers_sm
     vals = (lookup_join(per, subscribers.select("subscriber_id", "tariff"), ["subscriber_id"],
                         row_id=["subscriber_id", "consumption"], right_small=subscribers_small)
             .groupBy("tariff", "consumption").agg(F.sum("_c").alias("_c")))
-    return exact_median(vals, "tariff", "consumption", "_c", ranges=ranges).select(
+    return exact_median(vals, "tariff", "consumption", "_c", ranges=ranges,
+                        groups_small=fits_broadcast(subscribers.select("tariff").distinct(), 10_000, screen=False)).select(
         "tariff", F.col("_median").cast("decimal(12,3)").alias("median_consumption"),
         F.col("_n").cast("long").alias("reading_count"))
 
 
-def exact_median(counts: DataFrame, group: str, value: str, weight: str, *, ranges: int = 100) -> DataFrame:
+def exact_median(counts: DataFrame, group: str, value: str, weight: str, *, ranges: int = 100,
+                 groups_small: bool = False) -> DataFrame:
     """Exact median per ``group`` of values with multiplicities: (group, _median, _n).
 
     ``counts`` has one row per (group, value) with its count ``weight``. The
     median is the middle value, or the mean of the two middle values.
+    ``groups_small`` says that there are few groups, so their cut points may be
+    broadcast.
     """
     probs = [i / ranges for i in range(1, ranges)]
     # One row per group with its quantile cut points (a small array) and its total count.
     cuts = counts.groupBy(group).agg(
         F.percentile_approx(value, probs, 10 * ranges).alias("_cuts"), F.sum(weight).alias("_n"))
+    if groups_small:
+        cuts = F.broadcast(cuts)
     tagged = counts.join(cuts, group).withColumn(
         "_r", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value))))
     per_range = tagged.groupBy(group, "_r").agg(F.sum(weight).alias("_rc"), F.first("_n").alias("_n"))
@@ -201,7 +207,7 @@ def consumption_forecast(facts: DataFrame, *, step_days: int = 30) -> DataFrame:
     Seasonal factors are estimated from all facts. A subscriber's base level
     is the mean of its consumptions divided by their month's factor; the
     forecast is that base times the factor of the month ``step_days`` after
-    its last reading.
+    its last reading, or times 1 when no reading ever fell in that month.
     """
     factors = F.broadcast(seasonal_factors(facts).select("month", "factor"))  # at most 12 rows
     base = (facts.withColumn("month", F.month("read_on")).join(factors, "month")
@@ -209,7 +215,7 @@ def consumption_forecast(facts: DataFrame, *, step_days: int = 30) -> DataFrame:
             .agg(F.avg(F.col("consumption").cast("double") / F.col("factor")).alias("base_level"),
                  F.max("read_on").alias("last_read_on"), F.count(F.lit(1)).alias("history_readings")))
     nxt = base.withColumn("next_read_on", F.date_add("last_read_on", step_days)) \
-        .withColumn("month", F.month("next_read_on")).join(factors, "month")
+        .withColumn("month", F.month("next_read_on")).join(factors, "month", "left")
     return nxt.select("subscriber_id", "last_read_on", "next_read_on", "history_readings",
-                      F.round(F.col("base_level") * F.col("factor"), 2).cast("decimal(14,2)")
+                      F.round(F.col("base_level") * F.coalesce("factor", F.lit(1.0)), 2).cast("decimal(14,2)")
                       .alias("forecast_consumption"))

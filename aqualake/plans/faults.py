@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aqualake.functions.calendar import year_month
 from aqualake.functions.numeric import hundredths, mean_half_up
 from aqualake.operators.sequence import running_aggregate
-from aqualake.operators.skew import broadcast_if_small, fits_broadcast
+from aqualake.operators.skew import broadcast_if_small, fits_broadcast, lookup_join
 
 OPEN_UNTIL = "2025-01-01 00:00:00"
 
@@ -86,8 +86,8 @@ def consumption_during_faults(facts: DataFrame, faults: DataFrame) -> DataFrame:
     """Facts read on a day a fault covered their neighborhood, with the number of covering faults."""
     cover = fault_day_coverage(faults)
     # At most one row per neighborhood and day; computing it reads only the faults.
-    cover = F.broadcast(cover) if fits_broadcast(cover, screen=False) else cover
-    return facts.join(cover, ["neighborhood_id", "read_on"]).select(
+    return lookup_join(facts, cover, ["neighborhood_id", "read_on"], row_id=["reading_id"],
+                       right_small=fits_broadcast(cover, screen=False)).select(
         "reading_id", "neighborhood_id", "read_on", "consumption", F.col("fault_count").cast("long"))
 
 

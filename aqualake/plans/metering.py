@@ -94,15 +94,15 @@ def late_entries(readings: DataFrame) -> DataFrame:
         "reading_id", "meter_id", "read_on", "latest_entered_on")
 
 
-def meter_replacements(readings: DataFrame, *, ratio: float = 0.01, min_previous: float = 10.0) -> DataFrame:
-    """Readings where a meter's register restarts near zero: a new meter or a register rollover.
+def meter_replacements(readings: DataFrame) -> DataFrame:
+    """Readings where a meter's register restarts from zero: a new meter or a register rollover.
 
-    A restart is a register below ``ratio`` of the previous register, when the
-    previous register was at least ``min_previous`` m3 (small registers are
-    left out; their drops are corrections, listed by :func:`register_drops`).
+    After a restart the register holds only what was used since, so it is no
+    larger than the reading's own consumption. Other drops, and drops with an
+    unknown consumption, are corrections; :func:`register_drops` lists them.
     """
     d = with_previous_register(readings)
     prev = F.col("prev1_register_value")
-    restart = (prev >= F.lit(min_previous)) & (F.col("register_value") < prev * F.lit(ratio))
+    restart = (F.col("register_value") < prev) & (F.col("register_value") <= F.col("consumption"))
     return d.where(restart).select("reading_id", "meter_id", "read_on", prev.alias("previous_register"),
                                    "register_value")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aqualake.functions.text import canonical_label, code_points
-from aqualake.operators.skew import broadcast_if_small, lookup_join
+from aqualake.operators.skew import fits_broadcast, lookup_join
 from aqualake.schemas import OPERATIONAL_RULES, WAREHOUSE_REQUIRED
 
 
@@ -64,8 +64,9 @@ def duplicate_keys(df: DataFrame, table: str) -> DataFrame:
     """Key values stored in two or more rows, with how many rows and how many different rows."""
     key = OPERATIONAL_RULES[table].key
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") >= 2)
-    dup_keys = broadcast_if_small(counts.select(key))
-    distinct_rows = (df.join(dup_keys, key, "left_semi").distinct()
+    dup_keys = counts.select(key)
+    distinct_rows = (lookup_join(df, dup_keys, [key], "left_semi", row_id=df.columns,
+                                 right_small=fits_broadcast(dup_keys, screen=False)).distinct()
                      .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows")))
     return counts.join(distinct_rows, key).select(
         F.lit(table).alias("table_name"), F.col(key).cast("long").alias("key_value"),
@@ -88,7 +89,8 @@ def dangling_rows(child: DataFrame, fk: str, parent: DataFrame, parent_key: str)
     """
     values = child.select(fk).where(F.col(fk).isNotNull()).distinct()
     missing = values.join(parent.select(F.col(parent_key).alias(fk)).distinct(), fk, "left_anti")
-    return child.join(broadcast_if_small(missing), fk, "left_semi")
+    return lookup_join(child, missing, [fk], "left_semi", row_id=child.columns,
+                       right_small=fits_broadcast(missing, screen=False))
 
 
 def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -26,7 +27,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder the executors can reach")
         path = tempfile.mkdtemp(prefix="aqualake-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
@@ -45,6 +45,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/aqualake/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the shared folder that every run of a job over ``source`` uses."""
+    return f"{shared_dir(spark)}/aqualake/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def build_session(app_name: str = "aqualake", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for (adaptive execution, UTC)."""
     builder = SparkSession.builder.appName(app_name)

@@ -1,4 +1,4 @@
-"""Writers: replace or append Parquet tables, count what was written."""
+"""Writing and finding files: Parquet folders with their row counts, small text files, listings."""
 
 from __future__ import annotations
 
@@ -10,33 +10,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
-                  partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as Parquet and return the number of rows written.
-
-    The count is collected by an observation on the write itself, so the data
-    is computed once.
-    """
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])
-
-
-def append_table(df: DataFrame, path: str) -> int:
-    """Append rows by column name to the Parquet table at ``path``."""
-    return write_counted(df, path, mode="append")
-
-
-def append_if_nonempty(df: DataFrame, path: str) -> int:
-    """Append only when there is at least one row; returns the rows written."""
-    if df.isEmpty():
-        return 0
-    return append_table(df, path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -114,6 +87,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [str(st.getPath().getName()) for st in fs.listStatus(p)]
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of every file of a stored table; they differ after it is rewritten."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().getName()}:{file.getLen()}:{file.getModificationTime()}")
+    return sorted(found)
+
+
 def _has_parquet(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

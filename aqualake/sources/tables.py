@@ -1,62 +1,82 @@
-"""Versioned Parquet tables: every write goes to a new folder, a marker names the current one.
+"""Versioned Parquet tables: every write goes to a new folder, one manifest names the current ones.
 
-A table lives under ``<root>/<table>/`` as version folders; the marker
-``<root>/_audit/<table>.json`` names the folders that make up the current
-table and its row count. The marker is written only after the data has been
-committed, so readers never see a partly written table, replacing a table is
-moving its marker, and no stored file is ever deleted or overwritten.
+The tables of a warehouse live under ``<root>/<table>/`` as version folders.
+Each change adds a manifest under ``<root>/_manifests/`` that lists the folders
+and row counts of all current tables. The newest readable manifest counts, so
+several tables change together, a manifest cut off while it was written is
+passed over, and no stored file is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aqualake.sources.sinks import list_names, new_version_path, path_exists, read_marker, write_marker, write_new
 
 
-def marker_path(root: str, table: str) -> str:
-    return f"{root}/_audit/{table}.json"
+def read_if_whole(spark: SparkSession, path: str) -> dict | None:
+    """A marker's contents, or None if it is missing or was cut off."""
+    try:
+        return read_marker(spark, path)
+    except json.JSONDecodeError:
+        return None
 
 
-def published(spark: SparkSession, root: str, table: str) -> dict | None:
-    """The marker of a table: {"table", "rows", "paths"}, or None if it was never published."""
-    return read_marker(spark, marker_path(root, table))
+def manifest(spark: SparkSession, root: str) -> dict[str, dict]:
+    """The current tables under ``root``: name to {"paths", "rows"}."""
+    for name in sorted(list_names(spark, f"{root}/_manifests"), reverse=True):
+        if name.endswith(".json") and (found := read_if_whole(spark, f"{root}/_manifests/{name}")) is not None:
+            return found
+    return {}
+
 
+def publish(spark: SparkSession, root: str, changes: dict[str, dict]) -> None:
+    """Make ``changes`` current, all at once; other tables stay as they are."""
+    names = list_names(spark, f"{root}/_manifests")
+    number = 1 + max((int(name.split("-")[0]) for name in names if name.endswith(".json")), default=0)
+    write_marker(spark, f"{root}/_manifests/{number:012d}-{uuid.uuid4().hex[:8]}.json", manifest(spark, root) | changes)
 
-def publish(spark: SparkSession, root: str, table: str, paths: list[str], rows: int) -> None:
-    write_marker(spark, marker_path(root, table), {"table": table, "rows": rows, "paths": paths})
+
+def published(spark: SparkSession, root: str, table: str) -> dict | None:
+    """The current version of a table: {"paths", "rows"}, or None if it was never published."""
+    return manifest(spark, root).get(table)
 
 
-def write_version(spark: SparkSession, root: str, table: str, df: DataFrame) -> int:
-    """Write ``df`` as a new version of ``table`` and make it the current one; returns its rows."""
+def store_version(root: str, table: str, df: DataFrame) -> dict:
+    """Write ``df`` as a new version of ``table`` without making it current yet."""
     path = new_version_path(f"{root}/{table}")
-    rows = write_new(df, path)
-    publish(spark, root, table, [path], rows)
-    return rows
+    return {"rows": write_new(df, path), "paths": [path]}
+
+
+def write_version(spark: SparkSession, root: str, table: str, df: DataFrame, **facts: int) -> int:
+    """Write ``df`` as a new version of ``table`` and make it the current one; returns its rows.
+
+    ``facts`` are further numbers to keep with the version, such as the rows it was made from.
+    """
+    version = store_version(root, table, df)
+    publish(spark, root, {table: version | facts})
+    return version["rows"]
 
 
 def append_version(spark: SparkSession, root: str, table: str, df: DataFrame) -> int:
     """Add ``df`` to the current version of ``table`` as a further folder; returns the rows added."""
-    current = published(spark, root, table)
-    if current is None:
-        return write_version(spark, root, table, df)
-    path = new_version_path(f"{root}/{table}")
-    rows = write_new(df, path)
-    publish(spark, root, table, current["paths"] + [path], int(current["rows"]) + rows)
-    return rows
+    current = published(spark, root, table) or {"rows": 0, "paths": []}
+    added = store_version(root, table, df)
+    publish(spark, root, {table: {"rows": current["rows"] + added["rows"], "paths": current["paths"] + added["paths"]}})
+    return added["rows"]
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The current version of ``table``."""
-    marker = published(spark, root, table)
-    if marker is None:
+    version = published(spark, root, table)
+    if version is None:
         raise FileNotFoundError(f"table {table} has not been published under {root}")
-    return spark.read.parquet(*marker["paths"])
+    return spark.read.parquet(*version["paths"])
 
 
-def state(spark: SparkSession, root: str, table: str) -> str:
-    """'complete' (published and committed), 'partial' (data without a marker) or 'missing'."""
-    marker = published(spark, root, table)
-    if marker is not None and all(path_exists(spark, f"{p}/_SUCCESS") for p in marker["paths"]):
-        return "complete"
-    return "partial" if list_names(spark, f"{root}/{table}") else "missing"
+def is_whole(spark: SparkSession, version: dict | None) -> bool:
+    """Whether every folder of a version was committed."""
+    return version is not None and all(path_exists(spark, f"{path}/_SUCCESS") for path in version["paths"])

@@ -34,6 +34,9 @@ def fault_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_
 
 def _run(stream: DataFrame, checkpoint: str, *, batch: Callable | None = None, mode: str = "append") -> None:
     """Run a streaming query over everything available now, in micro-batches, and wait for it."""
+    # The state of a long stream outgrows memory; this store keeps it on disk.
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
+                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
     query = writer.foreachBatch(batch).start()
     query.awaitTermination()
@@ -100,15 +103,16 @@ class EpochSink:
         return sorted(out)
 
     def read(self, schema: str, up_to: int | None = None, with_epoch: bool = False) -> DataFrame:
+        """All committed rows, read as one table of many folders, so the plan stays small after many epochs."""
         parts = self.committed(up_to)
         if not parts:
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn("epoch", F.lit(None).cast("long")) if with_epoch else empty
-        frames = [self.spark.read.parquet(path).withColumn("epoch", F.lit(e).cast("long")) for e, path in parts]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out if with_epoch else out.drop("epoch")
+        rows = self.spark.read.option("basePath", self.base).schema(schema).parquet(*[path for _, path in parts])
+        if with_epoch:
+            return rows.withColumn("epoch", F.regexp_extract(F.col("_metadata.file_path"), r"/epoch-(\d+)/", 1)
+                                   .cast("long"))
+        return rows
 
     def latest(self, schema: str) -> DataFrame:
         parts = self.committed()
@@ -142,16 +146,20 @@ def monthly_consumption(spark: SparkSession, root: str, source: str, target: str
                         *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Monthly totals kept up to date from the reading stream; late readings update their month.
 
-    The running totals live in the state store (no watermark, so no reading
-    is dropped for lateness); each batch replaces the totals table.
+    Each batch finds its readings' owners like a batch job would, whatever the
+    size of the meter table, and stores the sums of its months. The totals add
+    up the stored sums, of which a month has one per batch at most.
     """
     static = StaticOwners(spark, root)
-    facts = static.facts(reading_stream(spark, source, files_per_batch))
-    totals = facts.groupBy(year_month(F.col("read_on")).alias("year_month")).agg(
-        F.sum("consumption").cast("decimal(20,2)").alias("total_consumption"))
     sink = EpochSink(spark, f"{target}/monthly")
-    _run(totals, checkpoint, batch=sink.write, mode="complete")
-    return sink.latest("year_month string, total_consumption decimal(20,2)")
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        sink.write(static.facts(batch).groupBy(year_month(F.col("read_on")).alias("year_month")).agg(
+            F.sum("consumption").cast("decimal(20,2)").alias("total_consumption")), epoch)
+
+    _run(reading_stream(spark, source, files_per_batch), checkpoint, batch=add)
+    return (sink.read("year_month string, total_consumption decimal(20,2)").groupBy("year_month")
+            .agg(F.sum("total_consumption").cast("decimal(20,2)").alias("total_consumption")))
 
 
 def meter_last_state(spark: SparkSession, source: str, target: str, checkpoint: str,

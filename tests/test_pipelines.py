@@ -56,12 +56,12 @@ def test_resume_equals_an_uninterrupted_build(spark, sf0001, complete):
     full = _fresh(spark, "full")
     expected = sorted(wp.build_warehouse(spark, sf0001, full).collect())
     target = _fresh(spark, "stopped")
-    plans = wp.warehouse_tables(Extract(spark, sf0001))
+    stopped = wp.Build(spark, sf0001, target)
     for name in wp.WAREHOUSE_ORDER[:complete]:
-        wp.write_warehouse_table(spark, target, name, plans[name]())
+        stopped.write(name)
     if complete < len(wp.WAREHOUSE_ORDER):
         partial = wp.WAREHOUSE_ORDER[complete]
-        plans[partial]().limit(3).write.parquet(f"{target}/{partial}/stopped-write")
+        stopped.plans[partial]().limit(3).write.parquet(f"{target}/{partial}/stopped-write")
     got = sorted(wp.resume_build(spark, sf0001, target).collect())
     assert got == expected
     for t in wp.WAREHOUSE_ORDER:
@@ -190,3 +190,59 @@ def test_build_audit_matches_reference_sql(spark, odd):
 def test_ingest_audit_matches_reference_sql(spark, odd):
     target = _fresh(spark, "ingest-audit")
     assert_same_rows(ing.ingest(spark, odd, target).collect(), duck(odd, ref.INGEST_OPERATIONAL_TABLES_SQL))
+
+
+def _fewer_readings(spark, sf0001):
+    root = _fresh(spark, "input") + "/extract"
+    _copy_with(spark, sf0001, root, "readings", spark.read.parquet(f"{sf0001}/readings.parquet").where("reading_id % 2 = 0"))
+    return root
+
+
+def test_resuming_on_new_input_equals_a_fresh_build(spark, sf0001):
+    target, fresh, smaller = _fresh(spark, "stale"), _fresh(spark, "fresh"), _fewer_readings(spark, sf0001)
+    wp.build_warehouse(spark, smaller, target)
+    got = sorted(wp.resume_build(spark, sf0001, target).collect())
+    assert got == sorted(wp.build_warehouse(spark, sf0001, fresh).collect())
+    for t in wp.WAREHOUSE_ORDER:
+        assert_same_rows(_table(spark, target, t), _table(spark, fresh, t))
+
+
+def test_a_stopped_build_leaves_the_earlier_warehouse_whole(spark, sf0001, monkeypatch):
+    target, smaller = _fresh(spark, "failing"), _fewer_readings(spark, sf0001)
+    wp.build_warehouse(spark, smaller, target)
+    before = {t: _table(spark, target, t) for t in wp.WAREHOUSE_ORDER}
+    write = wp.Build.write
+
+    def fail_late(build, table):
+        if table == "fact_fault":
+            raise RuntimeError("stopped for the test")
+        write(build, table)
+
+    monkeypatch.setattr(wp.Build, "write", fail_late)
+    with pytest.raises(RuntimeError):
+        wp.build_warehouse(spark, sf0001, target)
+    for t in wp.WAREHOUSE_ORDER:
+        assert_same_rows(_table(spark, target, t), before[t])
+    monkeypatch.undo()
+    full = {r["table_name"]: r["row_count"] for r in wp.resume_build(spark, sf0001, target).collect()}
+    assert full["fact_consumption"] == len(_table(spark, target, "fact_consumption")) > len(before["fact_consumption"])
+
+
+def test_half_written_notes_are_passed_over(spark):
+    root = _fresh(spark, "notes")
+    tb.write_version(spark, root, "numbers", spark.range(3))
+    with open(f"{root.removeprefix('file:')}/_manifests/000000000009-cut.json", "w") as out:
+        out.write('{"numbers": {"pa')
+    assert tb.read_current(spark, root, "numbers").count() == 3
+    tb.write_version(spark, root, "numbers", spark.range(5))
+    assert tb.read_current(spark, root, "numbers").count() == 5
+
+
+def test_detector_replaces_its_table_and_counts_what_it_read(spark, sf0001):
+    from aqualake.jobs import pipelines as pj
+    from aqualake.session import lasting_dir
+    first, second = pj.detect_anomalies(spark, sf0001), pj.detect_anomalies(spark, sf0001)
+    version = tb.published(spark, lasting_dir(spark, "warehouse", sf0001), "anomalies")
+    assert first.inputFiles() != second.inputFiles()
+    assert version["rows"] == second.count() == first.count()
+    assert version["rows_read"] == Extract(spark, sf0001).facts.count()

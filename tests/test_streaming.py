@@ -87,3 +87,40 @@ def test_stream_anomalies_end_as_batch_detection(spark, sf0001):
         "reading_id", "subscriber_id", "consumption", "subscriber_mean", "subscriber_std", "z_score", "anomaly_type")
     assert_same_rows(got.collect(), batch.collect())
     assert early >= 0
+
+
+def test_monthly_totals_with_more_meters_than_a_broadcast_holds(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(sj, "MAX_BROADCAST_ROWS", 10)
+    source, out, ckpt = _dirs(spark, "monthly-large")
+    _arrive(_split(spark, sf0001, "readings", 3), source)
+    got = sj.monthly_consumption(spark, sf0001, source, out, ckpt)
+    assert_same_rows(got.collect(), rj.monthly_consumption(spark, sf0001).collect())
+
+
+def test_a_replayed_batch_counts_once(spark):
+    sink = sj.EpochSink(spark, _dirs(spark, "replay")[1])
+    rows = spark.range(3)
+    for epoch in (0, 1, 1, 2, 2):
+        sink.write(rows, epoch)
+    read = sink.read("id long", with_epoch=True).groupBy("epoch").count().collect()
+    assert {r["epoch"]: r["count"] for r in read} == {0: 3, 1: 3, 2: 3}
+    assert sink.read("id long", up_to=1).count() == 6
+
+
+def test_facts_and_fault_counts_survive_a_restart(spark, sf0001):
+    from aqualake.jobs import Extract
+    source, out, ckpt = _dirs(spark, "fact-restart")
+    parts = _split(spark, sf0001, "readings", 3)
+    _arrive(parts[:1], source)
+    sj.readings_to_fact(spark, sf0001, source, out, ckpt)
+    _arrive(parts[1:] + parts[:1], source)
+    assert_same_rows(sj.readings_to_fact(spark, sf0001, source, out, ckpt).collect(), Extract(spark, sf0001).facts.collect())
+    source, out, ckpt = _dirs(spark, "fault-restart")
+    parts = _split(spark, sf0001, "faults", 2)
+    _arrive(parts[:1], source)
+    sj.daily_fault_counts(spark, sf0001, source, out, ckpt)
+    _arrive(parts, source)
+    got = sj.daily_fault_counts(spark, sf0001, source, out, ckpt).agg(F.sum("fault_count")).first()[0]
+    assert got == read_table(spark, sf0001, "faults").join(
+        read_table(spark, sf0001, "neighborhoods").select("neighborhood_id").distinct(), "neighborhood_id") \
+        .select("fault_id").distinct().count()
