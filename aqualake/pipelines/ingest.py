@@ -40,6 +40,6 @@ def ingest(spark: SparkSession, root: str, target: str) -> DataFrame:
     per_table = [F.count_if(F.col("table_name") == F.lit(n)).alias(n) for n in OPERATIONAL_RULES]
     path = new_version_path(f"{target}/quarantine")
     got = write_new_observed(quarantine, path, *per_table)
-    tb.publish(spark, target, "quarantine", [path], int(got["rows"]))
+    tb.publish(spark, target, {"quarantine": {"paths": [path], "rows": int(got["rows"])}})
     counts += [(n, "quarantined", int(got[n])) for n in OPERATIONAL_RULES]
     return spark.createDataFrame([c for c in counts if c[2] > 0], "table_name string, outcome string, row_count bigint")
