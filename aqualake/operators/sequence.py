@@ -11,7 +11,8 @@ window partition; a small second step carries values across range borders:
 * running aggregates: per-range totals are accumulated per key and combined
   with the running value inside the range.
 
-Cold keys get a single range, so they behave exactly like a plain window.
+Cold keys get a single range, so they behave exactly like a plain window and
+take no part in the second step.
 The split keys are found first (a partial aggregate; at most 1,000 keys);
 when no key needs more than one range, the job is a plain window.
 """
@@ -70,7 +71,7 @@ def with_ranges(
     partitions: int | None = None,
     split: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_rg``: 0 for cold keys; for hot keys an equal-width range of ``lead``.
+    """Add ``_rg``: 0 for cold keys; for hot keys an equal-width range of ``lead``, from 1.
 
     The number of ranges of a hot key follows its share of the rows, so each
     range is about one average shuffle partition.
@@ -83,7 +84,7 @@ def with_ranges(
         return tagged.withColumn("_rg", F.lit(0).cast("long")).drop("_lead")
     h = F.broadcast(split)
     rng = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-        F.floor((F.col("_lead") - F.col("_lo")) * F.col("_salts") / (F.col("_hi") - F.col("_lo") + 1))
+        F.floor((F.col("_lead") - F.col("_lo")) * F.col("_salts") / (F.col("_hi") - F.col("_lo") + 1)) + 1
     ).cast("long")
     return tagged.join(h, key, "left").withColumn("_rg", rng).drop("_salts", "_lo", "_hi", "_lead")
 
@@ -95,17 +96,19 @@ def ordered_lags(
     values: Sequence[str],
     k: int = 1,
     *,
+    source: DataFrame | None = None,
     min_share: float = HOT_SHARE,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``prev{j}_{v}`` = value ``v`` of the j-th preceding row of the key, j = 1..k.
 
     ``order`` must give a total order within each key; its first column is the
-    one hot keys are cut on.
+    one hot keys are cut on. ``source`` is a table to look for hot keys in when
+    ``df`` costs much to compute; it holds at least the keys and days of ``df``.
     """
     key, order = list(key), list(order)
     names = [(j, v, f"prev{j}_{v}") for j in range(1, k + 1) for v in values]
-    split = split_keys(df, key, order[0], min_share=min_share, partitions=partitions)
+    split = split_keys(df if source is None else source, key, order[0], min_share=min_share, partitions=partitions)
     if split is None:
         plain = Window.partitionBy(*key).orderBy(*order)
         return df.select("*", *[F.lag(v, j).over(plain).alias(name) for j, v, name in names])
@@ -116,8 +119,8 @@ def ordered_lags(
          .withColumn("_c", F.count(F.lit(1)).over(Window.partitionBy(*part))))
     for j, v, name in names:
         d = d.withColumn(name, F.lag(v, j).over(w))
-    body = d.where(F.col("_r") > k)
-    edges = d.where((F.col("_r") <= k) | (F.col("_r") > F.col("_c") - k))
+    body = d.where((F.col("_rg") == 0) | (F.col("_r") > k))
+    edges = d.where((F.col("_rg") > 0) & ((F.col("_r") <= k) | (F.col("_r") > F.col("_c") - k)))
     we = Window.partitionBy(*key).orderBy(*order)
     for j, v, name in names:
         edges = edges.withColumn(name, F.lag(v, j).over(we))
@@ -134,20 +137,23 @@ def running_aggregate(
     *,
     agg: str = "sum",
     inclusive: bool = True,
+    split: DataFrame | None = None,
     min_share: float = HOT_SHARE,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = running ``sum`` or ``max`` of ``value`` over the key's rows in ``order``.
 
     With ``inclusive=False`` the current row is left out (NULL for the first row).
-    NULL values are ignored, as in SQL aggregates.
+    NULL values are ignored, as in SQL aggregates. ``split`` is the result of
+    :func:`split_keys`, when at hand.
     """
     if agg not in ("sum", "max"):
         raise ValueError("agg must be 'sum' or 'max'")
     fn = F.sum if agg == "sum" else F.max
     key, order = list(key), list(order)
     end = 0 if inclusive else -1
-    split = split_keys(df, key, order[0], min_share=min_share, partitions=partitions)
+    if split is None:
+        split = split_keys(df, key, order[0], min_share=min_share, partitions=partitions)
     if split is None:
         plain = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
         return df.withColumn(out, fn(value).over(plain))
@@ -155,7 +161,7 @@ def running_aggregate(
     part = key + ["_rg"]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("_local", fn(value).over(w))
-    totals = d.groupBy(*part).agg(fn(value).alias("_tot"))
+    totals = d.where(F.col("_rg") > 0).groupBy(*part).agg(fn(value).alias("_tot"))
     carry = totals.withColumn(
         "_carry",
         fn("_tot").over(Window.partitionBy(*key).orderBy("_rg").rowsBetween(Window.unboundedPreceding, -1)),

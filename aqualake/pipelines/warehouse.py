@@ -213,18 +213,26 @@ def nightly_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 
 def append_facts(spark: SparkSession, warehouse: str, batch: DataFrame) -> int:
-    """Append consumption facts not yet loaded, numbered after the current maximum fact_id.
+    """Append consumption facts not yet loaded, numbered after the current maximum fact_id; returns how many.
 
-    ``batch`` holds fact rows without ids. Rows whose reading_id is already in
-    the table are skipped, so appending the same batch twice adds nothing. The
-    new rows go to a new folder of the table; stored rows are not rewritten.
+    ``batch`` holds reading_id, read_on, subscriber_id, neighborhood_id and
+    consumption. Rows whose reading_id is already in the table are skipped, so
+    appending the same batch twice adds nothing. Days the calendar lacks are
+    added to it, and both tables become current together. The new rows go to
+    new folders; stored rows are not rewritten.
     """
     existing = tb.read_current(spark, warehouse, "fact_consumption")
     new = batch.join(existing.select("reading_id"), "reading_id", "left_anti")
-    numbered = continue_ids(new, "reading_id", "fact_id", existing).select(*existing.columns)
-    if numbered.isEmpty():
+    if new.isEmpty():
         return 0
-    return tb.append_version(spark, warehouse, "fact_consumption", numbered)
+    unseen = wh.unseen_days(new.select(F.col("read_on").alias("date")), tb.read_current(spark, warehouse, "dim_date"))
+    calendar = tb.extended_version(spark, warehouse, "dim_date", unseen)
+    dated = wh.with_date_id(new, spark.read.parquet(*calendar["paths"]), "read_on")
+    numbered = continue_ids(dated, "reading_id", "fact_id", existing).select(*existing.columns)
+    before = tb.published(spark, warehouse, "fact_consumption")["rows"]
+    facts = tb.extended_version(spark, warehouse, "fact_consumption", numbered)
+    tb.publish(spark, warehouse, {"dim_date": calendar, "fact_consumption": facts})
+    return facts["rows"] - before
 
 
 def merge_dimension(existing: DataFrame, changes: DataFrame, key: str) -> DataFrame:

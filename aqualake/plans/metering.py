@@ -24,7 +24,7 @@ def _distinct(readings: DataFrame) -> DataFrame:
 
 def with_previous_register(readings: DataFrame) -> DataFrame:
     """Distinct readings with ``prev1_register_value``, the meter's previous register."""
-    return ordered_lags(_distinct(readings), ["meter_id"], ORDER, ["register_value"], k=1)
+    return ordered_lags(_distinct(readings), ["meter_id"], ORDER, ["register_value"], k=1, source=readings)
 
 
 def register_delta(readings: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def running_register(readings: DataFrame, *, meters_small: bool | None = None) -
     ``min_by`` aggregate, so no meter is gathered into one task.
     """
     rd = _distinct(readings).withColumn("_c", F.coalesce(F.col("consumption"), F.lit(0).cast("decimal(10,2)")))
-    if split_keys(rd, ["meter_id"], ORDER[0]) is None:
+    split = split_keys(readings, ["meter_id"], ORDER[0])
+    if split is None:
         # No meter needs splitting: opening and running total come from one window per meter.
         w = Window.partitionBy("meter_id").orderBy(*ORDER)
         opening = F.first(F.col("register_value") - F.col("_c")).over(
@@ -70,7 +71,7 @@ def running_register(readings: DataFrame, *, meters_small: bool | None = None) -
                          (opening + run).cast("decimal(20,2)").alias("running_register"))
     first = rd.groupBy("meter_id").agg(
         F.min_by(F.col("register_value") - F.col("_c"), F.struct(*[F.col(c) for c in ORDER])).alias("_opening"))
-    run = running_aggregate(rd, ["meter_id"], ORDER, "_c", "_run", agg="sum")
+    run = running_aggregate(rd, ["meter_id"], ORDER, "_c", "_run", agg="sum", split=split)
     j = lookup_join(run, first, ["meter_id"], row_id=["reading_id"], right_small=meters_small)
     return j.select("reading_id", "meter_id", "read_on",
                     (F.col("_opening") + F.col("_run")).cast("decimal(20,2)").alias("running_register"))

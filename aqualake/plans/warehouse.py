@@ -79,6 +79,18 @@ def dim_date(readings: DataFrame, faults: DataFrame) -> DataFrame:
     )
 
 
+def unseen_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Calendar rows for the ``date`` values that ``calendar`` lacks, numbered after its largest id in date order."""
+    known = F.broadcast(calendar.select("date"))
+    new = days.where(F.col("date").isNotNull()).distinct().join(known, "date", "left_anti")
+    top = calendar.agg(F.coalesce(F.max("date_id"), F.lit(0))).first()[0]
+    return new.select(
+        (F.row_number().over(Window.orderBy("date")) + top).cast("long").alias("date_id"),
+        "date",
+        *[c.alias(name) for name, c in calendar_columns(F.col("date")).items()],
+    )
+
+
 def meter_owners(meters: DataFrame, subscribers: DataFrame, neighborhoods: DataFrame, *,
                  neighborhoods_small: bool | None = None, subscribers_small: bool | None = None,
                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -61,12 +61,11 @@ def write_version(spark: SparkSession, root: str, table: str, df: DataFrame, **f
     return version["rows"]
 
 
-def append_version(spark: SparkSession, root: str, table: str, df: DataFrame) -> int:
-    """Add ``df`` to the current version of ``table`` as a further folder; returns the rows added."""
+def extended_version(spark: SparkSession, root: str, table: str, df: DataFrame) -> dict:
+    """Write ``df`` as a further folder of ``table``; returns the longer version without making it current yet."""
     current = published(spark, root, table) or {"rows": 0, "paths": []}
     added = store_version(root, table, df)
-    publish(spark, root, {table: {"rows": current["rows"] + added["rows"], "paths": current["paths"] + added["paths"]}})
-    return added["rows"]
+    return {"rows": current["rows"] + added["rows"], "paths": current["paths"] + added["paths"]}
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -124,23 +124,29 @@ def test_ingest_splits_every_distinct_row(spark, odd):
     assert set(q.columns) >= {"table_name", "row_key", "reason", "row"}
 
 
-def test_append_keeps_ids_and_skips_loaded_rows(spark, sf0001):
+def test_append_keeps_ids_skips_loaded_rows_and_adds_new_days(spark, sf0001):
     target = _fresh(spark, "append")
     ex = Extract(spark, sf0001)
     early = ex.facts.where(F.col("read_on") < F.lit("2024-07-01").cast("date"))
     late = ex.facts.where(F.col("read_on") >= F.lit("2024-07-01").cast("date"))
-    wp.write_warehouse_table(spark, target, "fact_consumption", wh.fact_consumption(early, ex.calendar))
+    calendar = ex.calendar.where(F.col("date") < F.lit("2024-07-01").cast("date"))
+    wp.write_warehouse_table(spark, target, "dim_date", calendar)
+    wp.write_warehouse_table(spark, target, "fact_consumption", wh.fact_consumption(early, calendar))
     before = {r["reading_id"]: r["fact_id"] for r in _table(spark, target, "fact_consumption")}
-    batch = wh.with_date_id(late, ex.calendar, "read_on").select(
-        "reading_id", "date_id", "subscriber_id", "neighborhood_id", "consumption")
-    added = wp.append_facts(spark, target, batch)
-    assert wp.append_facts(spark, target, batch) == 0
+    added = wp.append_facts(spark, target, late)
+    assert wp.append_facts(spark, target, late) == 0
     after = {r["reading_id"]: r["fact_id"] for r in _table(spark, target, "fact_consumption")}
     assert all(after[k] == v for k, v in before.items())
     new_ids = sorted(after[k] for k in after if k not in before)
     m = len(before)
     assert new_ids == list(range(m + 1, m + added + 1))
     assert len(after) == ex.facts.count()
+    days = tb.read_current(spark, target, "dim_date")
+    assert days.count() == days.select("date_id").distinct().count() == days.select("date").distinct().count()
+    monthly = (tb.read_current(spark, target, "fact_consumption").join(days, "date_id")
+               .groupBy(F.trunc("date", "month").alias("month")).agg(F.sum("consumption").alias("total")))
+    expected = ex.facts.groupBy(F.trunc("read_on", "month").alias("month")).agg(F.sum("consumption").alias("total"))
+    assert_same_rows(monthly.collect(), expected.collect())
 
 
 def test_upsert_is_idempotent(spark, sf0001):
