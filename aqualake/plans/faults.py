@@ -48,24 +48,22 @@ def concurrency_peak(faults: DataFrame, neighborhoods: DataFrame, *, open_until:
                      neighborhoods_small: bool | None = None) -> DataFrame:
     """Per district, the most faults open at one instant and the first instant it happens.
 
-    A sweep over start (+1) and end (-1) events: at equal instants ends come
-    first, because intervals are half-open. The running sum per district is
+    A sweep over start (+1) and end (-1) events. Intervals are half-open, so
+    the events of one instant count together; they are summed first, and the
+    many faults still open end in one event. The running sum per district is
     range-split for busy districts, so no district is one task.
     """
     rows = faults.select("fault_id", "neighborhood_id", "started_at", "ended_at").distinct()
     end = F.coalesce(F.col("ended_at"), F.lit(open_until).cast("timestamp_ntz"))
     live = _with_district(rows, neighborhoods, neighborhoods_small).withColumn("_end", end) \
         .where(F.col("_end") > F.col("started_at"))
-    events = live.select("district", "fault_id", F.explode(F.array(
+    events = live.select("district", F.explode(F.array(
         F.struct(F.col("started_at").alias("t"), F.lit(1).alias("delta")),
         F.struct(F.col("_end").alias("t"), F.lit(-1).alias("delta")))).alias("e")) \
-        .select("district", "fault_id", "e.t", "e.delta")
-    run = running_aggregate(events, ["district"], ["t", "delta", "fault_id"], "delta", "open_now", agg="sum")
-    peaks = run.groupBy("district").agg(F.max("open_now").alias("peak_open"))
-    first = (run.join(F.broadcast(peaks), "district")  # one row per district: bounded by the neighborhoods
-             .where(F.col("open_now") == F.col("peak_open"))
-             .groupBy("district", "peak_open").agg(F.min("t").alias("peak_at")))
-    return first.select("district", F.col("peak_open").cast("long"), "peak_at")
+        .groupBy("district", "e.t").agg(F.sum("e.delta").alias("delta"))
+    run = running_aggregate(events, ["district"], ["t"], "delta", "open_now", agg="sum")
+    return (run.groupBy("district", F.col("open_now").cast("long").alias("open_now")).agg(F.min("t").alias("t"))
+            .groupBy("district").agg(F.max("open_now").alias("peak_open"), F.max_by("t", "open_now").alias("peak_at")))
 
 
 def fault_day_coverage(faults: DataFrame) -> DataFrame:

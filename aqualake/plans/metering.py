@@ -60,7 +60,7 @@ def running_register(readings: DataFrame, *, meters_small: bool | None = None) -
     ``min_by`` aggregate, so no meter is gathered into one task.
     """
     rd = _distinct(readings).withColumn("_c", F.coalesce(F.col("consumption"), F.lit(0).cast("decimal(10,2)")))
-    split = split_keys(readings, ["meter_id"], ORDER[0])
+    split = split_keys(readings, ["meter_id"], *ORDER)
     if split is None:
         # No meter needs splitting: opening and running total come from one window per meter.
         w = Window.partitionBy("meter_id").orderBy(*ORDER)

@@ -7,6 +7,7 @@ import random
 import subprocess
 import sys
 from decimal import Decimal
+from math import isqrt
 
 from pyspark.sql import functions as F
 
@@ -18,30 +19,53 @@ from aqualake.plans import metering as mt
 MOMENTS = "x decimal(10,2), n long, s decimal(38,0), q decimal(38,0)"
 
 
+def judged(threshold=2.0):
+    """Columns for the values and moments of a test table."""
+    n, s, q = F.col("n"), F.col("s"), F.col("q")
+    group = zs.group_columns(n, s, q)
+    return group | zs.value_columns(F.col("x"), n, s, group, threshold)
+
+
 def test_threshold_is_exact_on_either_side(spark):
     rng = random.Random(6)
     rows, wanted = [], []
-    for size in (6, 1000, 10 ** 5):
+    for size in (6, 1000, 10 ** 5, 10 ** 9, 10 ** 12):
         for _ in range(40):
             # Half of the group at one value and half at another, plus the judged value on either side of the threshold.
             a, b, k = rng.randrange(10 ** 6), rng.randrange(10 ** 8), size // 2
             n, s, q = 2 * k, k * (a + b), k * (a * a + b * b)
             variance = n * q - s * s
-            edge = (s + int((4 * n * variance / (n - 1)) ** 0.5)) // n
+            edge = (s + isqrt(4 * n * variance // (n - 1))) // n
             for x in (edge - 1, edge, edge + 1, edge + 2, a):
                 if 0 <= x < 10 ** 10:
                     rows.append((Decimal(x) / 100, n, Decimal(s), Decimal(q)))
                     wanted.append(variance > 0 and (n * x - s) ** 2 * (n - 1) >= 4 * n * variance)
     frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], f"i long, {MOMENTS}")
-    flag = zs.score_columns(F.col("x"), F.col("n"), F.col("s"), F.col("q"))["flag"]
+    flag = judged()["flag"]
     found = {r.i: r.flag for r in frame.select("i", flag.alias("flag")).collect()}
     assert [found[i] for i in range(len(rows))] == wanted and any(wanted) and not all(wanted)
 
 
+def test_other_thresholds_are_exact(spark):
+    rng = random.Random(8)
+    rows = []
+    for _ in range(300):
+        group = [rng.randrange(12) for _ in range(rng.randrange(1, 9))]
+        n, s, q = len(group), sum(group), sum(x * x for x in group)
+        rows.append((Decimal(group[0]) / 100, n, Decimal(s), Decimal(q), group[0]))
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], f"i long, {MOMENTS}, v long")
+    for t, u, threshold in ((9, 4, 1.5), (1, 1, 1), (3025, 2500, "1.1")):
+        flag = judged(threshold)["flag"]
+        for r in frame.select("v", "n", "s", "q", flag.alias("flag")).collect():
+            s, q = int(r.s), int(r.q)
+            variance = r.n * q - s * s
+            assert r.flag == (variance > 0 and u * (r.n * r.v - s) ** 2 * (r.n - 1) >= t * r.n * variance)
+
+
 def test_equal_values_of_a_large_group_are_never_flagged(spark):
     n, x = 10 ** 7, 123_456_789
     frame = spark.createDataFrame([(Decimal(x) / 100, n, Decimal(n * x), Decimal(n * x * x))], MOMENTS)
-    cols = zs.score_columns(F.col("x"), F.col("n"), F.col("s"), F.col("q"))
+    cols = judged()
     assert tuple(frame.select(cols["flag"], cols["z"], cols["std"]).first()) == (False, 0.0, 0.0)
 
 

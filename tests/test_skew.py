@@ -71,6 +71,20 @@ def test_range_split_running_aggregates_equal_a_plain_window(spark):
             assert_same_rows(got.select(*exp.columns).collect(), exp.collect())
 
 
+def test_one_busy_day_of_a_hot_key_is_split(spark):
+    df = _skewed(spark).withColumn("t", F.when(F.col("row_id") % 50 == 0, F.col("t")).otherwise(F.lit(500)))
+    ranged = with_ranges(df, ["k"], "t", "row_id", min_share=0.1, partitions=64).where("k = 1")
+    sizes = [r["count"] for r in ranged.groupBy("_rg").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 2 * 6000 / 64
+    w = Window.partitionBy("k").orderBy("t", "row_id")
+    lags = ordered_lags(df, ["k"], ["t", "row_id"], ["v"], k=2, min_share=0.1, partitions=64)
+    exp = df.select("*", F.lag("v", 1).over(w).alias("prev1_v"), F.lag("v", 2).over(w).alias("prev2_v"))
+    assert_same_rows(lags.select(*exp.columns).collect(), exp.collect())
+    run = running_aggregate(df, ["k"], ["t", "row_id"], "v", "run", min_share=0.1, partitions=64)
+    exp = df.withColumn("run", F.sum("v").over(w))
+    assert_same_rows(run.select(*exp.columns).collect(), exp.collect())
+
+
 def test_consecutive_ids_follow_the_order(spark):
     df = spark.range(0, 50000, 7).select((F.col("id") * 3 + 5).alias("x"))
     for materialize in (True, False):
