@@ -24,8 +24,11 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 # Elements that never have content or an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Elements around menus, headers, footers, sidebars and forms.
-SURROUNDINGS = frozenset("nav footer aside form menu dialog".split())
+# Elements around menus, footers and sidebars.
+SURROUNDINGS = frozenset("nav footer aside menu dialog".split())
+
+# Whole class and id names of the readers' comments, which also stand inside an article or main element.
+COMMENT_SECTIONS = frozenset("comment comments comment-list commentlist comments-area disqus_thread respond".split())
 
 # Words in class and id names of page furniture and of the article.
 FURNITURE_WORDS = frozenset(
@@ -51,16 +54,29 @@ SOME_STOP_WORDS = 0.20
 MANY_LINKS = 0.5
 SOME_LINKS = 0.2
 
+# An element with a larger share of the page's unlinked text is its layout, whatever its names say.
+LAYOUT_SHARE = 0.75
+
 _names = re.compile(r"[a-z]+").findall
 _words = re.compile(r"\w+").findall
 
 
+@dataclass
+class Mark:
+    """An element that looks like page furniture, the marked one around it, and what may speak for it."""
+
+    around: int
+    comments: bool = False
+    holds_article: bool = False
+
+
 @dataclass
 class Block:
     """A run of text between block elements, and where it stands."""
 
     inside: bool
     heading: bool
+    mark: int
     pieces: list[str] = field(default_factory=list)
     link_pieces: list[str] = field(default_factory=list)
 
@@ -70,13 +86,15 @@ class Block:
 
 
 class BlockReader(HTMLParser):
-    """Splits a page into blocks of text; leaves out hidden elements and page furniture."""
+    """Splits a page into blocks of text; leaves out hidden elements and menus, and marks what may be furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Open elements: name, whether it is left out, whether it belongs to the article.
-        self.open: list[tuple[str, bool, bool]] = []
+        # Number 0 stands for no mark.
+        self.marks = [Mark(0)]
+        # Open elements: name, whether it is left out, whether it belongs to the article, its nearest mark.
+        self.open: list[tuple[str, bool, bool, int]] = []
         self.block: Block | None = None
         self.links = 0
 
@@ -96,20 +114,30 @@ class BlockReader(HTMLParser):
             self.block.pieces.append(" ")
         if tag in VOID:
             return
-        _, out, inside = self.open[-1] if self.open else ("", False, False)
+        _, out, inside, mark = self.open[-1] if self.open else ("", False, False, 0)
         if not out:
-            names = {word for name, value in attrs if name in ("class", "id", "role") and value
-                     for word in _names(value.lower())}
-            out = tag in HIDDEN or tag in SURROUNDINGS or any(
+            out = tag in HIDDEN or tag in SURROUNDINGS or tag == "header" and not inside or any(
                 name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-            out = out or tag == "header" and not inside
-            out = out or tag not in ("html", "body", "article", "main") and bool(
-                names & FURNITURE_WORDS) and not names & ARTICLE_WORDS
-            out = out or "comment" in names or "comments" in names
-            inside = inside or tag in ("article", "main")
-        self.open.append((tag, out, inside))
+        if not out and tag in ("article", "main"):
+            inside = inside or not self.marks[mark].comments
+            self.keep_around(mark)
+        elif not out and tag not in ("html", "body"):
+            names = " ".join(value.lower() for name, value in attrs if name in ("class", "id", "role") and value)
+            comments = self.marks[mark].comments or not COMMENT_SECTIONS.isdisjoint(names.split())
+            words = set(_names(names))
+            if comments > self.marks[mark].comments or tag == "form" or (
+                    not inside and words & FURNITURE_WORDS and not words & ARTICLE_WORDS):
+                self.marks.append(Mark(mark, comments))
+                mark = len(self.marks) - 1
+        self.open.append((tag, out, inside, mark))
         self.links += tag == "a"
 
+    def keep_around(self, mark: int) -> None:
+        """Notes that the marked elements around an article hold it; one among readers' comments is a comment."""
+        while mark and not self.marks[mark].comments and not self.marks[mark].holds_article:
+            self.marks[mark].holds_article = True
+            mark = self.marks[mark].around
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
@@ -120,22 +148,40 @@ class BlockReader(HTMLParser):
             self.end_block()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                self.links -= sum(name == "a" for name, _, _ in self.open[at:])
+                self.links -= sum(name == "a" for name, *_ in self.open[at:])
                 del self.open[at:]
                 break
 
     def handle_data(self, data: str) -> None:
-        tag, out, inside = self.open[-1] if self.open else ("", False, False)
+        _, out, inside, mark = self.open[-1] if self.open else ("", False, False, 0)
         if out:
             return
         if not self.block:
-            heading = any(re.fullmatch("h[1-6]", name) for name, _, _ in self.open[-4:])
-            self.block = Block(inside, heading)
+            heading = any(re.fullmatch("h[1-6]", name) for name, *_ in self.open[-4:])
+            self.block = Block(inside, heading, mark)
         self.block.pieces.append(data)
         if self.links:
             self.block.link_pieces.append(data)
 
 
+def without_furniture(blocks: list[Block], marks: list[Mark]) -> list[Block]:
+    """Blocks that no mark speaks against.
+
+    A mark counts unless its element holds an article or most of the page's
+    text; that of readers' comments always counts.
+    """
+    sizes = [0] * len(marks)
+    for block in blocks:
+        sizes[block.mark] += len(block.text) - block.linked
+    for at in range(len(marks) - 1, 0, -1):
+        sizes[marks[at].around] += sizes[at]
+    against = [False]
+    for mark, own in zip(marks[1:], sizes[1:]):
+        layout = mark.holds_article or own > LAYOUT_SHARE * sizes[0]
+        against.append(against[mark.around] or mark.comments or not layout)
+    return [block for block in blocks if not against[block.mark]]
+
+
 def classify(block: Block) -> str:
     """First pass: good, bad, or short when the block alone doesn't tell.
 
@@ -168,7 +214,7 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
+    blocks = without_furniture(reader.blocks, reader.marks)
     if any(block.inside for block in blocks):
         blocks = [block for block in blocks if block.inside]
     labels = [classify(block) for block in blocks]
