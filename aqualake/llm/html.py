@@ -74,8 +74,9 @@ class Mark:
 class Block:
     """A run of text between block elements, and where it stands."""
 
-    inside: bool
+    article: int
     heading: bool
+    code: bool
     mark: int
     pieces: list[str] = field(default_factory=list)
     link_pieces: list[str] = field(default_factory=list)
@@ -93,8 +94,9 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         # Number 0 stands for no mark.
         self.marks = [Mark(0)]
-        # Open elements: name, whether it is left out, whether it belongs to the article, its nearest mark.
-        self.open: list[tuple[str, bool, bool, int]] = []
+        # Open elements: name, whether it is left out, number of its nearest article or main element, its nearest mark.
+        self.open: list[tuple[str, bool, int, int]] = []
+        self.articles = 0
         self.block: Block | None = None
         self.links = 0
 
@@ -114,22 +116,24 @@ class BlockReader(HTMLParser):
             self.block.pieces.append(" ")
         if tag in VOID:
             return
-        _, out, inside, mark = self.open[-1] if self.open else ("", False, False, 0)
+        _, out, article, mark = self.open[-1] if self.open else ("", False, 0, 0)
         if not out:
-            out = tag in HIDDEN or tag in SURROUNDINGS or tag == "header" and not inside or any(
+            out = tag in HIDDEN or tag in SURROUNDINGS or tag == "header" and not article or any(
                 name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         if not out and tag in ("article", "main"):
-            inside = inside or not self.marks[mark].comments
+            if not self.marks[mark].comments:
+                self.articles += 1
+                article = self.articles
             self.keep_around(mark)
         elif not out and tag not in ("html", "body"):
             names = " ".join(value.lower() for name, value in attrs if name in ("class", "id", "role") and value)
             comments = self.marks[mark].comments or not COMMENT_SECTIONS.isdisjoint(names.split())
             words = set(_names(names))
             if comments > self.marks[mark].comments or tag == "form" or (
-                    not inside and words & FURNITURE_WORDS and not words & ARTICLE_WORDS):
+                    not article and words & FURNITURE_WORDS and not words & ARTICLE_WORDS):
                 self.marks.append(Mark(mark, comments))
                 mark = len(self.marks) - 1
-        self.open.append((tag, out, inside, mark))
+        self.open.append((tag, out, article, mark))
         self.links += tag == "a"
 
     def keep_around(self, mark: int) -> None:
@@ -153,12 +157,13 @@ class BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, out, inside, mark = self.open[-1] if self.open else ("", False, False, 0)
+        _, out, article, mark = self.open[-1] if self.open else ("", False, 0, 0)
         if out:
             return
         if not self.block:
             heading = any(re.fullmatch("h[1-6]", name) for name, *_ in self.open[-4:])
-            self.block = Block(inside, heading, mark)
+            code = any(name == "pre" for name, *_ in self.open[-4:])
+            self.block = Block(article, heading, code, mark)
         self.block.pieces.append(data)
         if self.links:
             self.block.link_pieces.append(data)
@@ -182,43 +187,61 @@ def without_furniture(blocks: list[Block], marks: list[Mark]) -> list[Block]:
     return [block for block in blocks if not against[block.mark]]
 
 
-def classify(block: Block) -> str:
+def count_words(block: Block) -> tuple[int, int]:
+    """Stop words and all words of a block."""
+    words = _words(block.text.lower())
+    return sum(word in STOP_WORDS for word in words), len(words)
+
+
+def classify(blocks: list[Block]) -> list[str]:
     """First pass: good, bad, or short when the block alone doesn't tell.
 
-    Blocks inside an article element lean to the text: only links speak against them.
+    Stop words decide only on a page that is dense in them as a whole. Another
+    page is in a language without a list here, so length and links decide.
     """
-    links = block.linked / len(block.text)
-    if links > MANY_LINKS:
-        return "bad"
-    if "\N{COPYRIGHT SIGN}" in block.text and len(block.text) < LONG and not block.inside:
-        return "bad"
-    if len(block.text) < SHORT or block.heading:
-        return "short"
-    if block.inside:
-        return "good"
-    words = _words(block.text.lower())
-    density = sum(word in STOP_WORDS for word in words) / max(len(words), 1)
-    if density >= MANY_STOP_WORDS or density >= SOME_STOP_WORDS and links <= SOME_LINKS:
-        return "good"
-    return "short" if density >= SOME_STOP_WORDS / 2 and links <= SOME_LINKS else "bad"
+    links = [block.linked / len(block.text) for block in blocks]
+    long = {at: count_words(block) for at, block in enumerate(blocks)
+            if len(block.text) >= SHORT and links[at] <= MANY_LINKS and not block.heading and not block.code}
+    stops, words = (sum(counts) for counts in zip((0, 0), *long.values()))
+    listed = stops >= SOME_STOP_WORDS * words
+
+    def label(at: int, block: Block) -> str:
+        if links[at] > MANY_LINKS:
+            return "bad"
+        if "\N{COPYRIGHT SIGN}" in block.text and len(block.text) < LONG and not block.article:
+            return "bad"
+        if at not in long:
+            return "short"
+        few_links = links[at] <= SOME_LINKS
+        if not listed:
+            return "good" if few_links else "short"
+        density = long[at][0] / max(long[at][1], 1)
+        if density >= MANY_STOP_WORDS or density >= SOME_STOP_WORDS and few_links:
+            return "good"
+        # A few words of an article can lack stop words by chance.
+        doubtful = density >= SOME_STOP_WORDS / 2 or block.article and len(block.text) < LONG
+        return "short" if doubtful and few_links else "bad"
+
+    return [label(at, block) for at, block in enumerate(blocks)]
 
 
 def main_text(html: str) -> str:
     """The page's article, one line per block.
 
     In a second pass every undecided block takes the label of the nearest
-    decided one; a heading looks ahead, and at equal distance good wins. With
-    no decided block at all, undecided blocks count as text.
+    decided one; a heading looks ahead, and at equal distance good wins. An
+    undecided block also counts as text when its article or main element has a
+    good block, or when it is in such an element and the page has no good block.
+    With no decided block at all, undecided blocks count as text.
     """
     reader = BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
     blocks = without_furniture(reader.blocks, reader.marks)
-    if any(block.inside for block in blocks):
-        blocks = [block for block in blocks if block.inside]
-    labels = [classify(block) for block in blocks]
+    labels = classify(blocks)
     decided = [at for at, label in enumerate(labels) if label != "short"]
+    texts = {block.article for block, label in zip(blocks, labels) if label == "good"}
     before = [None] * len(labels)
     after = [None] * len(labels)
     last = None
@@ -233,13 +256,13 @@ def main_text(html: str) -> str:
     def good(at: int) -> bool:
         if labels[at] != "short":
             return labels[at] == "good"
-        if not decided:
+        if not decided or blocks[at].article and (not texts or blocks[at].article in texts):
             return True
         near = [n for n in (before[at], after[at]) if n is not None]
         if blocks[at].heading and after[at] is not None:
             near = [after[at]]
         closest = min(abs(n - at) for n in near)
-        return blocks[at].inside or any(labels[n] == "good" for n in near if abs(n - at) == closest)
+        return any(labels[n] == "good" for n in near if abs(n - at) == closest)
 
     return "\n".join(block.text for at, block in enumerate(blocks) if good(at))
 
