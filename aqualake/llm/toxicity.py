@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqualake.llm.texts import text_function
+from aqualake.operators.skew import broadcast_if_small
 
 # Rows of each class the model learns from at most; a fixed pseudo-random choice when there are more.
 TRAINING_ROWS = 3000
 
+# Log-odds are counted in bins of this width to find the thresholds.
+BIN = 1 / 64
+
 SLOTS = 1 << 15
 DIMENSIONS = 12
 WIDTHS = (1, 2, 3)
@@ -154,10 +158,9 @@ class Reader:
 
 
 def train(texts: list[str], labels: list[int], rate: float = 0.1, batch: int = 16) -> Model:
-    """Fits the model with Adagrad and calibrates a threshold for each language on a fifth of the texts."""
+    """Fits the model's weights with Adagrad."""
     model = Model()
     wanted = np.array(labels, np.float32)
-    calibration = np.arange(len(texts)) % 5 == 0
     number = Numbers()
     rows = [np.array([number[word] for word in _words(text.lower())] + NO_WORDS, np.int32) for text in texts]
     slots = np.array([(0,) * (1 + len(PREFIXES)), *map(word_slots, number)])
@@ -168,7 +171,7 @@ def train(texts: list[str], labels: list[int], rate: float = 0.1, batch: int = 1
         seen[name] += change ** 2
         getattr(model, name)[...] -= rate * change / np.sqrt(seen[name])
 
-    learning = [at for at in np.flatnonzero(~calibration) if len(rows[at]) > len(NO_WORDS)]
+    learning = [at for at, row in enumerate(rows) if len(row) > len(NO_WORDS)]
     rare = float(np.sqrt((wanted == 0).sum() / max(wanted.sum(), 1)))
     random = np.random.default_rng(11)
     for _ in range(max(EPOCHS, TEXTS_READ // max(len(learning), 1)) if learning else 0):
@@ -212,29 +215,45 @@ def train(texts: list[str], labels: list[int], rate: float = 0.1, batch: int = 1
             adjust("output", (error[:, None, None] * active).sum(0))
             adjust("offset", error.sum(keepdims=True))
 
-    reader = Reader(model)
-    judged = [reader.read(text) for text, own in zip(texts, calibration) if own]
-    raw, languages = np.array([r for r, _ in judged]), np.array([language for _, language in judged])
-    wanted = wanted[calibration]
-    usual = best_threshold(raw, wanted, 0.0)
-    for language in STOP_WORDS:
-        own = languages == language
-        model.thresholds[language] = best_threshold(raw[own], wanted[own], usual)
     return model
 
 
-def best_threshold(raw: np.ndarray, wanted: np.ndarray, usual: float) -> float:
-    """The log-odds that separate the classes with the best F1; the middle of the gap around it.
+def best_threshold(bins: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The log-odds that separate the classes with the best F1, given each bin's weight of either class.
 
-    With fewer than ten toxic texts to judge by, the usual threshold is kept.
+    It lies in the middle of the gap below the last bin that counts as toxic.
     """
-    if wanted.sum() < 10 or wanted.all():
-        return usual
-    order = np.argsort(-raw, kind="stable")
-    hits = np.cumsum(wanted[order])
-    f1 = 2 * hits / (np.arange(1, len(raw) + 1) + wanted.sum())
+    order = np.argsort(-bins, kind="stable")
+    hits = np.cumsum(toxic[order])
+    f1 = 2 * hits / (np.cumsum(clean[order] + toxic[order]) + toxic.sum())
     at = int(f1.argmax())
-    return float((raw[order[at]] + raw[order[min(at + 1, len(raw) - 1)]]) / 2)
+    last = bins[order[at]]
+    below = bins[order[at + 1]] if at + 1 < len(bins) else last - 1
+    return float(last + below + 1) / 2 * BIN
+
+
+def thresholds(counts: list[tuple[str, int, int, int]], sampled: dict[int, int]) -> dict[str, float]:
+    """A threshold for each language from rows of language, bin, label and number of texts.
+
+    ``sampled`` has the number of texts of each label that the model learned
+    from. They are missing in the counts, so the others of their label count
+    for them: the classes then weigh as in the whole corpus. A language with
+    fewer than ten toxic texts, or none that is clean, gets the threshold of all.
+    """
+    languages = np.array([language for language, *_ in counts])
+    bins, labels, texts = (np.array([row[at] for row in counts], np.float64) for at in (1, 2, 3))
+    weights = {label: 1 + sampled[label] / max(texts[labels == label].sum(), 1) for label in (0, 1)}
+
+    def best(own: np.ndarray, usual: float) -> float:
+        toxic = own & (labels == 1)
+        if texts[toxic].sum() < 10 or not (own & (labels == 0)).any():
+            return usual
+        each, at = np.unique(bins[own], return_inverse=True)
+        sums = [np.bincount(at, texts[own] * (labels[own] == label) * weights[label], len(each)) for label in (0, 1)]
+        return best_threshold(each, *sums)
+
+    usual = best(np.ones(len(counts), bool), 0.0)
+    return {language: best(languages == language, usual) for language in STOP_WORDS}
 
 
 def held_out(id_col: Column) -> Column:
@@ -242,21 +261,49 @@ def held_out(id_col: Column) -> Column:
     return F.crc32(F.coalesce(id_col.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
-                  rows: int = TRAINING_ROWS) -> list[tuple[str, int]]:
-    """Up to ``rows`` labelled texts of each class, chosen by a hash of the id, never from the held-out fifth."""
-    known = (labels.select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic"))
-             .where(F.col("toxic").isin(0, 1) & ~held_out(F.col("_id")))
-             .groupBy("_id").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"))
-             .where(F.col("toxic") == F.col("least")).drop("least"))
-    order = F.xxhash64("_id", F.lit(1))
-    chosen = [known.where(F.col("toxic") == value).orderBy(order, "_id").limit(rows) for value in (0, 1)]
-    chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
-    found = (docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-             .join(chosen, "_id").dropDuplicates(["_id"]).orderBy(order, "_id"))
+def known_labels(labels: DataFrame, id_col: str) -> DataFrame:
+    """Ids with one undisputed label, without the held-out fifth."""
+    return (labels.select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic"))
+            .where(F.col("toxic").isin(0, 1) & ~held_out(F.col("_id")))
+            .groupBy("_id").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"))
+            .where(F.col("toxic") == F.col("least")).drop("least"))
+
+
+def training_ids(known: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """Up to ``rows`` labelled ids of each class, chosen by a hash; at least a fifth is left for the thresholds."""
+    free = known.where(F.pmod(F.xxhash64("_id", F.lit(2)), F.lit(5)) != 0)
+    chosen = [free.where(F.col("toxic") == value).orderBy(F.xxhash64("_id", F.lit(1)), "_id").limit(rows)
+              for value in (0, 1)]
+    return chosen[0].unionByName(chosen[1])
+
+
+def training_rows(docs: DataFrame, chosen: DataFrame) -> list[tuple[str, int]]:
+    """Texts and labels of the chosen ids, one for each id."""
+    found = (docs.join(F.broadcast(chosen), "_id").dropDuplicates(["_id"])
+             .orderBy(F.xxhash64("_id", F.lit(1)), "_id"))
     return [(row.text, row.toxic) for row in found.toLocalIterator()]
 
 
+def score_counts(docs: DataFrame, known: DataFrame, model: Model) -> list[tuple[str, int, int, int]]:
+    """Number of labelled texts by guessed language, bin of log-odds and label."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    item = pa.struct([("language", pa.string()), ("bin", pa.int32())])
+
+    def setup():
+        read = shared.value.reader.read
+
+        def place(text: str) -> dict:
+            raw, language = read(text)
+            return {"language": language, "bin": int(np.floor(np.clip(raw, -30, 30) / BIN))}
+
+        return lambda texts: pa.array(map(place, texts), item)
+
+    place = text_function("struct<language: string, bin: int>", setup)
+    placed = docs.join(broadcast_if_small(known), "_id").select("toxic", place("text").alias("at"))
+    counts = placed.groupBy("at.language", "at.bin", "toxic").agg(F.count(F.lit(1)).alias("n")).collect()
+    return sorted((row.language, row.bin, row.toxic, row.n) for row in counts)
+
+
 def scorer(spark: SparkSession, model: Model) -> Callable[..., Column]:
     """Column function: text to a toxicity score from 0 to 1; from 0.5 on a text counts as toxic."""
     shared = spark.sparkContext.broadcast(model)
@@ -269,10 +316,20 @@ def scorer(spark: SparkSession, model: Model) -> Callable[..., Column]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
-    """A model trained on the labelled part of ``docs``. Without labels of both classes it rejects nothing."""
-    rows = training_rows(docs, labels, id_col, text_col)
-    if len({toxic for _, toxic in rows}) < 2:
+    """A model trained on the labelled part of ``docs``. Without labels of both classes it rejects nothing.
+
+    A bounded sample gives the weights; all other labelled texts give the thresholds.
+    """
+    docs = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    known = known_labels(labels, id_col)
+    chosen = training_ids(known)
+    rows = training_rows(docs, chosen)
+    sampled = {value: sum(toxic == value for _, toxic in rows) for value in (0, 1)}
+    if not all(sampled.values()):
         model = Model()
         model.output[:], model.offset[:] = 0, -5
         return model
-    return train([text for text, _ in rows], [toxic for _, toxic in rows])
+    model = train([text for text, _ in rows], [toxic for _, toxic in rows])
+    others = known.join(F.broadcast(chosen.select("_id")), "_id", "left_anti")
+    model.thresholds = thresholds(score_counts(docs, others, model), sampled)
+    return model

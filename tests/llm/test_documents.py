@@ -224,3 +224,29 @@ def test_toxicity_is_learned_for_unseen_texts(spark):
     assert {r.doc_id for r in unseen} == {i for i in range(900) if crc32(str(i).encode()) % 5 == 0}
     right = [(r.score >= 0.5) == (r.doc_id % 4 == 0) for r in unseen]
     assert np.mean(right) > 0.95
+
+
+def test_toxicity_thresholds_weigh_classes_as_the_corpus_does(spark, monkeypatch):
+    monkeypatch.setattr(toxicity.training_ids, "__defaults__", (60,))
+    rng = random.Random(6)
+    rows = [(i, f"{sentence(rng, 20)} {'vorgak' if i % 10 == 0 or i % 7 == 0 else ''}") for i in range(3000)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    known = toxicity.known_labels(labels, "doc_id")
+    chosen = {r._id for r in toxicity.training_ids(known).collect()}
+    seen = []
+    monkeypatch.setattr(toxicity, "thresholds", lambda counts, sampled: seen.append((counts, sampled)) or {})
+    toxicity.fit(frame(spark, rows), labels)
+    counts, sampled = seen[0]
+    wanted = [i for i, _ in rows if crc32(str(i).encode()) % 5 and i not in chosen]
+    assert sampled == {0: 60, 1: 60}
+    assert [sum(n for *_, label, n in counts if label == value) for value in (0, 1)] == [
+        sum((i % 10 == 0) == value for i in wanted) for value in (0, 1)]
+
+
+def test_threshold_is_the_best_for_the_whole_corpus():
+    # Bin 9 has more toxic than clean texts only when the classes weigh alike.
+    counts = [("en", 20, 1, 60), ("en", 9, 1, 40), ("en", 9, 0, 150), ("en", 0, 0, 850), ("fr", 3, 1, 2)]
+    found = toxicity.thresholds(counts, {0: 0, 1: 0})
+    assert 9 * toxicity.BIN < found["en"] <= 20 * toxicity.BIN and found["fr"] == found["en"]
+    found = toxicity.thresholds(counts, {0: 0, 1: 918})
+    assert 0 < found["en"] <= 9 * toxicity.BIN
