@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqualake.llm import bpe, decontaminate, exact, html, secrets, simhash, token_counts, toxicity, urls, warc
+from aqualake.llm import (
+    bpe, decontaminate, exact, html, mixing, secrets, simhash, token_counts, toxicity, urls, warc,
+)
 from aqualake.llm.texts import table
 
 
@@ -90,3 +92,8 @@ def token_budget(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counts = token_counts.count_tokens(table(spark, root, "documents"), token_counts.read_definition(spark, path))
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that a mix of all sources by weight takes, with the target of its source."""
+    return mixing.mix_sources(table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
