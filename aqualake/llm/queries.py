@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqualake.llm import (
-    bpe, decontaminate, exact, html, mixing, secrets, simhash, token_counts, toxicity, urls, warc,
+    bpe, decontaminate, exact, html, mixing, periodic, secrets, simhash, token_counts, toxicity, urls, warc,
 )
 from aqualake.llm.texts import table
 
@@ -97,3 +97,17 @@ def token_budget(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that a mix of all sources by weight takes, with the target of its source."""
     return mixing.mix_sources(table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests of all and of the rest."""
+    found = periodic.find_runs(docs)
+    # Runs come in order of start, then period, so the first of several equally good ones stays.
+    best = F.reduce("runs", F.try_element_at("runs", F.lit(1)), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.call_function("div", F.col("best.length") * 1000, F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
