@@ -34,11 +34,6 @@ def year_month(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def year_month_of(year: Column, month: Column) -> Column:
-    """'YYYY-MM' from integer year and month parts."""
-    return F.concat(year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
-
-
 def calendar_columns(day: Column) -> dict[str, Column]:
     """year, month, month_name, quarter and season of a date."""
     m = F.month(day)

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
-
 
 def hundredths(amount: Column) -> Column:
     """A decimal(10,2) amount as an exact integer number of hundredths."""
@@ -69,8 +67,3 @@ def duration_hours(start: Column, end: Column) -> Column:
     q = floor_div(F.abs(micros) * 2 + F.lit(unit), F.lit(2 * unit))
     signed = F.when(micros < 0, -q).otherwise(q)
     return (signed.cast("decimal(38,0)") / 100).cast("decimal(10,2)")
-
-
-def fractional_hours(start: Column, end: Column) -> Column:
-    """Unrounded hours from ``start`` to ``end`` as a double."""
-    return duration_micros(start, end) / F.lit(float(MICROS_PER_HOUR))

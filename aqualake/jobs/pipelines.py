@@ -8,7 +8,7 @@ from aqualake.jobs import Extract
 from aqualake.pipelines import ingest as ing
 from aqualake.pipelines import warehouse as wp
 from aqualake.plans import anomaly as det
-from aqualake.session import lasting_dir, run_dir
+from aqualake.session import checkpointed, lasting_dir, run_dir
 from aqualake.sources import tables as tb
 
 
@@ -28,12 +28,15 @@ def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Score the extract's consumption facts, replace the stored anomalies table and return it as stored.
+    """Score the extract's consumption facts, replace the anomalies table kept for the extract and return it.
 
-    The rows read and flagged are kept with the table's version.
+    The rows read and flagged are kept with the table's version. The table has
+    a place of its own: its calendar keys are those of the present extract,
+    which a warehouse built earlier may not share.
     """
     ex = Extract(spark, root)
-    target = lasting_dir(spark, "warehouse", root)
-    anomalies = det.detect_anomalies(ex.dated_facts, groups_small=ex.small_subscribers)
-    tb.write_version(spark, target, "anomalies", anomalies, rows_read=ex.facts.count())
+    target = lasting_dir(spark, "anomalies", root)
+    facts = checkpointed(ex.dated_facts)
+    anomalies = det.detect_anomalies(facts, groups_small=ex.small_subscribers)
+    tb.write_version(spark, target, "anomalies", anomalies, rows_read=facts.count())
     return tb.read_current(spark, target, "anomalies")

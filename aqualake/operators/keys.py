@@ -1,10 +1,10 @@
 """Consecutive surrogate keys without a single-task global sort.
 
-Rows are cut into equal-width ranges of the ordering column; each range is
-counted, the cumulative counts give each range its first id, and rows are
-numbered within their range. The range bounds and counts are scalar
-subqueries and a table of one row per range, so the whole numbering is one
-lazy plan, and only the range table is broadcast.
+Rows are cut into ranges of the ordering column that hold about equally many
+rows, however its values are spread: the borders are quantiles of a sample.
+Each range is counted, the cumulative counts give each range its first id, and
+rows are numbered within their range. The sample only shapes the ranges; the
+ids don't depend on it.
 """
 
 from __future__ import annotations
@@ -12,10 +12,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqualake.operators.skew import shuffle_partitions
 from aqualake.session import checkpointed
 
 ROWS_PER_RANGE = 2_000_000
 
+# The borders travel with the plan, so past this number ranges hold more rows instead.
+MAX_RANGES = 10_000
+
+# Rows that the borders are taken from, for each range.
+SAMPLED_PER_RANGE = 100
+
+
+def range_borders(df: DataFrame, col: str, ranges: int, rows: int) -> list[int]:
+    """Ascending first values of all but the first of ``ranges`` ranges with about equally many of ``rows`` rows."""
+    share = min(1.0, ranges * SAMPLED_PER_RANGE / max(rows, 1))
+    sample = df.select(F.col(col).cast("long").alias("v"))
+    sample = sample.sample(share, seed=1) if share < 1 else sample
+    cuts = [cut / ranges for cut in range(1, ranges)]
+    found = sample.agg(F.percentile_approx("v", cuts, 20 * max(ranges, 500))).first()[0] if cuts else []
+    return sorted(set(found or []))
+
+
+def range_of(value: Column, borders: list[int]) -> Column:
+    """The number of borders up to ``value``, by binary search."""
+    if not borders:
+        return F.lit(0)
+    steps = [1 << bit for bit in reversed(range(len(borders).bit_length()))]
+    table = F.lit(borders).cast("array<bigint>")
+    return F.reduce(F.lit(steps).cast("array<int>"), F.lit(0), lambda low, step: F.when(
+        F.get(table, low + step - 1) <= value, low + step).otherwise(low))
+
+
+def with_key_ranges(df: DataFrame, order_col: str, *, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``_range``, ascending with ``order_col``: one for each shuffle partition, more for a large table."""
+    rows = df.count()
+    ranges = min(max(shuffle_partitions(df), -(-rows // rows_per_range)), MAX_RANGES)
+    return df.withColumn("_range", range_of(F.col(order_col), range_borders(df, order_col, ranges, rows)))
+
 
 def assign_consecutive_ids(
     df: DataFrame,
@@ -26,33 +60,18 @@ def assign_consecutive_ids(
     rows_per_range: int = ROWS_PER_RANGE,
     materialize: bool = True,
 ) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ascending ``order_col`` (a unique numeric column).
+    """Number rows ``start, start+1, ...`` in ascending ``order_col`` (a unique whole number).
 
     ``start`` may be a Column, e.g. a scalar subquery for the current maximum plus one.
-    Numbering needs two passes (range counts, then rows), so by default the
-    input is first checkpointed to the shared checkpoint folder and both
-    passes read that instead of recomputing the input. With
-    ``materialize=False`` the plan stays lazy and the input is computed per pass.
+    Numbering reads the input several times, so by default it is first
+    checkpointed to the shared checkpoint folder. ``materialize=False`` is for
+    an input that already reads from a checkpoint or table.
     """
     if materialize:
         df = checkpointed(df)
-        row = df.agg(F.min(order_col).cast("long").alias("lo"), F.max(order_col).cast("long").alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
-        if not row["n"]:
-            return df.withColumn(id_col, F.lit(None).cast("bigint"))
-        lo, hi, n = F.lit(row["lo"]), F.lit(row["hi"]), F.lit(row["n"])
-    else:
-        stats = df.agg(F.struct(F.min(order_col).cast("long").alias("lo"),
-                                F.max(order_col).cast("long").alias("hi"),
-                                F.count(F.lit(1)).alias("n"))).scalar()
-        lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    # At least one range per shuffle partition, and no range above rows_per_range rows on average.
-    ranges = F.greatest(F.lit(parts), F.ceil(n / F.lit(rows_per_range))).cast("long")
-    width = F.floor((hi - lo) / ranges).cast("long") + 1
-    tagged = df.withColumn("_range", F.floor((F.col(order_col) - lo) / width).cast("long"))
+    tagged = with_key_ranges(df, order_col, rows_per_range=rows_per_range)
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per range (about n / rows_per_range rows): a single-partition prefix sum is cheap.
+    # One row per range: a single-partition prefix sum is cheap.
     offsets = counts.select(
         "_range",
         F.coalesce(F.sum("_cnt").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),

@@ -56,10 +56,10 @@ def resolved_readings(ex: Extract) -> DataFrame:
                                meters_small=ex.small_meters)
 
 
-def warehouse_tables(ex: Extract) -> dict[str, Callable[[], DataFrame]]:
+def warehouse_tables(ex: Extract, calendar: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """Plans of every warehouse table, by name, in load order.
 
-    Readings are deduplicated and resolved once; that result is checkpointed
+    ``calendar`` gives the calendar to date facts by. Readings are deduplicated and resolved once; that result is checkpointed
     to the shared folder on first use, and both the consumption fact and the
     quarantine read it, so the readings are shuffled once per build.
     """
@@ -72,14 +72,14 @@ def warehouse_tables(ex: Extract) -> dict[str, Callable[[], DataFrame]]:
 
     def facts() -> DataFrame:
         rows = resolved().where(F.col("_reason").isNull()).select(*wh.FACT_COLUMNS)
-        return wh.fact_consumption(rows, ex.calendar, materialize=False)
+        return wh.fact_consumption(rows, calendar(), materialize=False)
 
     return {
         "dim_neighborhood": lambda: ex.dim_neighborhood,
         "dim_subscriber": lambda: ex.dim_subscriber,
         "dim_date": lambda: ex.calendar,
         "fact_consumption": facts,
-        "fact_fault": lambda: wh.fact_fault(ex.fault_facts, ex.calendar),
+        "fact_fault": lambda: wh.fact_fault(ex.fault_facts, calendar()),
         "quarantine": lambda: quarantine(ex, resolved()),
     }
 
@@ -130,7 +130,7 @@ class Build:
     def __init__(self, spark: SparkSession, root: str, target: str, name: str | None = None):
         self.spark, self.target = spark, target
         self.extract = Extract(spark, root)
-        self.plans = warehouse_tables(self.extract)
+        self.plans = warehouse_tables(self.extract, self.calendar)
         self.notes = f"{target}/_builds/{name or self._next_name()}"
         self.done = {}
         for table in WAREHOUSE_ORDER if name else ():
@@ -151,6 +151,12 @@ class Build:
         noted = tb.read_if_whole(spark, f"{target}/_builds/{names[-1]}/input.json") if names else None
         return cls(spark, root, target, names[-1]) if noted == {"input": input_fingerprint(spark, root)} else None
 
+    def calendar(self) -> DataFrame:
+        """The calendar as this build wrote it, so facts don't derive it from all readings again."""
+        if "dim_date" not in self.done:
+            self.write("dim_date")
+        return self.spark.read.parquet(*self.done["dim_date"]["paths"])
+
     def write(self, table: str) -> None:
         self.done[table] = tb.store_version(self.target, table, self.plans[table]())
         write_marker(self.spark, f"{self.notes}/{table}.json", self.done[table])

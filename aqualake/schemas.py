@@ -157,14 +157,6 @@ OPERATIONAL_RULES: dict[str, TableRule] = {
 
 OPERATIONAL_TABLES = tuple(OPERATIONAL_RULES)
 
-WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
-    "dim_neighborhood": DIM_NEIGHBORHOOD,
-    "dim_subscriber": DIM_SUBSCRIBER,
-    "dim_date": DIM_DATE,
-    "fact_consumption": FACT_CONSUMPTION,
-    "fact_fault": FACT_FAULT,
-}
-
 # Columns the warehouse requires to be filled, including the consumption that facts need.
 WAREHOUSE_REQUIRED = {
     "neighborhoods": ("neighborhood_id", "neighborhood_name", "district"),

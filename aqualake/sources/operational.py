@@ -8,7 +8,6 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from aqualake.schemas import OPERATIONAL_RULES
 
@@ -25,13 +24,3 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def read_operational(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All five operational tables, keyed by table name."""
     return {name: read_table(spark, root, name) for name in OPERATIONAL_RULES}
-
-
-def scan_columns(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame:
-    """Chosen columns of a table; only those columns are read from storage."""
-    return read_table(spark, root, table).select(*columns)
-
-
-def lookup_table(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:
-    """A small literal table (codes, labels, fixed mappings) as a DataFrame."""
-    return spark.createDataFrame(rows, schema)

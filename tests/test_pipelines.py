@@ -248,7 +248,7 @@ def test_detector_replaces_its_table_and_counts_what_it_read(spark, sf0001):
     from aqualake.jobs import pipelines as pj
     from aqualake.session import lasting_dir
     first, second = pj.detect_anomalies(spark, sf0001), pj.detect_anomalies(spark, sf0001)
-    version = tb.published(spark, lasting_dir(spark, "warehouse", sf0001), "anomalies")
+    version = tb.published(spark, lasting_dir(spark, "anomalies", sf0001), "anomalies")
     assert first.inputFiles() != second.inputFiles()
     assert version["rows"] == second.count() == first.count()
     assert version["rows_read"] == Extract(spark, sf0001).facts.count()

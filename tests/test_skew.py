@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aqualake.operators.keys import assign_consecutive_ids
+from aqualake.operators.keys import assign_consecutive_ids, with_key_ranges
 from aqualake.operators.sequence import ordered_lags, running_aggregate, with_ranges
 from aqualake.operators.skew import hot_keys, salted_join
 from aqualake.plans import anomaly as det
@@ -93,6 +95,19 @@ def test_consecutive_ids_follow_the_order(spark):
         assert [s for _, s in rows] == list(range(1, len(rows) + 1))
 
 
+@pytest.mark.parametrize("spread", ["one far off", "dense and sparse", "negative"])
+def test_key_ranges_are_even_at_any_spread_of_ids(spark, spread):
+    ids = {"one far off": list(range(100_000)) + [10**12],
+           "dense and sparse": list(range(90_000)) + [10**6 + at**3 for at in range(20_000)],
+           "negative": [-(at**2) for at in range(50_000)]}[spread]
+    df = spark.createDataFrame(pd.DataFrame({"x": ids}))
+    sizes = [row["count"] for row in with_key_ranges(df, "x", rows_per_range=2000).groupBy("_range").count().collect()]
+    assert len(sizes) >= len(ids) / 2000 - 1 and max(sizes) <= 2 * len(ids) / len(sizes)
+    rows = assign_consecutive_ids(df, "x", "seq", rows_per_range=2000).orderBy("seq").collect()
+    assert [(row.x, row.seq) for row in rows] == list(zip(sorted(ids), range(1, len(ids) + 1)))
+    assert assign_consecutive_ids(df.limit(0), "x", "seq").collect() == []
+
+
 def test_fact_rows_through_the_salted_path_equal_the_broadcast_path(spark, sf0001):
     ex = Extract(spark, sf0001)
     broadcast = wh.fact_rows(ex.readings, ex.meters, ex.subscribers, ex.neighborhoods, meters_small=True)
