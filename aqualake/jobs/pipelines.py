@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aqualake.jobs import Extract
+from aqualake.pipelines import dashboard as dash
 from aqualake.pipelines import ingest as ing
 from aqualake.pipelines import warehouse as wp
 from aqualake.plans import anomaly as det
@@ -27,6 +28,11 @@ def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     return wp.nightly_refresh(spark, root, lasting_dir(spark, "warehouse", root))
 
 
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the extract's warehouse and every report stored with it; all measures of the dashboard."""
+    return dash.refresh_dashboard(spark, root, lasting_dir(spark, "warehouse", root))
+
+
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Score the extract's consumption facts, replace the anomalies table kept for the extract and return it.
 

@@ -85,7 +85,8 @@ def assign_consecutive_ids(
     )
 
 
-def continue_ids(df: DataFrame, order_col: str, id_col: str, existing: DataFrame) -> DataFrame:
-    """Number new rows after the largest ``id_col`` of ``existing`` (from 1 when it is empty)."""
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
-    return assign_consecutive_ids(df, order_col, id_col, start=top + 1)
+def continue_ids(df: DataFrame, order_col: str, id_col: str, existing: DataFrame | None = None, *,
+                 materialize: bool = True) -> DataFrame:
+    """Number new rows after the largest ``id_col`` of ``existing``, from 1 without any."""
+    top = existing.agg(F.max(id_col)).first()[0] if existing is not None else None
+    return assign_consecutive_ids(df, order_col, id_col, start=(top or 0) + 1, materialize=materialize)

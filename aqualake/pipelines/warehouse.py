@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqualake.jobs import Extract
-from aqualake.operators.keys import continue_ids
-from aqualake.operators.skew import MAX_BROADCAST_ROWS, capped_counts
+from aqualake.operators.skew import MAX_BROADCAST_ROWS, capped_counts, fits_broadcast, lookup_join
 from aqualake.pipelines import validation as v
 from aqualake.plans import anomaly as det
 from aqualake.plans import warehouse as wh
@@ -218,27 +217,84 @@ def nightly_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
     return _audit(spark, [(r["table_name"], r["row_count"]) for r in audit] + [("anomalies", flagged)])
 
 
+def not_loaded(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of a batch whose ``key`` is not among the stored ones.
+
+    The stored table is large and the batch small, so the batch's keys are sent
+    to the stored rows, and only what they find there comes back.
+    """
+    keys = batch.select(key).distinct()
+    found = lookup_join(stored.select(key), keys, [key], "left_semi", right_small=fits_broadcast(keys), skewed=False)
+    return batch.join(found, key, "left_anti").select(*batch.columns)
+
+
+def extend_tables(spark: SparkSession, warehouse: str, additions: dict[str, DataFrame]) -> dict[str, int]:
+    """Add rows to stored tables, all current at once; returns how many each table got. Stored rows aren't rewritten."""
+    added, changes = {}, {}
+    for table, rows in additions.items():
+        before = tb.published(spark, warehouse, table)["rows"]
+        version = tb.extended_version(spark, warehouse, table, rows)
+        added[table] = version["rows"] - before
+        if added[table]:
+            changes[table] = version
+    if changes:
+        tb.publish(spark, warehouse, changes)
+    return added
+
+
+def extended_calendar(spark: SparkSession, warehouse: str, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored calendar with ``days`` (column ``date``) it lacks, and these new rows alone."""
+    calendar = tb.read_current(spark, warehouse, "dim_date")
+    unseen = checkpointed(wh.unseen_days(days, calendar))
+    return calendar.unionByName(unseen), unseen
+
+
 def append_facts(spark: SparkSession, warehouse: str, batch: DataFrame) -> int:
     """Append consumption facts not yet loaded, numbered after the current maximum fact_id; returns how many.
 
     ``batch`` holds reading_id, read_on, subscriber_id, neighborhood_id and
     consumption. Rows whose reading_id is already in the table are skipped, so
     appending the same batch twice adds nothing. Days the calendar lacks are
-    added to it, and both tables become current together. The new rows go to
-    new folders; stored rows are not rewritten.
+    added to it, and both tables become current together.
     """
     existing = tb.read_current(spark, warehouse, "fact_consumption")
-    new = batch.join(existing.select("reading_id"), "reading_id", "left_anti")
-    if new.isEmpty():
-        return 0
-    unseen = wh.unseen_days(new.select(F.col("read_on").alias("date")), tb.read_current(spark, warehouse, "dim_date"))
-    calendar = tb.extended_version(spark, warehouse, "dim_date", unseen)
-    dated = wh.with_date_id(new, spark.read.parquet(*calendar["paths"]), "read_on")
-    numbered = continue_ids(dated, "reading_id", "fact_id", existing).select(*existing.columns)
-    before = tb.published(spark, warehouse, "fact_consumption")["rows"]
-    facts = tb.extended_version(spark, warehouse, "fact_consumption", numbered)
-    tb.publish(spark, warehouse, {"dim_date": calendar, "fact_consumption": facts})
-    return facts["rows"] - before
+    new = checkpointed(not_loaded(batch, existing, "reading_id"))
+    calendar, unseen = extended_calendar(spark, warehouse, new.select(F.col("read_on").alias("date")))
+    facts = wh.fact_consumption(new, calendar, existing=existing, materialize=False)
+    return extend_tables(spark, warehouse, {"dim_date": unseen, "fact_consumption": facts})["fact_consumption"]
+
+
+def load_batch(ex: Extract, warehouse: str, readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """Load later readings and faults into a stored warehouse; the audit tells how many rows each table got.
+
+    Owners come from the extract ``ex``. Both fact tables number their new rows
+    after the largest stored id, days the calendar lacks get the next date ids,
+    and rows that can't load go to the quarantine with the reason. Rows that are
+    in a fact table or the quarantine already are skipped, so loading a batch
+    again changes nothing. All tables become current together.
+    """
+    spark = ex.spark
+    stored = {table: tb.read_current(spark, warehouse, table) for table in ("fact_consumption", "fact_fault", "quarantine")}
+
+    def new_rows(batch: DataFrame, table: str, key: str, fact: str) -> DataFrame:
+        rejected = stored["quarantine"].where(F.col("table_name") == table).select(F.col("row_key").alias(key))
+        return checkpointed(not_loaded(not_loaded(batch.dropDuplicates([key]), stored[fact], key), rejected, key))
+
+    new_readings = new_rows(readings, "readings", "reading_id", "fact_consumption")
+    new_faults = new_rows(faults, "faults", "fault_id", "fact_fault")
+    calendar, unseen = extended_calendar(spark, warehouse, wh.observed_days(new_readings, new_faults))
+    batch = Extract(spark, ex.root)
+    batch.readings, batch.faults = new_readings, new_faults
+    batch.subscribers, batch.neighborhoods = ex.subscribers, ex.neighborhoods
+    resolved = checkpointed(resolved_readings(batch))
+    loadable = resolved.where(F.col("_reason").isNull()).select(*wh.FACT_COLUMNS)
+    added = extend_tables(spark, warehouse, {
+        "dim_date": unseen,
+        "fact_consumption": wh.fact_consumption(loadable, calendar, existing=stored["fact_consumption"], materialize=False),
+        "fact_fault": wh.fact_fault(batch.fault_facts, calendar, existing=stored["fact_fault"]),
+        "quarantine": quarantine(batch, resolved).where(F.col("table_name") != "subscribers"),
+    })
+    return _audit(spark, list(added.items()))
 
 
 def merge_dimension(existing: DataFrame, changes: DataFrame, key: str) -> DataFrame:

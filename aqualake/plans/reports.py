@@ -130,3 +130,14 @@ def anomalies_by_neighborhood(anomalies: DataFrame, neighborhoods: DataFrame, *,
         .agg(F.sum("_c").cast("long").alias("anomaly_count"))
         .orderBy(F.desc("anomaly_count"), "neighborhood_name")
     )
+
+
+def daily_activity(calendar: DataFrame, facts: DataFrame, fault_facts: DataFrame) -> DataFrame:
+    """Readings, their consumption and faults of every calendar day; 0 where there are none."""
+    readings = facts.groupBy("date_id").agg(F.count(F.lit(1)).alias("reading_count"),
+                                            F.sum("consumption").cast("decimal(20,2)").alias("total_consumption"))
+    faults = fault_facts.groupBy("date_id").agg(F.count(F.lit(1)).alias("fault_count"))
+    return (calendar.select("date_id", "date").join(readings, "date_id", "left").join(faults, "date_id", "left")
+            .fillna(0, ["reading_count", "fault_count"])
+            .select("date_id", "date", "reading_count",
+                    F.coalesce("total_consumption", F.lit(0).cast("decimal(20,2)")).alias("total_consumption"), "fault_count"))

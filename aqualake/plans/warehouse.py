@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aqualake.functions.calendar import calendar_columns
 from aqualake.functions.numeric import duration_hours
-from aqualake.operators.keys import assign_consecutive_ids
+from aqualake.operators.keys import continue_ids
 from aqualake.operators.skew import (
     HOT_SHARE, MAX_BROADCAST_ROWS, broadcast_if_small, fits_broadcast, hot_keys, lookup_join,
     replicate_rows, salt_rows,
@@ -187,13 +187,14 @@ def with_date_id(df: DataFrame, calendar: DataFrame, day_col: str) -> DataFrame:
     return df.join(cal, F.col(day_col) == F.col("_day"), "left").drop("_day")
 
 
-def fact_consumption(facts: DataFrame, calendar: DataFrame, *, materialize: bool = True) -> DataFrame:
-    """Numbered consumption facts: fact_id from 1 in reading order, keyed to the calendar.
+def fact_consumption(facts: DataFrame, calendar: DataFrame, *, existing: DataFrame | None = None,
+                     materialize: bool = True) -> DataFrame:
+    """Numbered consumption facts: fact_id in reading order, from 1 or after the ``existing`` facts, keyed to the calendar.
 
     ``materialize=False`` when ``facts`` already reads from a checkpoint or table.
     """
     dated = with_date_id(facts, calendar, "read_on")
-    numbered = assign_consecutive_ids(dated, "reading_id", "fact_id", materialize=materialize)
+    numbered = continue_ids(dated, "reading_id", "fact_id", existing, materialize=materialize)
     return numbered.select("fact_id", "reading_id", "date_id", "subscriber_id", "neighborhood_id", "consumption")
 
 
@@ -211,8 +212,8 @@ def fault_fact_rows(faults: DataFrame, neighborhoods: DataFrame, *,
             .withColumn("duration_hours", duration_hours(F.col("started_at"), F.col("ended_at"))))
 
 
-def fact_fault(fault_facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Fault facts dated by start day, with the duration in hours (NULL without an end)."""
+def fact_fault(fault_facts: DataFrame, calendar: DataFrame, *, existing: DataFrame | None = None) -> DataFrame:
+    """Fault facts dated by start day, with the duration in hours (NULL without an end), numbered like readings."""
     dated = with_date_id(fault_facts.withColumn("_start_day", F.to_date("started_at")), calendar, "_start_day")
-    numbered = assign_consecutive_ids(dated, "fault_id", "fact_id")
+    numbered = continue_ids(dated, "fault_id", "fact_id", existing)
     return numbered.select("fact_id", "fault_id", "date_id", "neighborhood_id", "fault_type", "duration_hours")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aqualake.jobs import anomalies as aj
 from aqualake.jobs import warehouse as wj
 from aqualake.jobs import reference_sql as ref
+from aqualake.pipelines import dashboard as dash
 from aqualake.pipelines import ingest as ing
 from aqualake.pipelines import validation as v
 from aqualake.pipelines import warehouse as wp
@@ -252,3 +253,40 @@ def test_detector_replaces_its_table_and_counts_what_it_read(spark, sf0001):
     assert first.inputFiles() != second.inputFiles()
     assert version["rows"] == second.count() == first.count()
     assert version["rows_read"] == Extract(spark, sf0001).facts.count()
+
+
+def test_a_loaded_batch_equals_a_full_build(spark, odd):
+    target, full = _fresh(spark, "batch"), _fresh(spark, "full")
+    ex, build = Extract(spark, odd), wp.Build(spark, odd, target)
+    late, started = F.col("read_on") >= "2024-03-01", F.to_date("started_at") >= "2024-03-01"
+    build.extract.readings, build.extract.faults = ex.readings.where(~late), ex.faults.where(~started)
+    build.finish()
+    before = {t: _table(spark, target, t) for t in wp.WAREHOUSE_ORDER}
+    added = {r["table_name"]: r["row_count"] for r in
+             wp.load_batch(ex, target, ex.readings.where(late), ex.faults.where(started)).collect()}
+    after = {t: _table(spark, target, t) for t in wp.WAREHOUSE_ORDER}
+    assert all(added.values()) and all(len(after[t]) == len(before[t]) + added.get(t, 0) for t in wp.WAREHOUSE_ORDER)
+    for table in ("dim_date", "fact_consumption", "fact_fault"):
+        assert set(before[table]) <= set(after[table])
+        assert sorted(row[0] for row in after[table]) == list(range(1, len(after[table]) + 1))
+    wp.build_warehouse(spark, odd, full)
+    for table in ("fact_consumption", "fact_fault"):
+        both = [tb.read_current(spark, place, table).join(tb.read_current(spark, place, "dim_date").select("date_id", "date"),
+                                                          "date_id").drop("fact_id", "date_id").collect() for place in (target, full)]
+        assert_same_rows(*both)
+    assert sorted(map(str, after["quarantine"])) == sorted(map(str, _table(spark, full, "quarantine")))
+    again = wp.load_batch(ex, target, ex.readings.where(late), ex.faults.where(started)).collect()
+    assert not any(r["row_count"] for r in again)
+    assert all(_table(spark, target, t) == after[t] for t in wp.WAREHOUSE_ORDER)
+
+
+def test_dashboard_follows_its_input(spark, sf0001):
+    target, smaller = _fresh(spark, "dashboard"), _fewer_readings(spark, sf0001)
+    for root in (smaller, sf0001, sf0001):
+        found = dash.refresh_dashboard(spark, root, target).collect()
+    assert_same_rows(found, duck(sf0001, dash.REFRESH_DASHBOARD_SQL))
+    totals = {report: sum(row.value for row in found if row.report == report)
+              for report in ("consumption_by_neighborhood", "monthly_consumption")}
+    assert totals["consumption_by_neighborhood"] == totals["monthly_consumption"]
+    report = tb.read_current(spark, target, "report_anomaly_report")
+    assert report.count() == tb.read_current(spark, target, "anomalies").count() > 0
