@@ -9,6 +9,8 @@ ids don't depend on it.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,19 +72,11 @@ def assign_consecutive_ids(
     if materialize:
         df = checkpointed(df)
     tagged = with_key_ranges(df, order_col, rows_per_range=rows_per_range)
-    counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per range: a single-partition prefix sum is cheap.
-    offsets = counts.select(
-        "_range",
-        F.coalesce(F.sum("_cnt").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_first"),
-    )
-    within = Window.partitionBy("_range").orderBy(order_col)
-    return (
-        tagged.join(F.broadcast(offsets), "_range")
-        .withColumn(id_col, (F.col("_first") + F.row_number().over(within) + (F.lit(start) - 1)).cast("bigint"))
-        .drop("_range", "_first")
-    )
+    sizes = dict(tagged.groupBy("_range").count().collect())  # one row per range, MAX_RANGES at most
+    firsts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
+    before = F.get(F.lit(firsts).cast("array<bigint>"), F.col("_range"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
+    return tagged.withColumn(id_col, (before + within + (F.lit(start) - 1)).cast("bigint")).drop("_range")
 
 
 def continue_ids(df: DataFrame, order_col: str, id_col: str, existing: DataFrame | None = None, *,
