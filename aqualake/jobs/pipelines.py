@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aqualake.jobs import Extract
+from aqualake.pipelines import cleaning as cl
 from aqualake.pipelines import dashboard as dash
 from aqualake.pipelines import ingest as ing
 from aqualake.pipelines import warehouse as wp
 from aqualake.plans import anomaly as det
 from aqualake.session import checkpointed, lasting_dir, run_dir
 from aqualake.sources import tables as tb
+from aqualake.sources.operational import read_operational
 
 
 def ingest_operational_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -18,6 +20,11 @@ def ingest_operational_tables(spark: SparkSession, root: str) -> DataFrame:
     return ing.ingest(spark, root, run_dir(spark, "ingest"))
 
 
+def clean_operational_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write cleaned copies of the raw tables; every changed value with its old and new text."""
+    return cl.clean_tables(spark, read_operational(spark, root), lasting_dir(spark, "clean", root))
+
+
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Validate the extract and write the star schema and quarantine; rows per table."""
     return wp.build_warehouse(spark, root, lasting_dir(spark, "warehouse", root))

@@ -36,3 +36,4 @@ METER_TYPES = ("Mekanik", "Akıllı")
 STATUS_OPEN = "Açık"
 STATUS_CLOSED = "Kapalı"
 STATUS_ONGOING = "Devam Ediyor"
+FAULT_STATUSES = (STATUS_OPEN, STATUS_CLOSED, STATUS_ONGOING)
