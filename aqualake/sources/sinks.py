@@ -54,19 +54,21 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     return json.loads(text) if text else None
 
 
-def write_new(df: DataFrame, path: str) -> int:
+def write_new(df: DataFrame, path: str, by: str | None = None) -> int:
     """Write ``df`` as Parquet into the new folder ``path`` and return the rows written.
 
     The folder must not exist yet, so nothing already stored is touched. An
-    empty result is still written with its full schema.
+    empty result is still written with its full schema. ``by`` names a column
+    whose values get a subfolder each.
     """
-    return int(write_new_observed(df, path)["rows"])
+    return int(write_new_observed(df, path, by=by)["rows"])
 
 
-def write_new_observed(df: DataFrame, path: str, *metrics) -> dict:
+def write_new_observed(df: DataFrame, path: str, *metrics, by: str | None = None) -> dict:
     """Like :func:`write_new`, also collecting the given aggregate ``metrics`` of the written rows."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("errorifexists").parquet(path)
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
+    counted.write.mode("errorifexists").parquet(path, partitionBy=by)
     got = dict(obs.get)
     if int(got["rows"]) == 0 and not _has_parquet(df.sparkSession, path):
         df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(path)

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqualake.functions.calendar import year_month
 from aqualake.operators.skew import broadcast_if_small, capped_counts, MAX_BROADCAST_ROWS, lookup_join
 from aqualake.pipelines import validation as v
-from aqualake.operators.zscore import group_moments
+from aqualake.operators.zscore import group_columns, group_moments
 from aqualake.plans import anomaly as det
 from aqualake.plans import warehouse as wh
 from aqualake.schemas import FAULTS, READINGS
+from aqualake.session import checkpointed
 from aqualake.sources.operational import read_table
 from aqualake.sources.sinks import list_names, new_version_path, read_marker, write_marker, write_new
 
 FILES_PER_BATCH = 1
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def reading_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Readings arriving as Parquet files in ``source``; repeats of a reading_id are dropped in state."""
@@ -34,12 +37,16 @@ def fault_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_
 
 def _run(stream: DataFrame, checkpoint: str, *, batch: Callable | None = None, mode: str = "append") -> None:
     """Run a streaming query over everything available now, in micro-batches, and wait for it."""
-    # The state of a long stream outgrows memory; this store keeps it on disk.
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
-                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
-    query = writer.foreachBatch(batch).start()
-    query.awaitTermination()
+    # The state of a long stream outgrows memory; this store keeps it on disk. A query keeps the store it began with.
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
+        query = writer.foreachBatch(batch).start()
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before)
     if query.exception() is not None:
         raise query.exception()
 
@@ -201,48 +208,107 @@ def daily_fault_counts(spark: SparkSession, root: str, source: str, target: str,
     return sink.latest("district string, start_day date, fault_count bigint")
 
 
+def value_band(value: Column) -> Column:
+    """A number for the size of a value: it grows with the value, by 1 whenever the value grows by about 40 %."""
+    return (F.signum(value) * F.floor(F.log2(1 + F.abs(value)) * 2)).cast("int")
+
+
+class BandedFacts(EpochSink):
+    """Facts of every epoch in one folder per value band, so a reader opens only the bands it needs."""
+
+    SCHEMA = "reading_id bigint, read_on date, subscriber_id bigint, neighborhood_id bigint, consumption decimal(10,2)"
+
+    def write(self, df: DataFrame, epoch: int) -> int:
+        path = new_version_path(f"{self.base}/epoch-{epoch}")
+        rows = df.select("reading_id", "read_on", "subscriber_id", "neighborhood_id", "consumption",
+                         value_band(F.col("consumption").cast("double")).alias("band"))
+        count = write_new(rows.hint("rebalance", "band"), path, by="band")
+        bands = [int(name.removeprefix("band=")) for name in list_names(self.spark, path) if name.startswith("band=")]
+        write_marker(self.spark, f"{self.base}/_epochs/{epoch}.json",
+                     {"epoch": epoch, "path": path, "rows": count, "bands": sorted(bands)})
+        return count
+
+    def read_bands(self, bands: set[int], up_to: int) -> DataFrame:
+        """Facts of the committed epochs up to ``up_to`` whose values lie in ``bands``."""
+        markers = [read_marker(self.spark, f"{self.base}/_epochs/{epoch}.json") for epoch, _ in self.committed(up_to)]
+        folders = [f"{marker['path']}/band={band}" for marker in markers for band in marker["bands"] if band in bands]
+        if not folders:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(*folders)
+
+
+def moved_bands(moments: DataFrame) -> DataFrame:
+    """subscriber_id and band: where values may lie whose verdict a batch has changed.
+
+    ``moments`` has each subscriber's _n, _s and _q with the batch and ``b_n``,
+    ``b_s`` and ``b_q`` of the batch alone. Values are flagged outside of two
+    limits around the mean. As the batch moves these, only values between an
+    old limit and the new one can change sides. Subscribers without earlier
+    readings have none.
+    """
+    exact = "decimal(38,0)"
+    now = group_columns(F.col("_n"), F.col("_s"), F.col("_q"))
+    old = group_columns(F.col("_n") - F.col("b_n"), (F.col("_s") - F.col("b_s")).cast(exact),
+                        (F.col("_q") - F.col("b_q")).cast(exact))
+
+    def between(side: float) -> Column:
+        ends = [columns["mean"] + columns["std"] * side for columns in (now, old)]
+        # Amounts are whole hundredths, so one more on either side covers what doubles round away.
+        return F.sequence(value_band(F.least(*ends) - 0.01), value_band(F.greatest(*ends) + 0.01))
+
+    return (moments.where(F.col("_n") > F.col("b_n"))
+            .select("subscriber_id", F.explode(F.array_union(between(-det.THRESHOLD), between(det.THRESHOLD))).alias("band")))
+
+
 def anomaly_detection(spark: SparkSession, root: str, source: str, target: str, checkpoint: str,
                       *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Whole-history z-score verdicts kept current as readings stream in.
 
-    Per batch: the batch's facts are stored, the per-subscriber moments of the
-    batch are stored as a delta, and the subscribers the batch touched are
-    rescored against their summed moments. Their verdicts replace the earlier
-    ones, so flags that no longer hold are withdrawn. The result is the
-    latest verdict of every subscriber.
+    Every batch stores its facts by value band and its subscribers' moments.
+    The moments move the limits beyond which a subscriber's readings are
+    flagged. Judged anew are the batch, what was flagged before, and stored
+    values between an old and a new limit; the rest of the history is not
+    read. The verdicts of a subscriber replace its earlier ones, so flags that
+    no longer hold are withdrawn.
     """
     static = StaticOwners(spark, root)
-    facts_sink, moments_sink = EpochSink(spark, f"{target}/facts"), EpochSink(spark, f"{target}/moments")
+    facts_sink, moments_sink = BandedFacts(spark, f"{target}/facts"), EpochSink(spark, f"{target}/moments")
     verdict_sink = EpochSink(spark, f"{target}/verdicts")
-    fact_schema = ("reading_id bigint, meter_id bigint, read_on date, subscriber_id bigint, neighborhood_id bigint, "
-                   "consumption decimal(10,2)")
     moment_schema = "subscriber_id bigint, _n bigint, _s decimal(38,0), _q decimal(38,0)"
+    small = static.small_subscribers
 
     def rescore(batch: DataFrame, epoch: int) -> None:
         facts = static.facts(batch).persist()
         facts_sink.write(facts, epoch)
-        moments_sink.write(group_moments(facts, "subscriber_id", "consumption"), epoch)
-        touched = facts.select("subscriber_id").distinct()
-        moments = (moments_sink.read(moment_schema, up_to=epoch).join(touched, "subscriber_id", "left_semi")
-                   .groupBy("subscriber_id").agg(F.sum("_n").alias("_n"), F.sum("_s").cast("decimal(38,0)").alias("_s"),
-                                                 F.sum("_q").cast("decimal(38,0)").alias("_q")))
-        history = facts_sink.read(fact_schema, up_to=epoch).join(touched, "subscriber_id", "left_semi")
-        flagged = det.flagged_readings(history, moments=moments, groups_small=static.small_subscribers) \
-            .withColumn("epoch", F.lit(epoch).cast("long"))
-        verdicts = touched.withColumn("epoch", F.lit(epoch).cast("long")).join(flagged, ["subscriber_id", "epoch"], "left")
-        verdict_sink.write(verdicts.drop("epoch"), epoch)
+        added = group_moments(facts, "subscriber_id", "consumption")
+        moments_sink.write(added, epoch)
+        touched = added.select("subscriber_id", F.col("_n").alias("b_n"), F.col("_s").alias("b_s"), F.col("_q").alias("b_q"))
+        moments = checkpointed(
+            moments_sink.read(moment_schema, up_to=epoch).groupBy("subscriber_id")
+            .agg(F.sum("_n").alias("_n"), F.sum("_s").cast("decimal(38,0)").alias("_s"),
+                 F.sum("_q").cast("decimal(38,0)").alias("_q")).join(touched, "subscriber_id"))
+        moved = moved_bands(moments)
+        bands = {row.band for row in moved.select("band").distinct().collect()}  # values have about 100 bands in all
+        stored = facts_sink.read_bands(bands, epoch - 1).withColumn("band", value_band(F.col("consumption").cast("double")))
+        between = lookup_join(stored, moved, ["subscriber_id", "band"], "left_semi", row_id=["reading_id"], right_small=small)
+        earlier = lookup_join(latest_verdicts(verdict_sink, up_to=epoch - 1), moments.select("subscriber_id"), ["subscriber_id"],
+                              "left_semi", row_id=["reading_id"], right_small=small)
+        columns = ["reading_id", "read_on", "subscriber_id", "neighborhood_id", "consumption"]
+        judged = (facts.select(*columns).unionByName(between.select(*columns)).unionByName(earlier.select(*columns))
+                  .dropDuplicates(["reading_id"]))
+        flagged = det.flagged_readings(judged, moments=moments.select("subscriber_id", "_n", "_s", "_q"), groups_small=small)
+        verdict_sink.write(moments.select("subscriber_id").join(flagged, "subscriber_id", "left"), epoch)
         facts.unpersist()
 
     _run(reading_stream(spark, source, files_per_batch), checkpoint, batch=rescore)
-    return latest_verdicts(verdict_sink)
+    return latest_verdicts(verdict_sink).select("reading_id", "subscriber_id", "consumption", "subscriber_mean",
+                                                "subscriber_std", "z_score", "anomaly_type")
 
 
-def latest_verdicts(sink: EpochSink) -> DataFrame:
+def latest_verdicts(sink: EpochSink, up_to: int | None = None) -> DataFrame:
     """Flagged readings of each subscriber's most recent verdict."""
     schema = ("subscriber_id bigint, reading_id bigint, neighborhood_id bigint, read_on date, consumption decimal(10,2), "
               "subscriber_mean decimal(10,2), subscriber_std decimal(10,2), z_score decimal(10,2), anomaly_type string")
-    v_all = sink.read(schema, with_epoch=True)
-    last = v_all.groupBy("subscriber_id").agg(F.max("epoch").alias("epoch"))
-    return (v_all.join(last, ["subscriber_id", "epoch"]).where(F.col("reading_id").isNotNull())
-            .select("reading_id", "subscriber_id", "consumption", "subscriber_mean", "subscriber_std",
-                    "z_score", "anomaly_type"))
+    verdicts = sink.read(schema, up_to=up_to, with_epoch=True)
+    last = verdicts.groupBy("subscriber_id").agg(F.max("epoch").alias("epoch"))
+    return verdicts.join(last, ["subscriber_id", "epoch"]).where(F.col("reading_id").isNotNull()).drop("epoch")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from aqualake.jobs import anomalies as aj
 from aqualake.jobs import reports as rj
+from aqualake.operators.zscore import group_moments
 from aqualake.sources.operational import read_table
 from aqualake.streaming import jobs as sj
 from tests.conftest import assert_same_rows, duck
@@ -124,3 +126,23 @@ def test_facts_and_fault_counts_survive_a_restart(spark, sf0001):
     assert got == read_table(spark, sf0001, "faults").join(
         read_table(spark, sf0001, "neighborhoods").select("neighborhood_id").distinct(), "neighborhood_id") \
         .select("fault_id").distinct().count()
+
+
+def test_only_values_near_a_moved_limit_are_read_again(spark):
+    """One subscriber with volumes near 10 and 1000: a batch that moves the upper limit leaves the small values unread."""
+    columns = "reading_id long, read_on date, subscriber_id long, neighborhood_id long, consumption decimal(10,2)"
+    volumes = [9, 10, 11, 12] * 50 + [900, 1000]
+    history = spark.createDataFrame([(at, None, 1, 1, Decimal(v)) for at, v in enumerate(volumes)], columns)
+    batch = spark.createDataFrame([(900, None, 1, 1, Decimal(1100)), (901, None, 2, 1, Decimal(5))], columns)
+    sink = sj.BandedFacts(spark, _dirs(spark, "bands")[1])
+    sink.write(history, 0)
+    added = group_moments(batch, "subscriber_id", "consumption").toDF("subscriber_id", "b_n", "b_s", "b_q")
+    moments = group_moments(history.unionByName(batch), "subscriber_id", "consumption").join(added, "subscriber_id")
+    moved = sj.moved_bands(moments).collect()
+    assert {row.subscriber_id for row in moved} == {1}
+    read = sink.read_bands({row.band for row in moved}, 0)
+    assert read.where("consumption < 13").count() == 0
+    bands = {volume: (spark.range(1).select(sj.value_band(F.lit(float(volume)))).first()[0]) for volume in (-900, -1, 0, 1, 10, 900)}
+    assert list(bands.values()) == sorted(bands.values())
+    assert all("/band=" in name for name in sink.read_bands({bands[10]}, 0).inputFiles())
+    assert sink.read_bands({bands[900]}, 0).where("consumption < 800").isEmpty()
