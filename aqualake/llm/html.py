@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,12 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 # Elements that never have content or an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Elements that may stand in the head. Its end tag is often left out; any other element or text ends it.
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
+
+# Elements within lines. Their end tags close no block element that was begun inside them.
+INLINE = frozenset("a b big code em font i nobr s small span strike strong sub sup tt u".split())
+
 # Elements around menus, footers and sidebars.
 SURROUNDINGS = frozenset("nav footer aside menu dialog".split())
 
@@ -70,6 +78,16 @@ class Mark:
     holds_article: bool = False
 
 
+class Open(NamedTuple):
+    """An open element, what holds for the text in it, and the number of block elements open there."""
+
+    tag: str = ""
+    out: bool = False
+    article: int = 0
+    mark: int = 0
+    blocks: int = 0
+
+
 @dataclass
 class Block:
     """A run of text between block elements, and where it stands."""
@@ -94,11 +112,13 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         # Number 0 stands for no mark.
         self.marks = [Mark(0)]
-        # Open elements: name, whether it is left out, number of its nearest article or main element, its nearest mark.
-        self.open: list[tuple[str, bool, int, int]] = []
+        # Open elements, whether they are left out, their nearest article or main element, their nearest mark.
+        self.open: list[Open] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        # Place of the link that text belongs to. Links don't nest, and an anchor without a target is none.
+        self.link: int | None = None
         self.articles = 0
         self.block: Block | None = None
-        self.links = 0
 
     def end_block(self) -> None:
         if self.block:
@@ -107,16 +127,33 @@ class BlockReader(HTMLParser):
                 self.blocks.append(self.block)
         self.block = None
 
+    @property
+    def around(self) -> Open:
+        return self.open[-1] if self.open else Open()
+
+    def leave(self, tag: str) -> None:
+        """Closes the nearest open element of this name and all in it. One that isn't open has no effect."""
+        if not self.places[tag] or tag in INLINE and self.around.blocks > self.open[self.places[tag][-1]].blocks:
+            return
+        for _ in range(len(self.open) - self.places[tag][-1]):
+            self.places[self.open.pop().tag].pop()
+        if self.link is not None and self.link >= len(self.open):
+            self.link = None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.around.tag == "head" and tag not in HEAD_CONTENT or tag == "body":
+            self.leave("head")
         if tag in BLOCKS:
             self.end_block()
-            if tag == "p" and self.open and self.open[-1][0] == "p":
-                self.open.pop()
+            if tag == "p" and self.around.tag == "p":
+                self.leave("p")
         elif tag == "br" and self.block:
             self.block.pieces.append(" ")
+        elif tag == "a":
+            self.link = len(self.open) if any(name == "href" for name, _ in attrs) else None
         if tag in VOID:
             return
-        _, out, article, mark = self.open[-1] if self.open else ("", False, 0, 0)
+        _, out, article, mark, depth = self.around
         if not out:
             out = tag in HIDDEN or tag in SURROUNDINGS or tag == "header" and not article or any(
                 name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
@@ -133,8 +170,8 @@ class BlockReader(HTMLParser):
                     not article and words & FURNITURE_WORDS and not words & ARTICLE_WORDS):
                 self.marks.append(Mark(mark, comments))
                 mark = len(self.marks) - 1
-        self.open.append((tag, out, article, mark))
-        self.links += tag == "a"
+        self.places[tag].append(len(self.open))
+        self.open.append(Open(tag, out, article, mark, depth + (tag in BLOCKS)))
 
     def keep_around(self, mark: int) -> None:
         """Notes that the marked elements around an article hold it; one among readers' comments is a comment."""
@@ -150,14 +187,14 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.links -= sum(name == "a" for name, *_ in self.open[at:])
-                del self.open[at:]
-                break
+        elif tag == "a":
+            self.link = None
+        self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        _, out, article, mark = self.open[-1] if self.open else ("", False, 0, 0)
+        if self.around.tag == "head" and not data.isspace():
+            self.leave("head")
+        _, out, article, mark, _ = self.around
         if out:
             return
         if not self.block:
@@ -165,7 +202,7 @@ class BlockReader(HTMLParser):
             code = any(name == "pre" for name, *_ in self.open[-4:])
             self.block = Block(article, heading, code, mark)
         self.block.pieces.append(data)
-        if self.links:
+        if self.link is not None:
             self.block.link_pieces.append(data)
 
 
@@ -218,9 +255,8 @@ def classify(blocks: list[Block]) -> list[str]:
         density = long[at][0] / max(long[at][1], 1)
         if density >= MANY_STOP_WORDS or density >= SOME_STOP_WORDS and few_links:
             return "good"
-        # A few words of an article can lack stop words by chance.
-        doubtful = density >= SOME_STOP_WORDS / 2 or block.article and len(block.text) < LONG
-        return "short" if doubtful and few_links else "bad"
+        # Parts of an article may lack stop words, such as lists of names or works; the rest of it decides.
+        return "short" if block.article or density >= SOME_STOP_WORDS / 2 and few_links else "bad"
 
     return [label(at, block) for at, block in enumerate(blocks)]
 
@@ -271,7 +307,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """One row per row of ``pages``: id, url and the main ``text`` of the whole HTML.
 
     Character references are decoded and white space inside a block becomes one
-    space. Null, empty and text-free pages give an empty text.
+    space. Null, empty and text-free pages give an empty text. The time a page
+    takes grows with its length, however its tags are nested or left open.
     """
     text = text_function("string", lambda: lambda pages: pa.array(map(main_text, pages), pa.string()))
     return pages.select(F.col(id_col), F.col(url_col), text(F.col(html_col)).alias("text"))
