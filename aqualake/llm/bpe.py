@@ -17,6 +17,20 @@ from aqualake.llm.texts import text_function
 # The split pattern that belongs to the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that Unicode added after version 16. Encoders built on that version take them for signs.
+NEWER_LETTERS = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    r"\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee"
+    r"\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f"
+    r"\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6"
+    r"\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2"
+    r"\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
+    r"\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    r"\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    r"\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+
 # Encoded words a worker remembers; past it the memory starts afresh. It changes the speed only.
 WORDS_REMEMBERED = 500_000
 
@@ -114,10 +128,18 @@ class Encoder:
     """Encodes texts: splits them by the pattern and replays the merges over the words not seen before."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.split = regex.compile(pattern).findall
+        self.usual = regex.compile(pattern).findall
+        self.newer = regex.compile(f"[{NEWER_LETTERS}]").search
+        classes = {r"[^\s\p{L}\p{N}]": rf"(?:[^\s\p{{L}}\p{{N}}]|[{NEWER_LETTERS}])",
+                   r"\p{L}": rf"(?:(?![{NEWER_LETTERS}])\p{{L}})", r"\p{N}": rf"(?:(?![{NEWER_LETTERS}])\p{{N}})"}
+        self.careful = regex.compile(regex.sub(r"\[\^\\s\\p\{L\}\\p\{N\}\]|\\p\{[LN]\}", lambda m: classes[m[0]], pattern)).findall
         self.replay = MergeReplay(ranks)
         self.known: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern, with letters and numbers as Unicode 16 has them."""
+        return self.usual(text) if text.isascii() or not self.newer(text) else self.careful(text)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [self.split(text) for text in texts]
         if len(self.known) > WORDS_REMEMBERED:

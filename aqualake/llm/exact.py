@@ -112,12 +112,14 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if repeated.isEmpty():
         return once
     once = once.where(F.col(id_col).isNotNull())
-    # Ids that occur more than once: choose by id and text, then keep one of identical choices.
-    body = F.sha2(normalised(F.col(text_col)), 256)
+    # Ids that occur more than once: choose by id and text, then keep one of identical choices. The document's own
+    # columns stay in one struct, so no name of theirs can clash.
+    key = ["_id", "_sha"]
     keepers = found.where("kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"))
-    keepers = keepers.join(repeated.select(F.col(id_col).alias("_rid")), F.col("_id").eqNullSafe(F.col("_rid")),
-                           "left_semi")
-    again = (docs.withColumn("_body", body)
-             .join(keepers, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("_sha")), "left_semi")
-             .dropDuplicates([id_col, "_body"]).select(*docs.columns))
+    keepers = keepers.join(repeated.select(F.col(id_col).alias("_rid")), F.col("_id").eqNullSafe(F.col("_rid")), "left_semi")
+    again = docs.select(F.struct(*map(docs.__getitem__, docs.columns)).alias("_doc"), docs[id_col].alias("_id"),
+                        F.sha2(normalised(docs[text_col]), 256).alias("_sha"))
+    keepers = keepers.toDF("_kept_id", "_kept_sha")
+    again = (again.join(keepers, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha")), "left_semi")
+             .dropDuplicates(key).select(*[F.col("_doc").getField(name).alias(name) for name in docs.columns]))
     return once.unionByName(again)

@@ -159,7 +159,8 @@ def test_components_of_long_chains_and_stars(spark):
 
 def containment(item, text):
     pieces = [re.findall(r"\w+", t.lower()) for t in (item, text or "")]
-    wanted, present = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in pieces)
+    size = min(5, max(len(pieces[0]), 3))  # an item of three or four words is one shingle
+    wanted, present = ({tuple(w[i:i + size]) for i in range(len(w) - size + 1)} for w in pieces)
     return len(wanted & present) / len(wanted) if wanted else 0
 
 
@@ -203,6 +204,14 @@ def test_byte_tokens_equal_the_library(spark, ranks, odd_rows):
         assert row.c.decoded == text.encode()
 
 
+def test_every_character_is_split_as_the_library_does(ranks):
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codes = [code for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{chr(code)}1{chr(code)}?" for code in codes[at:at + 5000]) for at in range(0, len(codes), 5000)]
+    encoded = bpe.Encoder(ranks).encode(texts)
+    assert all(np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text) for ids, text in zip(encoded, texts))
+
+
 def test_toxicity_is_learned_for_unseen_texts(spark):
     rng = random.Random(4)
     rude = ["vorgak", "zumbrel", "quaffox"]
