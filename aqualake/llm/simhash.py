@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 
 from aqualake.llm.components import connected_components
 from aqualake.llm.texts import stored, text_function, without_ids
+from aqualake.operators.skew import fits_broadcast, lookup_join
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 
-# Distinct fingerprints below one subtree of the trie, as far as 16 leading bits can split them.
+# Distinct fingerprints below a subtree of the trie if they were spread evenly.
 SUBTREE_SIZE = 1 << 14
-SPLIT_BITS = 16
+
+# Fingerprints, visiting ones included, that one task compares. A subtree with more is split STEP_BITS further down.
+GROUP_SIZE = 1 << 21
+STEP_BITS = 6
 
 # Node pairs followed at once while two subtrees are traversed.
 PAIRS_AT_ONCE = 1 << 18
@@ -129,30 +134,62 @@ def _subtree_links(max_bits: int):
     return links
 
 
-def trie_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def go_down(visits: DataFrame, depth: int, step: int, max_bits: int) -> DataFrame:
+    """Deals the rows of subtrees at ``depth`` to the subtrees ``step`` bits further down.
+
+    A fingerprint belongs to the subtree of its own prefix and visits those
+    whose prefix is near enough; ``errors`` counts the bits that differ so far.
+    Of two subtrees with a common parent, only one visits the other.
+    """
+    flips = [sum(1 << bit for bit in chosen) for k in range(max_bits + 1) for chosen in combinations(range(step), k)]
+    part = F.call_function("shiftrightunsigned", "bits", F.lit(64 - depth - step)).bitwiseAND((1 << step) - 1)
+    target = F.col("part").bitwiseXOR(F.col("flip"))
+    return (visits.withColumn("part", part)
+            .withColumn("flip", F.explode(F.array(*[F.lit(flip).cast("long") for flip in flips])))
+            .withColumn("errors", F.col("errors") + F.bit_count("flip"))
+            .where((F.col("errors") <= max_bits) & (~F.col("own") | (target <= F.col("part"))))
+            .select(F.call_function("shiftleft", "subtree", F.lit(step)).bitwiseOR(target).alias("subtree"), "bits", "node",
+                    (F.col("own") & (F.col("flip") == 0)).alias("own"), "errors"))
+
+
+def subtrees(prints: DataFrame, max_bits: int = MAX_BITS, *, subtree_size: int = SUBTREE_SIZE,
+             group_size: int = GROUP_SIZE) -> list[DataFrame]:
+    """The self-join of the trie as groups for single tasks: subtree, bits, node, own, errors; one table for each depth.
+
+    Only subtrees with more than ``group_size`` rows are split again, as deep as
+    needed. A full prefix has one fingerprint of its own and few that are near
+    enough to visit it, so every group ends up small.
+    """
+    visits = prints.select(F.lit(0).cast("long").alias("subtree"), "bits", "node", F.lit(True).alias("own"),
+                           F.lit(0).alias("errors"))
+    depth, step, levels = 0, min((prints.count() // subtree_size).bit_length(), 16), []
+    while True:
+        if step:
+            visits = go_down(visits, depth, step, max_bits)
+            depth += step
+        large = (visits.groupBy("subtree").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("owner"))
+                 .where(F.col("n") > group_size).select("subtree", "owner"))
+        if depth == 64 or large.isEmpty():
+            return [*levels, visits]
+        large = stored(large, "simhash-large")
+        split = {"row_id": ["bits"], "right_small": fits_broadcast(large)}
+        levels.append(lookup_join(visits, large, ["subtree"], "left_anti", **split))
+        # Where no fingerprint lives, there is nothing to visit.
+        visits = stored(lookup_join(visits, large.where("owner"), ["subtree"], "left_semi", **split), "simhash-split")
+        step = min(STEP_BITS, 64 - depth)
+
+
+def trie_links(prints: DataFrame, max_bits: int = MAX_BITS, **sizes: int) -> DataFrame:
     """Links (a, b) that connect all nodes whose fingerprints differ in at most ``max_bits`` bits.
 
-    ``prints`` has distinct ``bits`` and a ``node`` id for each. The trie is cut
-    into subtrees at the depth where they hold about ``SUBTREE_SIZE`` prints. A
-    subtree is joined with itself and with the subtrees before it whose prefix
-    is near enough. Of the pairs found in a subtree, only as many links are returned
-    as are needed to connect its members.
+    ``prints`` has distinct ``bits`` and a ``node`` id for each. Each subtree is
+    joined with itself and with the fingerprints that visit it. Of the pairs
+    found there, only as many links are returned as are needed to connect its
+    members. ``sizes`` are those of :func:`subtrees`.
     """
-    cells = (prints.groupBy(F.call_function("shiftrightunsigned", "bits", F.lit(64 - SPLIT_BITS)).alias("cell"))
-             .agg(F.count(F.lit(1)).alias("n")).toPandas())
-    depth = next((d for d in range(SPLIT_BITS)
-                  if cells.groupby(cells["cell"] // 2 ** (SPLIT_BITS - d))["n"].sum().max() <= SUBTREE_SIZE), SPLIT_BITS)
-    if cells.empty:
-        depth = 0
-    near = [0] + [sum(1 << bit for bit in chosen) for k in range(1, max_bits + 1)
-                  for chosen in combinations(range(depth), k)]
-    prefix = (F.call_function("shiftrightunsigned", "bits", F.lit(64 - depth)) if depth else F.lit(0)).cast("int")
-    visits = (prints.withColumn("prefix", prefix)
-              .withColumn("mask", F.explode(F.array(*map(F.lit, near))))
-              .withColumn("subtree", F.col("prefix").bitwiseXOR(F.col("mask")))
-              .where("subtree <= prefix")
-              .select("subtree", "bits", "node", (F.col("mask") == 0).alias("own")))
-    return visits.groupBy("subtree").applyInPandas(_subtree_links(max_bits), "a long, b long")
+    joined = [level.drop("errors").groupBy("subtree").applyInPandas(_subtree_links(max_bits), "a long, b long")
+              for level in subtrees(prints, max_bits, **sizes)]
+    return reduce(DataFrame.unionByName, joined)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,

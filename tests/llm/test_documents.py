@@ -130,8 +130,7 @@ def test_trie_finds_every_near_pair_once(max_bits):
     assert len(found) == len(set(found)) and set(found) == wanted
 
 
-def test_subtrees_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SUBTREE_SIZE", 20)
+def test_subtrees_lose_no_link(spark):
     rng = random.Random(3)
     prints = {rng.getrandbits(64) for _ in range(60)}
     for value in list(prints):
@@ -140,7 +139,7 @@ def test_subtrees_lose_no_link(spark, monkeypatch):
             prints.add(value)
     prints = sorted(prints)
     signed = [(p - (1 << 64) if p >> 63 else p, n) for n, p in enumerate(prints)]
-    links = simhash.trie_links(spark.createDataFrame(signed, "bits long, node long"), 2)
+    links = simhash.trie_links(spark.createDataFrame(signed, "bits long, node long"), 2, subtree_size=20, group_size=60)
     found = {r.node: r.component for r in components.connected_components(links).collect()}
     reach = list(range(len(prints)))
     changed = True
@@ -150,6 +149,20 @@ def test_subtrees_lose_no_link(spark, monkeypatch):
     assert [found.get(n, n) for n in range(len(prints))] == reach
 
 
+def test_prints_with_a_common_prefix_are_split_as_deep_as_needed(spark):
+    shared = 0xABCDE << 44
+    prints = spark.range(100_000).select(
+        (F.xxhash64("id").bitwiseAND((1 << 44) - 1).bitwiseOR(F.lit(shared - (1 << 64)))).alias("bits"), F.col("id").alias("node"))
+    twins = prints.where("node < 50").select(F.col("bits").bitwiseXOR((1 << 43) + 1).alias("bits"), (F.col("node") + 200_000).alias("node"))
+    sizes = {"subtree_size": 20_000, "group_size": 20_000}
+    levels = simhash.subtrees(prints.unionByName(twins), 2, **sizes)
+    assert len(levels) > 1
+    assert max(level.groupBy("subtree").count().agg(F.max("count")).first()[0] or 0 for level in levels) <= 20_000
+    found = {r.node: r.component for r in
+             components.connected_components(simhash.trie_links(prints.unionByName(twins), 2, **sizes)).collect()}
+    assert all(found[node + 200_000] == found[node] for node in range(50))
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3), (259, 300)]
     found = {r.node: r.component for r in
