@@ -16,7 +16,7 @@ from aqualake.functions.numeric import duration_hours
 from aqualake.operators.keys import continue_ids
 from aqualake.operators.skew import (
     HOT_SHARE, MAX_BROADCAST_ROWS, broadcast_if_small, fits_broadcast, hot_keys, lookup_join,
-    replicate_rows, salt_rows,
+    part_count, replicate_rows, salt_rows, shuffled,
 )
 
 FACT_COLUMNS = ("reading_id", "meter_id", "read_on", "subscriber_id", "neighborhood_id", "consumption")
@@ -27,9 +27,12 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
 
     The extract guarantees that rows sharing a reading_id are exact copies, so
     repeats are removed by reading_id alone: the shuffle hashes one long
-    instead of every column.
+    instead of every column. A large table is shuffled first, as few repeats
+    meet in a task before that and looking for them takes memory.
     """
-    return readings.dropDuplicates(["reading_id"])
+    parts = part_count(readings)
+    rows = shuffled(readings, ["reading_id"], parts) if parts else readings
+    return rows.dropDuplicates(["reading_id"])
 
 
 def dim_neighborhood(neighborhoods: DataFrame) -> DataFrame:
@@ -133,8 +136,9 @@ def fact_rows(
     if meters_small:
         joined = distinct_readings(rd).join(F.broadcast(owners), "meter_id")
     else:
-        hot = hot_keys(rd, ["meter_id"], min_share=min_share, partitions=partitions)
-        salted = salt_rows(rd, hot, ["meter_id"], ["reading_id"]).repartition("meter_id", "_salt").distinct()
+        parts = part_count(rd)
+        hot = hot_keys(rd, ["meter_id"], min_share=min_share, partitions=partitions or parts)
+        salted = shuffled(salt_rows(rd, hot, ["meter_id"], ["reading_id"]), ["meter_id", "_salt"], parts).distinct()
         joined = salted.join(replicate_rows(owners, hot, ["meter_id"]), ["meter_id", "_salt"]).drop("_salt")
     return joined.select(*FACT_COLUMNS)
 

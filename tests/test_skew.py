@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from aqualake.operators import skew
 from aqualake.operators.keys import assign_consecutive_ids, with_key_ranges
 from aqualake.operators.sequence import ordered_lags, running_aggregate, with_ranges
 from aqualake.operators.skew import hot_keys, salted_join
@@ -138,3 +139,25 @@ def test_sequence_jobs_split_the_bulk_meter_and_still_match(spark, sf0001):
             assert_same_rows(job(spark, sf0001).collect(), duck(sf0001, sql), rel=1e-9)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+@pytest.mark.parametrize("meters_small", [True, False])
+def test_fact_build_groups_few_readings_in_a_task(spark, tmp_path, monkeypatch, meters_small):
+    monkeypatch.setattr(skew, "PART_BYTES", 2000)
+    made = spark.range(20_000).selectExpr("id % 15000 AS reading_id", "id % 15000 % 700 AS meter_id", "DATE'2024-01-01' AS read_on",
+                                          "CAST(id % 15000 % 90 AS DECIMAL(10,2)) AS consumption")
+    made.write.parquet(f"{tmp_path}/readings")
+    readings = spark.read.parquet(f"{tmp_path}/readings")
+    meters = spark.range(700).selectExpr("id AS meter_id", "id % 50 AS subscriber_id")
+    subscribers = spark.range(50).selectExpr("id AS subscriber_id", "id % 3 AS neighborhood_id")
+    neighborhoods = spark.range(3).withColumnRenamed("id", "neighborhood_id")
+    facts = wh.fact_rows(readings, meters, subscribers, neighborhoods, meters_small=meters_small)
+    # The test's few readings would be broadcast otherwise.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        tasks = [row["count"] for row in facts.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(tasks) == 15_000 and max(tasks) < 2_000
+    assert facts.select("reading_id").distinct().count() == 15_000
