@@ -146,3 +146,18 @@ def test_only_values_near_a_moved_limit_are_read_again(spark):
     assert list(bands.values()) == sorted(bands.values())
     assert all("/band=" in name for name in sink.read_bands({bands[10]}, 0).inputFiles())
     assert sink.read_bands({bands[900]}, 0).where("consumption < 800").isEmpty()
+
+
+def test_a_batch_is_computed_once_however_often_it_is_used(spark, tmp_path):
+    made = spark.range(300).selectExpr("id AS reading_id", "id % 9 AS meter_id", "DATE'2024-01-01' AS read_on",
+                                       "CAST(id AS DECIMAL(10,2)) AS register_value", "CAST(1 AS DECIMAL(10,2)) AS consumption")
+    made.write.parquet(f"{tmp_path}/in")
+    computed, seen = spark.sparkContext.accumulator(0), []
+
+    def counted(number):
+        computed.add(1)
+        return number
+
+    stream = sj.reading_stream(spark, f"{tmp_path}/in", 100).withColumn("reading_id", F.udf(counted, "long")("reading_id"))
+    sj._run(stream, f"{tmp_path}/checkpoint", batch=lambda rows, epoch: seen.extend([len(rows.collect()), len(rows.collect())]))
+    assert seen == [300, 300] and computed.value == 300
