@@ -44,6 +44,13 @@ def test_readings_to_fact_equals_batch_fact(spark, sf0001):
         "null_consumption", "unknown_meter", "unknown_subscriber", "unknown_neighborhood"}
 
 
+def test_batches_do_not_put_the_owners_together_again(spark, sf0001):
+    static = sj.StaticOwners(spark, sf0001)
+    readings = read_table(spark, sf0001, "readings")
+    for rows in (static.facts(readings), static.resolved(readings)):
+        assert {path.split(".parquet")[0].rsplit("/", 1)[1] for path in rows.inputFiles()} == {"readings"}
+
+
 def test_monthly_totals_survive_a_restart(spark, sf0001):
     source, out, ckpt = _dirs(spark, "monthly")
     parts = _split(spark, sf0001, "readings", 4)
