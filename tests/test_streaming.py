@@ -168,3 +168,24 @@ def test_a_batch_is_computed_once_however_often_it_is_used(spark, tmp_path):
     stream = sj.reading_stream(spark, f"{tmp_path}/in", 100).withColumn("reading_id", F.udf(counted, "long")("reading_id"))
     sj._run(stream, f"{tmp_path}/checkpoint", batch=lambda rows, epoch: seen.extend([len(rows.collect()), len(rows.collect())]))
     assert seen == [300, 300] and computed.value == 300
+
+
+def test_a_batch_writes_one_file_for_each_band(spark, tmp_path):
+    made = spark.range(400).selectExpr("id AS reading_id", "id % 9 AS meter_id", "DATE'2024-01-01' AS read_on",
+                                       "CAST(id AS DECIMAL(10,2)) AS register_value", "CAST(id % 50 AS DECIMAL(10,2)) AS consumption")
+    made.write.parquet(f"{tmp_path}/in")
+    sink = sj.BandedFacts(spark, f"{tmp_path}/facts")
+    owned = {"subscriber_id": F.col("meter_id"), "neighborhood_id": F.lit(1).cast("long")}
+    sj._run(sj.reading_stream(spark, f"{tmp_path}/in", 100), f"{tmp_path}/checkpoint",
+            batch=lambda rows, epoch: sink.write(rows.withColumns(owned), epoch))
+    files = [name.rsplit("/", 2)[1] for name in sink.read(sink.SCHEMA).inputFiles()]
+    assert len(files) == len(set(files)) > 5
+
+
+def test_moved_ranges_are_planned_without_repeating_the_statistics(spark):
+    moments = spark.range(3).selectExpr(
+        "id AS subscriber_id", "10L AS _n", "CAST(100 AS DECIMAL(38,0)) AS _s", "CAST(2000 AS DECIMAL(38,0)) AS _q",
+        "2L AS b_n", "CAST(20 AS DECIMAL(38,0)) AS b_s", "CAST(500 AS DECIMAL(38,0)) AS b_q")
+    moved = sj.moved_bands(moments)
+    assert moved._jdf.queryExecution().optimizedPlan().toString().lower().count("sqrt") <= 4
+    assert all(row.low < row.high for row in moved.collect())
