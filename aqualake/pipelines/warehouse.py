@@ -23,10 +23,10 @@ from aqualake.pipelines import validation as v
 from aqualake.plans import anomaly as det
 from aqualake.plans import warehouse as wh
 from aqualake.schemas import OPERATIONAL_RULES
-from aqualake.session import checkpointed
+from aqualake.session import checkpointed, run_dir
 from aqualake.sources import tables as tb
 from aqualake.sources.operational import table_path
-from aqualake.sources.sinks import file_stamps, list_names, path_exists, write_marker
+from aqualake.sources.sinks import file_stamps, list_names, path_exists, write_marker, write_new
 
 WAREHOUSE_ORDER = ("dim_neighborhood", "dim_subscriber", "dim_date", "fact_consumption", "fact_fault", "quarantine")
 
@@ -58,15 +58,18 @@ def resolved_readings(ex: Extract) -> DataFrame:
 def warehouse_tables(ex: Extract, calendar: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """Plans of every warehouse table, by name, in load order.
 
-    ``calendar`` gives the calendar to date facts by. Readings are deduplicated and resolved once; that result is checkpointed
-    to the shared folder on first use, and both the consumption fact and the
-    quarantine read it, so the readings are shuffled once per build.
+    ``calendar`` gives the calendar to date facts by. Readings are deduplicated and resolved once; that result is stored
+    in the shared folder on first use, and both the consumption fact and the
+    quarantine read it, so the readings are shuffled once per build. It is stored by column, as
+    numbering the facts goes through their ids several times.
     """
     shared: dict[str, DataFrame] = {}
 
     def resolved() -> DataFrame:
         if "r" not in shared:
-            shared["r"] = checkpointed(resolved_readings(ex))
+            path = run_dir(ex.spark, "resolved")
+            write_new(resolved_readings(ex), path)
+            shared["r"] = ex.spark.read.parquet(path)
         return shared["r"]
 
     def facts() -> DataFrame:

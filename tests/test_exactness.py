@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import subprocess
 import sys
 from decimal import Decimal
@@ -109,3 +110,11 @@ def test_a_local_session_needs_no_settings(tmp_path):
             "s.range(3).write.parquet(run_dir(s, 'plain')); assert checkpointed(s.range(3)).count() == 3")
     done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_code_for_scoring_values_is_short_enough_to_compile(spark, capsys):
+    n, s, q = (F.col("id") % 50 + 2).cast("long"), F.col("id").cast("decimal(38,0)"), (F.col("id") * 9).cast("decimal(38,0)")
+    frame = spark.range(1000).select(F.col("id").cast("decimal(10,2)").alias("x"), n.alias("n"), s.alias("s"), q.alias("q"))
+    frame.where(judged()["flag"]).select("x").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
